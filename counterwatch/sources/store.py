@@ -9,24 +9,34 @@ a version being read is never the one being written. Every write also cuts
 the lineage of the plans that follow.
 """
 
+import json
+import tempfile
 import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-LOG_SCHEMA = "tbl string, version string, written_at timestamp_ntz"
+LOG_SCHEMA = "tbl string, version string, schema string, written_at timestamp_ntz"
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for state: ``spark.checkpoint.dir``.
 
-    Raises when the session names none, rather than falling back to a
-    machine-local folder that other executors could not see.
+    A cluster session must name one; otherwise this raises rather than use a
+    machine-local folder that other executors could not see. Only a session
+    in local mode without one gets a new temporary folder, set as its
+    checkpoint folder.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        d = tempfile.mkdtemp(prefix="counterwatch-")
+        sc.setCheckpointDir(d)
+        d = sc.getCheckpointDir() or d
     return d.rstrip("/")
 
 
@@ -48,7 +58,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._current: dict[str, str] = {}
+        self._current: dict[str, tuple[str, str]] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, parent: str | None = None) -> "Store":
@@ -63,26 +73,32 @@ class Store:
     def _path(self, table: str, version: str) -> str:
         return f"{self.root}/{table}/v={version}"
 
-    def current_version(self, table: str) -> str | None:
+    def current_version(self, table: str) -> tuple[str, str] | None:
+        """(version, schema JSON) of the table's newest version, if any."""
         if table in self._current:
             return self._current[table]
         try:
             log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path())
         except Exception:
             return None
-        row = log.where(F.col("tbl") == table).agg(F.max("version").alias("v")).first()
+        row = (log.where(F.col("tbl") == table)
+               .agg(F.max_by(F.struct("version", "schema"), "version").alias("v")).first())
         if row is not None and row["v"] is not None:
-            self._current[table] = row["v"]
+            self._current[table] = (row["v"]["version"], row["v"]["schema"])
         return self._current.get(table)
 
     def has(self, table: str) -> bool:
         return self.current_version(table) is not None
 
     def read(self, table: str) -> DataFrame:
-        v = self.current_version(table)
-        if v is None:
+        """The newest version, read with its recorded schema (an empty version
+        has no data files to infer one from)."""
+        cur = self.current_version(table)
+        if cur is None:
             raise KeyError(f"table {table} has not been written to {self.root}")
-        return self.spark.read.parquet(self._path(table, v))
+        v, schema = cur
+        return (self.spark.read.schema(StructType.fromJson(json.loads(schema)))
+                .parquet(self._path(table, v)))
 
     def write(self, table: str, df: DataFrame, columns=None) -> DataFrame:
         """Write ``df`` as the table's new version and return it read back."""
@@ -93,10 +109,11 @@ class Store:
         if part and part in cols:
             w = w.partitionBy(part)
         w.parquet(self._path(table, v))
+        schema = df.select(*cols).schema.json()
         entry = self.spark.createDataFrame(
-            [(table, v, datetime.now(timezone.utc).replace(tzinfo=None))], LOG_SCHEMA)
+            [(table, v, schema, datetime.now(timezone.utc).replace(tzinfo=None))], LOG_SCHEMA)
         entry.write.mode("append").parquet(self._log_path())
-        self._current[table] = v
+        self._current[table] = (v, schema)
         return self.read(table).select(*cols)
 
     def text(self, name: str, lines: DataFrame, order) -> str:
