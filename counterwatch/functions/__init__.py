@@ -8,6 +8,7 @@ from counterwatch.functions.columns import (
     micros_to_seconds,
     plain_number,
     reset_delta,
+    round2,
     scaled_greater,
     spike_value,
 )
@@ -19,6 +20,7 @@ __all__ = [
     "micros_to_seconds",
     "plain_number",
     "reset_delta",
+    "round2",
     "scaled_greater",
     "spike_value",
 ]

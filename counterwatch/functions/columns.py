@@ -82,6 +82,15 @@ def spike_value(daily_min="daily_min", daily_avg="daily_avg", daily_max="daily_m
     return F.when(divisor <= 0, F.lit(0.0)).otherwise((hi - avg) / divisor)
 
 
+def round2(x) -> Column:
+    """Round a double to 2 places, half away from zero, as decimal(38,2).
+
+    The double is first fixed to 6 decimal places, so a value printed as a
+    tie (694478.055) rounds up even when its binary form lies just below.
+    """
+    return F.round(_col(x).cast("decimal(38,6)"), 2).cast("decimal(38,2)")
+
+
 def plain_number(x) -> Column:
     """Number as report text: rounded to 2 places, no exponent, trailing zeros
     after the point dropped and no trailing point (1415.00 -> 1415)."""

@@ -8,7 +8,7 @@ by Spark per day, never on the driver.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from counterwatch.functions.columns import plain_number
+from counterwatch.functions.columns import plain_number, round2
 from counterwatch.operators.alerts import DAILY_MAX, SPIKE, TOTAL
 
 KEY = ["log_time", "metric_type", "name", "instance_number"]
@@ -36,10 +36,9 @@ def exceedance(warnings: DataFrame) -> DataFrame:
         return F.when(ok, F.round((v / base - 1) * 100).cast("bigint"))
 
     exact_obs = pick(F.col("value"), F.col("daily_max"), F.lit(None))
-    observed = F.coalesce(F.round(exact_obs, 2).cast("decimal(38,2)"),
-                          F.round(x, 2).cast("decimal(38,2)"))
+    observed = F.coalesce(F.round(exact_obs, 2).cast("decimal(38,2)"), round2(x))
     return warnings.select(*KEY, "warning_type", observed.alias("observed"),
-                           F.round(t, 2).cast("decimal(38,2)").alias("threshold"),
+                           round2(t).alias("threshold"),
                            pct(x).alias("observed_pct"), pct(t).alias("threshold_pct"))
 
 
@@ -84,7 +83,7 @@ def endpoint_warning_lines(warnings: DataFrame) -> DataFrame:
                     F.lit(" # Value - "),
                     F.coalesce(plain_number(F.round(F.col("value"), 2)), F.lit("")),
                     part(F.col("value")), F.lit(" # Threshold - "),
-                    F.coalesce(plain_number(F.round(F.col("high_threshold"), 2)), F.lit("")),
+                    F.coalesce(plain_number(round2("high_threshold")), F.lit("")),
                     part(F.col("high_threshold")))
     return warnings.select(*KEY, F.lit("WARNING").alias("warning_type"), line.alias("line"))
 
