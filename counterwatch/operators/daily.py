@@ -191,11 +191,14 @@ def monitored_series(rows: DataFrame, catalog: DataFrame, name_like: str = "%",
                      type_like: str = "%", monitored_only: bool = True) -> DataFrame:
     """Keep rows whose (metric_type, name) is selected in the catalog.
 
-    A broadcast semi-join: the catalog is a bounded dimension table. Applied
-    after class rollups, so unmonitored members still feed their classes.
+    An inner broadcast hash join with the distinct selected keys (a bounded
+    dimension table), so it filters like a semi-join without being pushed
+    into union branches whose keys are constants, where it would lose its
+    equi-key. Applied after class rollups, so unmonitored members still feed
+    their classes.
     """
     keys = F.broadcast(monitored_keys(catalog, name_like, type_like, monitored_only))
-    return rows.join(keys, ["metric_type", "name"], "left_semi")
+    return rows.join(keys, ["metric_type", "name"]).select(*rows.columns)
 
 
 def interval_series(stat_counters, wait_counters, time_counters, stat_names) -> DataFrame:

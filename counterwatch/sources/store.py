@@ -49,11 +49,16 @@ def new_version() -> str:
 class Store:
     """Versioned Parquet tables under ``root``.
 
-    ``partition_by`` maps a table to its partition column (``log_time`` for
-    daily, history and warnings) so day filters prune files.
+    Daily, history and warnings hold one row per day, instance and metric,
+    orders of magnitude fewer rows than the counters, so each version is
+    written as a few files sorted by ``log_time``: Parquet's row-group
+    statistics then skip the days a filter does not ask for, without a folder
+    (and small files) per day. ``PARTITIONS`` switches a table to folder
+    partitioning where its versions grow large.
     """
 
-    PARTITIONS = {"daily": "log_time", "history": "log_time", "warnings": "log_time"}
+    SORTED = {"daily": "log_time", "history": "log_time", "warnings": "log_time"}
+    PARTITIONS: dict[str, str] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -104,7 +109,11 @@ class Store:
         """Write ``df`` as the table's new version and return it read back."""
         v = new_version()
         cols = columns or df.columns
-        w = df.select(*cols).write.mode("errorifexists")
+        out = df.select(*cols)
+        key = self.SORTED.get(table)
+        if key and key in cols:
+            out = out.sortWithinPartitions(key)
+        w = out.write.mode("errorifexists")
         part = self.PARTITIONS.get(table)
         if part and part in cols:
             w = w.partitionBy(part)
