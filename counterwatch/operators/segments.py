@@ -6,7 +6,7 @@ meaningful. Everything here is keyed by instance, so one instance never
 influences another, and nothing loops over days on the driver.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SEGMENT = ["instance_number", "log_time", "startup_time"]
@@ -41,19 +41,19 @@ def day_bounds(snaps: DataFrame) -> DataFrame:
 
     That shared snapshot closes one day and opens the next, so no interval is
     lost at midnight. Computed on all snapshots; filter days afterwards.
+    Segments and the per-day window reuse the (instance, day) clustering of
+    ``scan_snapshots``; only the small table of day openings, shifted back
+    one day, is shuffled to meet them.
     """
-    segs = restart_segments(snaps)
-    # The next day's opening snapshot per instance, found by a keyed join on
-    # (instance, day) rather than a window over an instance's whole life.
-    openings = (snaps.groupBy("instance_number", "log_time")
-                .agg(F.min_by(F.struct("snap_id", "startup_time"), "snap_id").alias("o"))
+    day = Window.partitionBy("instance_number", "log_time")
+    segs = (restart_segments(snaps)
+            .withColumn("last_first", F.max("first_snap_id").over(day))
+            .withColumn("open_id", F.min("first_snap_id").over(day)))
+    openings = (segs.where(F.col("first_snap_id") == F.col("open_id"))
                 .select("instance_number", F.date_sub("log_time", 1).alias("log_time"),
-                        F.col("o.snap_id").alias("next_snap_id"),
-                        F.col("o.startup_time").alias("next_startup")))
-    last_seg = (segs.groupBy("instance_number", "log_time")
-                .agg(F.max("first_snap_id").alias("last_first")))
-    b = (segs.join(last_seg, ["instance_number", "log_time"])
-         .join(openings, ["instance_number", "log_time"], "left"))
+                        F.col("open_id").alias("next_snap_id"),
+                        F.col("startup_time").alias("next_startup")))
+    b = segs.join(openings, ["instance_number", "log_time"], "left")
     extend = ((F.col("first_snap_id") == F.col("last_first"))
               & F.col("next_snap_id").isNotNull()
               & (F.col("next_startup") == F.col("startup_time")))
