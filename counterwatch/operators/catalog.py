@@ -66,15 +66,25 @@ def disable_metric(catalog: DataFrame, name_like: str, type_like: str, who: str,
         "who": F.lit(who), "updated": F.lit(now).cast("timestamp_ntz")})
 
 
-def seed_catalog(stat_names: DataFrame, event_names: DataFrame, now) -> DataFrame:
-    """A fresh catalog from the dictionaries with each family's defaults."""
+def seed_catalog(stat_names: DataFrame, event_names: DataFrame, now,
+                 profile: str = "interval", wait_counters: DataFrame | None = None) -> DataFrame:
+    """A fresh catalog from the dictionaries with each family's defaults.
+
+    The endpoint profile keeps only the percent threshold and, when
+    ``wait_counters`` is given, takes event names from the events actually
+    reported there instead of the dictionary.
+    """
     spark = stat_names.sparkSession
     stats = stat_names.select(F.lit("STATISTIC").alias("metric_type"),
                               F.col("stat_name").alias("name")).distinct()
     classes = spark.createDataFrame([("STAT CLASS", n) for _, n in CLASS_BITS],
                                     "metric_type string, name string")
-    events = event_names.select(F.lit("EVENT").alias("metric_type"),
-                                F.col("name")).distinct()
+    if profile == "endpoint" and wait_counters is not None:
+        events = wait_counters.select(F.lit("EVENT").alias("metric_type"),
+                                      F.col("event_name").alias("name")).distinct()
+    else:
+        events = event_names.select(F.lit("EVENT").alias("metric_type"),
+                                    F.col("name")).distinct()
     waits = (event_names.where(F.col("wait_class") != "Idle")
              .select(F.lit("WAIT CLASS").alias("metric_type"), F.col("wait_class").alias("name"))
              .distinct())
@@ -90,9 +100,12 @@ def seed_catalog(stat_names: DataFrame, event_names: DataFrame, now) -> DataFram
         return expr.cast(AMOUNT)
 
     pct = pick(0)
+    interval = profile == "interval"
+    none = F.lit(None).cast(AMOUNT)
     return rows.select(
         "metric_type", "name",
         F.when(pct.isNotNull(), "Y").otherwise("N").alias("monitored"),
         F.lit("auto").alias("who"), pct.alias("pct_threshold"),
-        pick(1).alias("amt_threshold"), pick(2).alias("spike_threshold"),
+        (pick(1) if interval else none).alias("amt_threshold"),
+        (pick(2) if interval else none).alias("spike_threshold"),
         F.lit(now).cast("timestamp_ntz").alias("updated"))

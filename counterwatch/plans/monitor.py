@@ -221,7 +221,9 @@ class Monitor:
         """Seed the catalog, clear state, backfill every snapshot day and write
         a first report for the latest day."""
         self.store.write("catalog", cat.seed_catalog(self.src.stat_names, self.src.event_names,
-                                                     now), cat.CATALOG_COLUMNS)
+                                                     now, self.s.profile,
+                                                     self.src.wait_counters),
+                         cat.CATALOG_COLUMNS)
         self.clear()
         hist = self.backfill(now)
         last = hist.agg(F.max("log_time")).first()[0]

@@ -208,3 +208,19 @@ def test_parse_exports_inverts_export_warnings(spark):
     assert [r["statistic_name"] for r in parsed] == ["Debug", "disk request"]
     assert parsed[0]["error_value"] == "9482191.67" and parsed[0]["job_time"] == "04-SEP-2026 01:02:03"
     assert parsed[1]["error_percent"] == "103% above max"
+
+
+def test_spike_rule_labels_a_burst_day(spark):
+    """Six calm days, then a day whose peak delta stands far above its average."""
+    calm = [(date(2026, 9, d), "STATISTIC", "x", 1, 1, 2, "Y", D(100), None, D(4), 5.0, D(6), None)
+            for d in range(1, 7)]
+    burst = [(date(2026, 9, 7), "STATISTIC", "x", 1, 1, 2, "Y", D(120), None, D(4), 5.0,
+              D(40), None)]
+    j = alerts.spike_alerts(_history(spark, calm + burst), _catalog(spark, pct=50, amt=10))
+    got = [(r["log_time"].day, r["observed"]) for r in j.collect()]
+    assert got == [(7, 35.0)]
+    w = alerts.check_daily_stats(_history(spark, calm + burst), _catalog(spark, pct=50, amt=10))
+    # The peak (40) also beats 1.5 x the earlier peaks (6), which ranks first.
+    assert [r["warning_type"] for r in w.collect()] == [alerts.DAILY_MAX]
+    dead = alerts.spike_alerts(_history(spark, calm + burst), _catalog(spark), spike="as_written")
+    assert dead.count() == 0

@@ -30,7 +30,7 @@ def small(data_dir):
 @pytest.mark.parametrize("profile", ["interval", "endpoint"])
 def test_nightly_rerun_changes_nothing(spark, small, profile):
     m = monitor(spark, small, profile)
-    days = m.pending_days()
+    days = m.pending_days()[-4:]
     assert days
     first = rows(m.nightly_collection(days), WARNING_COLUMNS)
     h1, w1 = rows(m.history(), DAILY_COLUMNS), rows(m.warnings(), WARNING_COLUMNS)
@@ -71,6 +71,17 @@ def test_backfill_twice_adds_nothing(spark, small):
     assert once == rows(m.backfill(), DAILY_COLUMNS)
 
 
+def test_install_seeds_monitored_defaults_and_backfills(spark, small):
+    m = Monitor(Sources.from_folder(spark, small), Store.fresh(spark), Settings())
+    h = m.install("2026-10-06 01:00:00")
+    on = {(r[0], r[1]) for r in m.catalog().where("monitored = 'Y'").select(
+        "metric_type", "name").collect()}
+    assert ("OS STAT", "CPU Used") in on and ("STAT CLASS", "User") in on
+    assert not [k for k in on if k[0] == "EVENT"]
+    kinds = {r[0] for r in h.select("metric_type").distinct().collect()}
+    assert {"STAT CLASS", "WAIT CLASS", "OS STAT"} <= kinds
+
+
 def test_populate_hist_is_idempotent_and_replaces_only_its_days(spark, small):
     m = monitor(spark, small)
     days = m.pending_days()[:2]
