@@ -227,6 +227,39 @@ def select_days(bounds: DataFrame, days) -> DataFrame:
     return bounds.where(F.col("log_time").isin(list(days)))
 
 
+def id_range(bounds: DataFrame):
+    """The overall (lowest, highest) snap_id of some bounds, or None if empty.
+
+    Two numbers from an aggregate over the small bounds table; pushed to the
+    counter scans so a run for a few days reads only their row groups.
+    """
+    r = bounds.agg(F.min("begin_snap_id").alias("lo"), F.max("end_snap_id").alias("hi")).first()
+    return None if r is None or r["lo"] is None else (r["lo"], r["hi"])
+
+
+def within_ids(counters: DataFrame, rng) -> DataFrame:
+    """Counters whose snap_id lies in ``rng``; no rows when ``rng`` is None.
+
+    A coarse pre-filter that Parquet can push down; the segment join then
+    keeps exactly the ids of each instance's segments.
+    """
+    if rng is None:
+        return counters.where(F.lit(False))
+    return counters.where(F.col("snap_id").between(rng[0], rng[1]))
+
+
+def narrow_to(bounds: DataFrame, days, *counters):
+    """Counter tables restricted to the id range of explicitly chosen days.
+
+    With ``days`` None or 'all' most ids are needed anyway, so the tables are
+    returned unchanged and no extra job runs.
+    """
+    if days is None or (isinstance(days, str) and days == "all"):
+        return counters
+    rng = id_range(bounds)
+    return tuple(within_ids(c, rng) for c in counters)
+
+
 def populate_daily(snaps, stat_counters, wait_counters, time_counters, stat_names, catalog,
                    days=None, name_like="%", type_like="%",
                    restart_stats="pooled") -> DataFrame:
@@ -239,6 +272,8 @@ def populate_daily(snaps, stat_counters, wait_counters, time_counters, stat_name
     unmonitored series are never windowed.
     """
     bounds = select_days(day_bounds(snaps), days)
+    stat_counters, wait_counters, time_counters = narrow_to(
+        bounds, days, stat_counters, wait_counters, time_counters)
     series = monitored_series(
         interval_series(stat_counters, wait_counters, time_counters, stat_names),
         catalog, name_like, type_like)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterwatch.operators import families
-from counterwatch.operators.daily import DAILY_COLUMNS, monitored_series, select_days
+from counterwatch.operators.daily import DAILY_COLUMNS, monitored_series, narrow_to, select_days
 from counterwatch.operators.segments import SEGMENT, day_bounds, endpoint_ids
 from counterwatch.schemas import AMOUNT
 
@@ -105,6 +105,8 @@ def endpoint_populate_daily(snaps, stat_counters, wait_counters, time_counters,
     copied as counted, several are summed (NULL as 0) and flagged with a note.
     Interval-only measures are NULL."""
     bounds = select_days(day_bounds(snaps), days)
+    stat_counters, wait_counters, time_counters = narrow_to(
+        bounds, days, stat_counters, wait_counters, time_counters)
     seg = endpoint_segments(stat_counters, wait_counters, time_counters, stat_names,
                             event_names, time_names, bounds, catalog, name_like, type_like)
     zero = F.lit(0).cast(AMOUNT)

@@ -118,3 +118,15 @@ def test_core_plans_stay_in_the_jvm(spark, small):
     for df in plans:
         text = df._jdf.queryExecution().executedPlan().toString()
         assert not [f for f in FORBIDDEN if f in text], text
+
+
+@pytest.mark.parametrize("profile", ["interval", "endpoint"])
+def test_collecting_some_days_equals_collecting_all_then_filtering(spark, small, profile):
+    """Chosen days read a narrowed id range and a pushed-down day filter, yet
+    each day still closes at the next day's first snapshot."""
+    m = monitor(spark, small, profile)
+    days = m.pending_days()
+    pick = [days[0], days[len(days) // 2], days[-1]]
+    some = rows(m.collect_days(pick), DAILY_COLUMNS)
+    every = rows(m.collect_days(None).where(F.col("log_time").isin(pick)), DAILY_COLUMNS)
+    assert some and some == every
