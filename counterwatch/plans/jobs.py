@@ -26,7 +26,7 @@ from counterwatch.operators import (
 )
 from counterwatch.plans.monitor import Monitor, Settings, Sources, run_time
 from counterwatch.sources.store import Store
-from counterwatch.sources.tables import distinct_on, read_table, scan_counters, scan_snapshots
+from counterwatch.sources.tables import read_table, scan_counters, scan_snapshots
 from counterwatch.streaming.incremental import IncrementalMonitor, snapshot_stream
 
 # Author and time stamped on catalog edits made by the jobs.

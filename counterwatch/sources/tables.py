@@ -11,28 +11,11 @@ from pyspark.sql import functions as F
 from counterwatch import schemas
 from counterwatch.schemas import AMOUNT
 
-# Key columns on which exact copies of a row agree; deduplicating on them is
-# the same as deduplicating on every column and shuffles less.
-KEYS = {
-    "snapshots": ["snap_id", "instance_number"],
-    "stat_counters": ["instance_number", "snap_id", "stat_id"],
-    "wait_counters": ["instance_number", "snap_id", "event_name"],
-    "time_counters": ["instance_number", "snap_id", "stat_id"],
-    "metric_history": ["log_time", "metric_type", "name", "instance_number"],
-    "metric_catalog": ["metric_type", "name"],
-}
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One input table from ``{folder}/{name}.parquet`` with its declared schema."""
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def distinct_on(df: DataFrame, table: str) -> DataFrame:
-    """Drop exact repeats of a table's rows, using the key its copies share."""
-    return df.dropDuplicates(KEYS[table])
-
-
 def scan_snapshots(snapshots: DataFrame, profile: str = "interval", days=None,
                    instance=None) -> DataFrame:
     """Snapshots in one clean schema with ``log_time``, the snapshot's day.

@@ -5,7 +5,6 @@ from datetime import date, datetime
 from decimal import Decimal as D
 
 import pytest
-from pyspark.sql import functions as F
 
 from counterwatch import schemas
 from counterwatch.functions.columns import matches, micros_to_seconds, plain_number
