@@ -139,14 +139,14 @@ def monitored_series_job(spark, folder):
                     "value"))
 
 
-def _monitor(spark, folder, profile="interval", adopt=True) -> Monitor:
+def _monitor(spark, folder, profile="interval", adopt=True, with_history=True) -> Monitor:
     m = Monitor(Sources.from_folder(spark, folder), Store.fresh(spark), Settings(profile=profile))
-    return m.adopt() if adopt else m
+    return m.adopt(with_history=with_history) if adopt else m
 
 
 def populate_daily_job(spark, folder):
     """Daily rows of every finished day, written to the daily table."""
-    m = _monitor(spark, folder)
+    m = _monitor(spark, folder, with_history=False)
     return m.store.write("daily", m.collect_days(None), daily.DAILY_COLUMNS)
 
 
@@ -181,7 +181,7 @@ def endpoint_cpu_job(spark, folder):
 
 
 def endpoint_populate_daily_job(spark, folder):
-    m = _monitor(spark, folder, "endpoint")
+    m = _monitor(spark, folder, "endpoint", with_history=False)
     return m.store.write("daily", m.collect_days(None), daily.DAILY_COLUMNS)
 
 
@@ -321,14 +321,14 @@ def select_metrics_job(spark, folder):
 
 def enable_metric_job(spark, folder):
     """Enable every wait event and store the catalog."""
-    m = _monitor(spark, folder)
+    m = _monitor(spark, folder, with_history=False)
     c = cat.enable_metric(m.catalog(), "%", "EVENT", EDITOR, _edit_time(spark, folder))
     return m.store.write("catalog", c, cat.CATALOG_COLUMNS)
 
 
 def disable_metric_job(spark, folder):
     """Disable every wait class and store the catalog."""
-    m = _monitor(spark, folder)
+    m = _monitor(spark, folder, with_history=False)
     return m.disable_metric_as(EDITOR, "%", "WAIT CLASS", _edit_time(spark, folder))
 
 

@@ -91,12 +91,14 @@ class Monitor:
         self.spark = src.spark
 
     # state -----------------------------------------------------------------
-    def adopt(self, catalog: DataFrame | None = None, history_rows: DataFrame | None = None):
-        """Start the store from an existing catalog and history."""
+    def adopt(self, catalog: DataFrame | None = None, history_rows: DataFrame | None = None,
+              with_history: bool = True):
+        """Start the store from an existing catalog and (optionally) history."""
         c = catalog if catalog is not None else self.src.metric_catalog
-        h = history_rows if history_rows is not None else self.src.metric_history
         self.store.write("catalog", c.dropDuplicates(["metric_type", "name"]), cat.CATALOG_COLUMNS)
-        self.store.write("history", h.select(*DAILY_COLUMNS).distinct(), DAILY_COLUMNS)
+        if with_history:
+            h = history_rows if history_rows is not None else self.src.metric_history
+            self.store.write("history", h.select(*DAILY_COLUMNS).distinct(), DAILY_COLUMNS)
         return self
 
     def catalog(self) -> DataFrame:
