@@ -27,10 +27,15 @@ SEGMENT_COLUMNS = ["log_time", "metric_type", "name", "instance_number", "startu
 
 def _readings(series: DataFrame, bounds: DataFrame) -> DataFrame:
     """Series readings inside each segment's bounds, clustered by series and day,
-    with exact repeats dropped."""
+    with exact repeats dropped.
+
+    Copies of a reading are identical rows, so ``distinct`` drops them with a
+    hash aggregate that reuses the clustering (no sort-based ``first``).
+    """
     return (series.join(segment_ids(bounds), ["instance_number", "snap_id"])
+            .select(*SERIES_SEGMENT, "snap_id", "value")
             .repartition(*SERIES_DAY)
-            .dropDuplicates(SERIES_SEGMENT + ["snap_id"]))
+            .distinct())
 
 
 def _with_deltas(readings: DataFrame) -> DataFrame:

@@ -19,7 +19,8 @@ SERIES = ["metric_type", "name", "instance_number", "snap_id", "value"]
 
 def _per_snapshot(counters: DataFrame) -> DataFrame:
     """Cluster counter rows by snapshot once, so dropping exact repeats, the
-    per-snapshot rollup and the join to segment ids all reuse one shuffle."""
+    per-snapshot rollup and the join to segment ids all reuse one shuffle.
+    Copies are identical rows, so ``distinct`` over the kept columns drops them."""
     return counters.repartition("instance_number", "snap_id")
 
 
@@ -55,7 +56,9 @@ def stat_class_series(stat_counters: DataFrame, stat_names: DataFrame,
     out. Names matching ``exclude_like`` (gauges that can fall) are left out
     of the interval profile; the endpoint profile passes ``None``.
     """
-    c = _per_snapshot(stat_counters).dropDuplicates(["instance_number", "snap_id", "stat_id"])
+    c = (_per_snapshot(stat_counters)
+         .select("instance_number", "snap_id", "stat_id", "statistic_no", "stat_name", "value")
+         .distinct())
     if exclude_like is not None:
         c = c.where(~F.col("stat_name").like(exclude_like))
     members = F.broadcast(class_members(stat_names, key))
@@ -84,7 +87,9 @@ def wait_class_series(wait_counters: DataFrame, event_names: DataFrame | None =
     which case the dictionary's class is used and unknown events drop out.
     Rounding happens per snapshot, before differencing.
     """
-    w = _per_snapshot(wait_counters).dropDuplicates(["instance_number", "snap_id", "event_name"])
+    w = (_per_snapshot(wait_counters)
+         .select("instance_number", "snap_id", "event_name", "wait_class", "time_waited_micro")
+         .distinct())
     if event_names is not None:
         d = F.broadcast(event_names.select(F.col("name").alias("event_name"),
                                            F.col("wait_class").alias("dict_class")))
@@ -102,7 +107,8 @@ def cpu_series(time_counters: DataFrame, time_names: DataFrame | None = None) ->
     With ``time_names`` the names come from the dictionary (joined on
     stat_id, unknown ids dropping out) instead of the counter rows.
     """
-    t = _per_snapshot(time_counters).dropDuplicates(["instance_number", "snap_id", "stat_id"])
+    t = (_per_snapshot(time_counters)
+         .select("instance_number", "snap_id", "stat_id", "stat_name", "value").distinct())
     if time_names is not None:
         t = (t.drop("stat_name")
              .join(F.broadcast(time_names.select("stat_id", "stat_name")), "stat_id"))
