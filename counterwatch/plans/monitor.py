@@ -151,11 +151,20 @@ class Monitor:
         return alerts.endpoint_alerts(hist, self.catalog(), days, instances, s.baseline,
                                       s.retention)
 
+    def judged_scope(self, hist: DataFrame, days) -> DataFrame:
+        """The (day, instance) pairs that are judged on ``days``: rows of
+        monitored metrics of warmed-up instances that have a baseline."""
+        s = self.s
+        j = alerts.judged_rows(hist, self.catalog(), days, None, s.retention,
+                               "prior" if s.baseline == "as_of" else s.baseline,
+                               counted_only=s.profile == "interval")
+        return j.select("log_time", "instance_number").distinct()
+
     def store_warnings(self, hist: DataFrame, days, now=None) -> DataFrame:
-        """Judge the days and replace their stored warnings, scope by scope."""
+        """Judge the days and replace the stored warnings of every judged
+        (day, instance), including those that now have none."""
         fresh = self.judge(hist, days)
-        scope = (hist.where(F.col("log_time").isin(list(days)))
-                 .select("log_time", "instance_number").distinct())
+        scope = self.judged_scope(hist, days)
         stored = self.warnings()
         if now is not None:
             stored = history.purge_expired(stored, now, self.s.retention)
