@@ -162,3 +162,15 @@ def validate_tables(catalog: DataFrame, history: DataFrame) -> DataFrame:
     for o in out[1:]:
         res = res.unionByName(o)
     return res
+
+
+def fleet_daily_totals(history: DataFrame) -> DataFrame:
+    """Per day and metric, usage summed over the fleet, with how many instances
+    reported it and how many of those days were counted (no restart or
+    exclusion); shows fleet-wide trends behind single-instance warnings."""
+    h = history.select(*HISTORY_COLUMNS).distinct()
+    return (h.groupBy("log_time", "metric_type", "name")
+            .agg(F.sum("value").cast("decimal(38,2)").alias("total_value"),
+                 F.count_distinct("instance_number").alias("instances"),
+                 F.count_distinct(F.when(F.col("counted") == "Y", F.col("instance_number")))
+                 .alias("counted_instances")))

@@ -84,3 +84,15 @@ def endpoint_ids(bounds: DataFrame) -> DataFrame:
                              F.struct(F.col("end_snap_id").alias("snap_id"),
                                       F.lit("close").alias("role")))).alias("e"))\
         .select(*SEGMENT, "begin_snap_id", "end_snap_id", "e.snap_id", "e.role")
+
+
+def instance_lifetimes(snaps: DataFrame) -> DataFrame:
+    """One row per instance lifetime (instance and startup_time): its first and
+    last snapshot, how many snapshots it has, when it was last seen and how
+    many hours it had been up by then. Short lifetimes flag unstable hosts."""
+    return (snaps.groupBy("instance_number", "startup_time")
+            .agg(F.min("snap_id").alias("first_snap_id"), F.max("snap_id").alias("last_snap_id"),
+                 F.count_distinct("snap_id").alias("snapshots"),
+                 F.max("end_interval_time").alias("last_seen"))
+            .withColumn("hours_up",
+                        F.expr("timestampdiff(SECOND, startup_time, last_seen)") / 3600.0))

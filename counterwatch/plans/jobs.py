@@ -74,6 +74,11 @@ def day_bounds_job(spark, folder):
     return segments.day_bounds(_snaps(spark, folder))
 
 
+def instance_lifetimes_job(spark, folder):
+    """Every instance lifetime seen in the snapshots."""
+    return segments.instance_lifetimes(_snaps(spark, folder))
+
+
 def counter_deltas_job(spark, folder):
     """Deltas of every raw statistic within its day segments."""
     return daily.counter_deltas(families.statistic_series(_t(spark, folder, "stat_counters")),
@@ -348,6 +353,11 @@ def missing_days_job(spark, folder):
     return hist.missing_days(_t(spark, folder, "snapshots"), *_hc(spark, folder))
 
 
+def fleet_daily_totals_job(spark, folder):
+    """Fleet-wide daily usage per metric over the whole history."""
+    return hist.fleet_daily_totals(_t(spark, folder, "metric_history"))
+
+
 def validate_tables_job(spark, folder):
     h, c = _hc(spark, folder)
     return hist.validate_tables(c, h)
