@@ -140,16 +140,22 @@ def wait_class_by_day(snapshots, wait_counters, wait_class=None, instance=None)
                     micros_to_seconds("micros").alias("time_waited_sec")))
 
 
-def report_subtotals(report: DataFrame) -> DataFrame:
-    """Detail rows plus the average daily wait seconds per (instance, event)
-    and over everything, as one grouping-sets aggregate."""
-    detail = report.select(F.lit("detail").alias("level"), "instance_number", "name",
-                           "snap_time", F.col("time_waited_sec").cast("double"))
-    summary = (report.rollup("instance_number", "name")
-               .agg(F.avg(F.col("time_waited_sec").cast("double")).alias("time_waited_sec"),
-                    F.grouping_id().alias("gid"))
+def report_subtotals(report: DataFrame, group: str = "name", measure: str = "time_waited_sec",
+                     fn: str = "avg") -> DataFrame:
+    """Detail rows plus summary rows, as one grouping-sets aggregate.
+
+    Per (instance, ``group``) and over everything, ``fn`` ('avg' or 'sum') of
+    ``measure``: the average daily wait seconds per event or class, or the
+    grand sum of a count. ``level`` is 'detail', 'name' or 'all'.
+    """
+    agg = F.avg if fn == "avg" else F.sum
+    value = F.col(measure).cast("double")
+    detail = report.select(F.lit("detail").alias("level"), "instance_number",
+                           F.col(group).alias("name"), "snap_time", value.alias(measure))
+    summary = (report.rollup("instance_number", F.col(group).alias("name"))
+               .agg(agg(value).alias(measure), F.grouping_id().alias("gid"))
                .where(F.col("gid").isin(0, 3))
                .select(F.when(F.col("gid") == 0, "name").otherwise("all").alias("level"),
                        "instance_number", "name",
-                       F.lit(None).cast("timestamp_ntz").alias("snap_time"), "time_waited_sec"))
+                       F.lit(None).cast("timestamp_ntz").alias("snap_time"), measure))
     return detail.unionByName(summary)

@@ -223,3 +223,17 @@ def test_spike_rule_labels_a_burst_day(spark):
     assert [r["warning_type"] for r in w.collect()] == [alerts.DAILY_MAX]
     dead = alerts.spike_alerts(_history(spark, calm + burst), _catalog(spark), spike="as_written")
     assert dead.count() == 0
+
+
+def test_report_subtotals_average_and_grand_sum(spark):
+    report = spark.createDataFrame(
+        [(1, "a", datetime(2026, 9, 1), D("2.00")), (1, "a", datetime(2026, 9, 2), D("4.00")),
+         (2, "b", datetime(2026, 9, 1), D("9.00"))],
+        "instance_number int, name string, snap_time timestamp_ntz, total_count decimal(28,2)")
+    avg = {(r["level"], r["instance_number"], r["name"]): r["total_count"] for r in
+           drilldown.report_subtotals(report, measure="total_count").collect()
+           if r["level"] != "detail"}
+    assert avg == {("name", 1, "a"): 3.0, ("name", 2, "b"): 9.0, ("all", None, None): 5.0}
+    total = [r["total_count"] for r in drilldown.report_subtotals(
+        report, measure="total_count", fn="sum").collect() if r["level"] == "all"]
+    assert total == [15.0]
