@@ -37,6 +37,7 @@ class IncrementalMonitor:
         self.monitor = monitor
         self.store = monitor.store
         self.arrivals = f"{self.store.root}/arrivals"
+        self.query = None
 
     def arrived(self) -> DataFrame:
         """All snapshot rows recorded so far; replays and repeats count once."""
@@ -73,8 +74,19 @@ class IncrementalMonitor:
         if rejudge:
             m.store_warnings(m.history(), rejudge)
 
-    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True):
-        """Start the query; ``available_now`` processes what is there and stops."""
+    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
+              every: str = "1 hour"):
+        """Start monitoring. ``available_now`` processes what has arrived and
+        stops; otherwise the query keeps running, polling ``every`` interval,
+        until ``stop`` is called. Restarting with the same checkpoint resumes
+        where the last run stopped."""
         w = stream.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 hour")
-        return w.start()
+        w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=every)
+        self.query = w.start()
+        return self.query
+
+    def stop(self):
+        """Stop monitoring; the checkpoint keeps the position for a restart."""
+        if self.query is not None:
+            self.query.stop()
+            self.query = None
