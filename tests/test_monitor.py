@@ -130,3 +130,16 @@ def test_collecting_some_days_equals_collecting_all_then_filtering(spark, small,
     some = rows(m.collect_days(pick), DAILY_COLUMNS)
     every = rows(m.collect_days(None).where(F.col("log_time").isin(pick)), DAILY_COLUMNS)
     assert some and some == every
+
+
+def test_continuous_stream_stops_on_request(spark, small):
+    streamed = monitor(spark, small)
+    inc = IncrementalMonitor(streamed)
+    q = inc.start(snapshot_stream(spark, small), f"{streamed.store.root}/_cp",
+                  available_now=False, every="1 second")
+    q.processAllAvailable()
+    inc.stop()
+    assert not q.isActive
+    batch = monitor(spark, small)
+    batch.nightly_collection()
+    assert rows(streamed.warnings(), WARNING_COLUMNS) == rows(batch.warnings(), WARNING_COLUMNS)
