@@ -17,6 +17,7 @@ from counterwatch.operators.baselines import (
 )
 from counterwatch.schemas import AMOUNT
 
+# Warning labels, by rule priority, as they appear in stored warnings and reports.
 TOTAL = "TOTAL THRESHOLD EXCEEDED"
 DAILY_MAX = "DAILY MAX THRESHOLD EXCEEDED"
 SPIKE = "SPIKE THRESHOLD EXCEEDED"

@@ -12,6 +12,7 @@ from counterwatch.functions.columns import plain_number, round2
 from counterwatch.operators.alerts import DAILY_MAX, SPIKE, TOTAL
 
 KEY = ["log_time", "metric_type", "name", "instance_number"]
+# The line that opens and closes a report banner.
 RULE = "#" * 80
 
 
