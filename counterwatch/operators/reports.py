@@ -175,3 +175,15 @@ def alert_digest(lines: DataFrame, banner: DataFrame, recipients: DataFrame, sys
     return (text.withColumn("_k", F.lit(0)).join(F.broadcast(to), "_k")
             .select("log_time", F.lit(f"{system.lower()}@{host}").alias("sender"), "recipients",
                     F.lit(f"Capacity warnings for {system}").alias("subject"), "body"))
+
+
+def warning_trend(warnings: DataFrame) -> DataFrame:
+    """Warnings per metric, instance and week (weeks start on Monday), split
+    by rule, to tell chronic offenders from one-off bursts."""
+    wt = F.col("warning_type")
+    return (warnings.groupBy("metric_type", "name", "instance_number",
+                             F.date_trunc("week", F.col("log_time")).cast("date").alias("week"))
+            .agg(F.count("*").alias("warnings"),
+                 F.count(F.when(wt == TOTAL, 1)).alias("total_warnings"),
+                 F.count(F.when(wt == DAILY_MAX, 1)).alias("daily_max_warnings"),
+                 F.count(F.when(wt == SPIKE, 1)).alias("spike_warnings")))

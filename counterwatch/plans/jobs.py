@@ -258,6 +258,11 @@ def export_warnings_job(spark, folder):
     return reports.export_warnings(alerts.check_daily_stats(*_hc(spark, folder)))
 
 
+def warning_trend_job(spark, folder):
+    """Weekly warning counts over every history day."""
+    return reports.warning_trend(alerts.check_daily_stats(*_hc(spark, folder)))
+
+
 def parse_exports_job(spark, folder):
     return reports.parse_exports(_t(spark, folder, "job_outputs"))
 
