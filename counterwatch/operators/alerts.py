@@ -4,12 +4,15 @@ All comparisons are strict and exact (decimals cross-multiplied, never
 compared through a double), and a NULL operand means no alert.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterwatch.functions.columns import scaled_greater, spike_value
 from counterwatch.operators.baselines import (
     HISTORY_KEY,
+    window_bounds,
     distinct_history,
     endpoint_baselines,
     trailing_baselines,
@@ -48,7 +51,14 @@ def judged_rows(history: DataFrame, catalog: DataFrame, days=None, instances=Non
     warm-up gate that day, that have a baseline (at least one counted day in
     the frame). Only counted rows unless ``counted_only`` is false.
     """
-    b = trailing_baselines(history, catalog, keep_days, mode)
+    h = history
+    if days is not None:
+        # Only rows inside the frames of the judged days can matter, so the
+        # window never runs over older history (and day-sorted files prune).
+        days = list(days)
+        lo, _ = window_bounds(keep_days, mode)
+        h = history.where(F.col("log_time").between(min(days) + timedelta(days=lo), max(days)))
+    b = trailing_baselines(h, catalog, keep_days, mode)
     b = _day_filter(b, days)
     if instances is not None:
         b = b.where(F.col("instance_number").isin(list(instances)))
