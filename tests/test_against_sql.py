@@ -23,7 +23,7 @@ def test_job_matches_sql(spark, sf001, name):
 
 @pytest.mark.parametrize("name", ["day_bounds", "daily_stat_class", "populate_daily",
                                   "check_daily_stats", "endpoint_populate_daily",
-                                  "event_by_day", "parse_exports", "day_census"])
+                                  "event_by_day", "parse_exports", "day_census", "validate_tables"])
 def test_job_matches_sql_on_dirty_tables(spark, data_dir, name):
     folder = f"{data_dir}/odd"
     df = getattr(jobs, name + "_job")(spark, folder)
