@@ -70,7 +70,7 @@ class Settings:
         return 367 if self.profile == "interval" else 91
 
 
-def _dates(df: DataFrame) -> list:
+def day_list(df: DataFrame) -> list:
     """Distinct days of a small day list, in order (one row per day)."""
     return [r[0] for r in df.select("log_time").distinct().orderBy("log_time").collect()]
 
@@ -141,7 +141,7 @@ class Monitor:
         """Finished snapshot days that history does not hold yet."""
         fin = daily.finished_days(day_bounds(self.snapshots())).select("log_time").distinct()
         done = self.history().select("log_time").distinct()
-        return _dates(fin.join(done, "log_time", "left_anti"))
+        return day_list(fin.join(done, "log_time", "left_anti"))
 
     def judge(self, hist: DataFrame, days, instances=None) -> DataFrame:
         s = self.s
@@ -201,7 +201,7 @@ class Monitor:
         added = fresh.join(have, ["log_time", "metric_type", "name"], "left_anti")
         self.store.write("daily", fresh, DAILY_COLUMNS)
         hist = self.store.write("history", history.append_missing(hist0, fresh), DAILY_COLUMNS)
-        days = _dates(added)
+        days = day_list(added)
         if days:
             self.store_warnings(hist, days)
         return hist

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from counterwatch.operators.daily import finished_days
 from counterwatch.operators.segments import day_bounds
-from counterwatch.plans.monitor import Monitor, _dates
+from counterwatch.plans.monitor import Monitor, day_list
 from counterwatch.schemas import SNAPSHOTS
 from counterwatch.sources.store import new_version
 from counterwatch.sources.tables import scan_snapshots
@@ -64,11 +64,11 @@ class IncrementalMonitor:
         done = m.history().select("log_time").distinct()
         todo = fin.join(near.unionByName(fin.join(done, "log_time", "left_anti")).distinct(),
                         "log_time", "left_semi")
-        days = _dates(todo)
+        days = day_list(todo)
         if not days:
             return
         first = days[0]
-        later = _dates(m.history().where(F.col("log_time") > first).select("log_time"))
+        later = day_list(m.history().where(F.col("log_time") > first).select("log_time"))
         m.nightly_collection(days, report=False, digest=False)
         rejudge = sorted(set(later) - set(days))
         if rejudge:

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from counterwatch.operators import alerts, daily, history
 from counterwatch.operators.alerts import WARNING_COLUMNS
 from counterwatch.operators.daily import DAILY_COLUMNS
-from counterwatch.plans.monitor import Monitor, Settings, Sources
+from counterwatch.operators.segments import day_bounds
+from counterwatch.plans.monitor import Monitor, Settings, Sources, day_list
 from counterwatch.sources.store import Store
 from counterwatch.sources.tables import scan_snapshots
 from counterwatch.streaming.incremental import IncrementalMonitor, snapshot_stream
@@ -50,9 +51,15 @@ def test_day_by_day_equals_all_days_at_once(spark, small):
     assert rows(m1.warnings(), WARNING_COLUMNS) == rows(m2.warnings(), WARNING_COLUMNS)
 
 
+def all_finished_days(m):
+    return day_list(daily.finished_days(day_bounds(m.snapshots())))
+
+
 def test_stream_equals_batch(spark, small):
+    """The stream recomputes every finished day it sees, so it matches a batch
+    run over all finished days (including ones history already held)."""
     batch = monitor(spark, small)
-    batch.nightly_collection()
+    batch.nightly_collection(all_finished_days(batch))
     streamed = monitor(spark, small)
     inc = IncrementalMonitor(streamed)
     checkpoint = f"{streamed.store.root}/_checkpoint"
@@ -141,5 +148,5 @@ def test_continuous_stream_stops_on_request(spark, small):
     inc.stop()
     assert not q.isActive
     batch = monitor(spark, small)
-    batch.nightly_collection()
+    batch.nightly_collection(all_finished_days(batch))
     assert rows(streamed.warnings(), WARNING_COLUMNS) == rows(batch.warnings(), WARNING_COLUMNS)
