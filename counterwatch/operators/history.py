@@ -174,3 +174,27 @@ def fleet_daily_totals(history: DataFrame) -> DataFrame:
                  F.count_distinct("instance_number").alias("instances"),
                  F.count_distinct(F.when(F.col("counted") == "Y", F.col("instance_number")))
                  .alias("counted_instances")))
+
+
+def metric_growth(history: DataFrame) -> DataFrame:
+    """Per metric and instance, the least-squares trend of counted daily totals
+    over the retained history: slope per day, fit quality (r squared), and the
+    trend over 30 days as a percentage of the average, to see which baselines
+    are being outgrown and how fast.
+
+    Uncounted days (restarts, exclusions) are left out, as baselines leave
+    them out. The regression sums are a built-in aggregate, combined map-side,
+    so a series with many days never gathers in one task.
+    """
+    h = history.select(*HISTORY_COLUMNS).distinct().where(F.col("counted") == "Y")
+    x = F.datediff("log_time", F.lit("1970-01-01").cast("date")).cast("double")
+    y = F.col("value").cast("double")
+    g = (h.groupBy("metric_type", "name", "instance_number")
+         .agg(F.count("log_time").alias("days"),
+              F.min("log_time").alias("first_day"), F.max("log_time").alias("last_day"),
+              F.avg(y).alias("avg_value"),
+              F.regr_slope(y, x).alias("slope_per_day"),
+              F.regr_r2(y, x).alias("r2")))
+    return g.withColumn("growth_pct_30d",
+                        F.when(F.col("avg_value") > 0,
+                               F.col("slope_per_day") * 30 * 100 / F.col("avg_value")))

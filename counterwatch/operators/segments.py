@@ -96,3 +96,42 @@ def instance_lifetimes(snaps: DataFrame) -> DataFrame:
                  F.max("end_interval_time").alias("last_seen"))
             .withColumn("hours_up",
                         F.expr("timestampdiff(SECOND, startup_time, last_seen)") / 3600.0))
+
+
+def _second_of_day(ts):
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+
+def instance_coverage(snaps: DataFrame) -> DataFrame:
+    """Per instance and day: how many of the day's 24 hours the snapshot
+    intervals cover, the hours missing, the longest uncovered stretch and the
+    number of snapshots and startups.
+
+    A day with missing hours (an outage, a stopped collector) has understated
+    totals, so it should not read as a quiet day. Each interval is clipped to
+    its day (an interval ending after midnight counts up to midnight) and
+    overlaps are counted once: intervals are taken in order of their start,
+    and each adds only what lies past the furthest end before it. The window
+    runs per (instance, day), the clustering ``scan_snapshots`` already has,
+    so it adds no shuffle; a group is one instance's day of snapshots.
+    """
+    day = F.lit(86400)
+    s = snaps.select(
+        "instance_number", "log_time", "snap_id", "startup_time", "begin_interval_time",
+        _second_of_day("begin_interval_time").alias("b"),
+        F.when(F.to_date("end_interval_time") > F.col("log_time"), day)
+        .otherwise(_second_of_day("end_interval_time")).alias("e"))
+    earlier = (Window.partitionBy("instance_number", "log_time")
+               .orderBy("b", "snap_id").rowsBetween(Window.unboundedPreceding, -1))
+    s = s.withColumn("reach", F.coalesce(F.max("e").over(earlier), F.lit(0)))
+    s = s.select("instance_number", "log_time", "snap_id", "startup_time", "e",
+                 F.greatest(F.col("e") - F.greatest("b", "reach"), F.lit(0)).alias("adds"),
+                 F.greatest(F.col("b") - F.col("reach"), F.lit(0)).alias("gap_before"))
+    covered = F.sum("adds") / 3600.0
+    return (s.groupBy("instance_number", "log_time")
+            .agg(F.count("snap_id").alias("snapshots"),
+                 F.count_distinct("startup_time").alias("startups"),
+                 covered.alias("covered_hours"),
+                 (F.lit(24.0) - covered).alias("missing_hours"),
+                 (F.greatest(F.max("gap_before"), day - F.max("e")) / 3600.0)
+                 .alias("longest_gap_hours")))

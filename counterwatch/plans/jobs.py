@@ -79,6 +79,11 @@ def instance_lifetimes_job(spark, folder):
     return segments.instance_lifetimes(_snaps(spark, folder))
 
 
+def instance_coverage_job(spark, folder):
+    """Hours covered by snapshots per instance and day, over all snapshots."""
+    return segments.instance_coverage(_snaps(spark, folder))
+
+
 def counter_deltas_job(spark, folder):
     """Deltas of every raw statistic within its day segments."""
     return daily.counter_deltas(families.statistic_series(_t(spark, folder, "stat_counters")),
@@ -363,6 +368,11 @@ def fleet_daily_totals_job(spark, folder):
     return hist.fleet_daily_totals(_t(spark, folder, "metric_history"))
 
 
+def metric_growth_job(spark, folder):
+    """Trend of every counted daily series over the whole history."""
+    return hist.metric_growth(_t(spark, folder, "metric_history"))
+
+
 def validate_tables_job(spark, folder):
     h, c = _hc(spark, folder)
     return hist.validate_tables(c, h)

@@ -4,11 +4,13 @@ reset rule, exact thresholds, pattern matching and report text."""
 from datetime import date, datetime
 from decimal import Decimal as D
 
+import numpy as np
 import pytest
 
 from counterwatch import schemas
 from counterwatch.functions.columns import matches, micros_to_seconds, plain_number
-from counterwatch.operators import alerts, daily, drilldown, endpoint, families, reports, segments
+from counterwatch.operators import (alerts, daily, drilldown, endpoint, families, history,
+                                    reports, segments)
 from counterwatch.sources.tables import scan_snapshots
 
 
@@ -237,3 +239,19 @@ def test_report_subtotals_average_and_grand_sum(spark):
     total = [r["total_count"] for r in drilldown.report_subtotals(
         report, measure="total_count", fn="sum").collect() if r["level"] == "all"]
     assert total == [15.0]
+
+
+def test_metric_growth_is_the_least_squares_slope_of_counted_days(spark):
+    values = [100, 130, 90, 170, 160, 210]
+    rows = [(date(2026, 9, 1 + i), "STATISTIC", "logons", 1, 1, 2, "Y", D(v), None,
+             None, None, None, None) for i, v in enumerate(values)]
+    skipped = (date(2026, 9, 10), "STATISTIC", "logons", 1, 1, 2, "N", D(99999), None,
+               None, None, None, None)
+    h = _history(spark, rows + rows[:2] + [skipped])  # two exact repeats, one uncounted day
+    r = history.metric_growth(h).collect()
+    assert len(r) == 1
+    slope, _ = np.polyfit(np.arange(len(values)), np.array(values, float), 1)
+    assert r[0]["days"] == len(values)
+    assert abs(r[0]["slope_per_day"] - slope) < 1e-9
+    assert abs(r[0]["growth_pct_30d"] - slope * 30 * 100 / np.mean(values)) < 1e-9
+    assert r[0]["last_day"] == date(2026, 9, 6)
