@@ -168,7 +168,10 @@ def fleet_daily_totals(history: DataFrame) -> DataFrame:
     """Per day and metric, usage summed over the fleet, with how many instances
     reported it and how many of those days were counted (no restart or
     exclusion); shows fleet-wide trends behind single-instance warnings."""
-    h = history.select(*HISTORY_COLUMNS).distinct()
+    # Copies are whole-row repeats, so the columns used here tell them apart;
+    # the partial distinct drops them map-side, before the shuffle.
+    h = history.select("log_time", "metric_type", "name", "instance_number", "value",
+                       "counted").distinct()
     return (h.groupBy("log_time", "metric_type", "name")
             .agg(F.sum("value").cast("decimal(38,2)").alias("total_value"),
                  F.count_distinct("instance_number").alias("instances"),
@@ -186,7 +189,10 @@ def metric_growth(history: DataFrame) -> DataFrame:
     them out. The regression sums are a built-in aggregate, combined map-side,
     so a series with many days never gathers in one task.
     """
-    h = history.select(*HISTORY_COLUMNS).distinct().where(F.col("counted") == "Y")
+    # Copies are whole-row repeats, so the columns used here tell them apart;
+    # the partial distinct drops them map-side, before the shuffle.
+    h = (history.where(F.col("counted") == "Y")
+         .select("metric_type", "name", "instance_number", "log_time", "value").distinct())
     x = F.datediff("log_time", F.lit("1970-01-01").cast("date")).cast("double")
     y = F.col("value").cast("double")
     g = (h.groupBy("metric_type", "name", "instance_number")

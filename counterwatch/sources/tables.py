@@ -33,13 +33,14 @@ def scan_snapshots(snapshots: DataFrame, profile: str = "interval", days=None,
                                                 F.lit(days[1]).cast("date")))
     if instance is not None:
         df = df.where(F.col("instance_number") == instance)
-    # Cluster once by instance and day: the day is a function of the row, so
-    # dropping copies on (instance, day, snap_id) equals dropping them on the
-    # snapshot key, and segments, day bounds and the day census all reuse
-    # this one shuffle. A day of one instance holds about a day of snapshots,
+    # Copies are dropped first, so they collapse map-side before any shuffle
+    # (one snapshot copied many times never lands in one task). The day is a
+    # function of the row, so the copy-free table is then clustered once by
+    # instance and day; segments, day bounds and the day census all reuse
+    # that clustering. A day of one instance holds about a day of snapshots,
     # so no group can grow with the fleet.
-    return (df.repartition("instance_number", "log_time")
-            .dropDuplicates(["instance_number", "log_time", "snap_id"]))
+    return (df.dropDuplicates(["instance_number", "snap_id"])
+            .repartition("instance_number", "log_time"))
 
 
 _COUNTER_SOURCES = {
