@@ -17,11 +17,12 @@ from counterwatch.schemas import AMOUNT
 SERIES = ["metric_type", "name", "instance_number", "snap_id", "value"]
 
 
-def _per_snapshot(counters: DataFrame) -> DataFrame:
-    """Cluster counter rows by snapshot once, so dropping exact repeats, the
-    per-snapshot rollup and the join to segment ids all reuse one shuffle.
-    Copies are identical rows, so ``distinct`` over the kept columns drops them."""
-    return counters.repartition("instance_number", "snap_id")
+def _without_copies(counters: DataFrame, *columns: str) -> DataFrame:
+    """The kept columns with exact repeats dropped. Copies are identical rows,
+    so ``distinct`` over the kept columns drops them; its partial aggregate
+    runs map-side, so a reading copied many times collapses before any
+    shuffle instead of landing whole in one task."""
+    return counters.select(*columns).distinct()
 
 
 def class_members(stat_names: DataFrame, key: str = "stat_id") -> DataFrame:
@@ -40,12 +41,12 @@ def class_members(stat_names: DataFrame, key: str = "stat_id") -> DataFrame:
 def statistic_series(stat_counters: DataFrame) -> DataFrame:
     """Raw statistics named by the counter row's stat_name.
 
-    Exact repeats are left in: the daily kernels drop them after their one
-    shuffle, which saves a shuffle of the raw fact table here.
+    Exact repeats are dropped here, map-side, before the daily kernels
+    shuffle the readings.
     """
-    return (stat_counters
-            .select(F.lit("STATISTIC").alias("metric_type"), F.col("stat_name").alias("name"),
-                    "instance_number", "snap_id", F.col("value").cast(AMOUNT)))
+    return _without_copies(
+        stat_counters, F.lit("STATISTIC").alias("metric_type"), F.col("stat_name").alias("name"),
+        "instance_number", "snap_id", F.col("value").cast(AMOUNT))
 
 
 def stat_class_series(stat_counters: DataFrame, stat_names: DataFrame,
@@ -56,9 +57,8 @@ def stat_class_series(stat_counters: DataFrame, stat_names: DataFrame,
     out. Names matching ``exclude_like`` (gauges that can fall) are left out
     of the interval profile; the endpoint profile passes ``None``.
     """
-    c = (_per_snapshot(stat_counters)
-         .select("instance_number", "snap_id", "stat_id", "statistic_no", "stat_name", "value")
-         .distinct())
+    c = _without_copies(stat_counters, "instance_number", "snap_id", "stat_id", "statistic_no",
+                        "stat_name", "value")
     if exclude_like is not None:
         c = c.where(~F.col("stat_name").like(exclude_like))
     members = F.broadcast(class_members(stat_names, key))
@@ -72,12 +72,11 @@ def stat_class_series(stat_counters: DataFrame, stat_names: DataFrame,
 def event_series(wait_counters: DataFrame) -> DataFrame:
     """Each wait event's cumulative wait time in microseconds, Idle included.
 
-    Exact repeats are left for the daily kernels to drop (see above).
+    Exact repeats are dropped map-side (see above).
     """
-    return (wait_counters
-            .select(F.lit("EVENT").alias("metric_type"), F.col("event_name").alias("name"),
-                    "instance_number", "snap_id", F.col("time_waited_micro").cast(AMOUNT)
-                    .alias("value")))
+    return _without_copies(
+        wait_counters, F.lit("EVENT").alias("metric_type"), F.col("event_name").alias("name"),
+        "instance_number", "snap_id", F.col("time_waited_micro").cast(AMOUNT).alias("value"))
 
 
 def wait_class_series(wait_counters: DataFrame, event_names: DataFrame | None = None) -> DataFrame:
@@ -87,9 +86,8 @@ def wait_class_series(wait_counters: DataFrame, event_names: DataFrame | None =
     which case the dictionary's class is used and unknown events drop out.
     Rounding happens per snapshot, before differencing.
     """
-    w = (_per_snapshot(wait_counters)
-         .select("instance_number", "snap_id", "event_name", "wait_class", "time_waited_micro")
-         .distinct())
+    w = _without_copies(wait_counters, "instance_number", "snap_id", "event_name", "wait_class",
+                        "time_waited_micro")
     if event_names is not None:
         d = F.broadcast(event_names.select(F.col("name").alias("event_name"),
                                            F.col("wait_class").alias("dict_class")))
@@ -107,8 +105,8 @@ def cpu_series(time_counters: DataFrame, time_names: DataFrame | None = None) ->
     With ``time_names`` the names come from the dictionary (joined on
     stat_id, unknown ids dropping out) instead of the counter rows.
     """
-    t = (_per_snapshot(time_counters)
-         .select("instance_number", "snap_id", "stat_id", "stat_name", "value").distinct())
+    t = _without_copies(time_counters, "instance_number", "snap_id", "stat_id", "stat_name",
+                        "value")
     if time_names is not None:
         t = (t.drop("stat_name")
              .join(F.broadcast(time_names.select("stat_id", "stat_name")), "stat_id"))
