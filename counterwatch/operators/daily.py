@@ -31,10 +31,14 @@ def _readings(series: DataFrame, bounds: DataFrame) -> DataFrame:
 
     Copies of a reading are identical rows, so ``distinct`` drops them with a
     hash aggregate that reuses the clustering (no sort-based ``first``).
+    The clustering leaves out ``metric_type``: it is often a literal, which
+    the planner folds into the hash expression, and then neither the
+    ``distinct``, the lag window nor the day fold could reuse it. Name,
+    instance and day are a subset of all their keys, so each reuses it.
     """
     return (series.join(segment_ids(bounds), ["instance_number", "snap_id"])
             .select(*SERIES_SEGMENT, "snap_id", "value")
-            .repartition(*SERIES_DAY)
+            .repartition("name", "instance_number", "log_time")
             .distinct())
 
 
