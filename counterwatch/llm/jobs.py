@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from counterwatch.llm import language, mixing, packing, quality
+from counterwatch.llm import language, mixing, packing, quality, similarity
 from counterwatch.llm.tables import stored
 
 
@@ -30,6 +30,11 @@ def language_job(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.coalesce(held, F.lit(False)).alias("held_out"), "lang_pred", "score", "accepted")
 
 
+def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document: 4-word shingles, similarity of at least 0.85."""
+    return similarity.similar_documents(table(spark, folder, "documents"), words=4, percent=85)
+
+
 def mixing_job(spark: SparkSession, folder: str) -> DataFrame:
     """How often the mix takes each document."""
     docs = table(spark, folder, "documents").select("doc_id", "source", "text")

@@ -4,15 +4,17 @@ Two sets that reach the Jaccard similarity differ in at most k shingles, where k
 follows from the largest size in their band of sizes. The domain of shingles is cut
 into groups of two partitions, and of each group the subsets of one partition are
 enumerated: more partitions than differences, so some partition holds the same
-shingles in both sets, and its content is a signature that they share. Spare
-partitions make sure that a shared one isn't just empty in both; the few sets with
-more empty partitions than spares also sign their smallest shingles, of which
-similar sets share at least one.
+shingles in both sets, and its content is a signature that they share. Passages
+that many documents share would make common signatures, so partitions hold only
+shingles that are rare in a sample of the documents. Sets with too few partitions
+that aren't empty also sign their first rare shingles, and those with too few of
+these the partitions of all their shingles. Which shingles count as rare changes
+the number of candidates, never the result.
 
 Sets with equal content are one set from the start. Sets under one signature are
-compared with the smallest of them first; what is then linked needs no more
-comparisons, and only sets of different components under one signature are
-compared with each other.
+compared with the one that has most company first. What is then linked needs no
+more comparisons; the others are compared only where the ways in which they differ
+from that centre leave a similarity possible.
 
 Defined results: a null or wordless text has no shingles and no links; a text with
 fewer words than a shingle is one shingle; repeated rows and equal texts share a
@@ -25,7 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from counterwatch.llm.components import components
 from counterwatch.llm.tables import stored
@@ -68,32 +70,63 @@ class Bands:
         band = int(np.searchsorted(self.tops, size))
         return [band, band + 1] if 100 * size // self.percent > self.tops[band] else [band]
 
+    def differences(self, band: int) -> int:
+        """The most shingles by which two similar sets of a band can differ."""
+        return 2 * self.tops[band] * (100 - self.percent) // (100 + self.percent)
+
     @lru_cache(maxsize=None)
     def cuts(self, band: int) -> np.ndarray:
-        """Lower ends of the partitions of a band; more partitions than two of its sets can have differences."""
-        rest = 100 - self.percent
-        differences = 2 * self.tops[band] * rest // (100 + self.percent)
-        n = 2 * (differences // 2 + 1) + SPARE if differences else 1
+        """Lower ends of the partitions of a band, more of them than its sets can have differences."""
+        n = 2 * (self.differences(band) // 2 + 1) + SPARE if self.differences(band) else 1
         return np.array([(j << 64) // n for j in range(n)], np.uint64)
 
 
-def signatures(shingles: np.ndarray, bands: Bands) -> np.ndarray:
-    """Signatures of one set: similar sets share at least one."""
+def signatures(shingles: np.ndarray, bands: Bands, frequent: np.ndarray) -> np.ndarray:
+    """Signatures of one set: similar sets share at least one. frequent: sorted shingles to avoid."""
+    rare = shingles[is_rare(shingles, frequent)]
+    first = len(shingles) - -(-len(shingles) * bands.percent // 100) + 1
     out = []
     for band in bands.of(len(shingles)):
-        cuts = bands.cuts(band)
-        at = np.append(np.searchsorted(shingles, cuts), len(shingles))
-        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
-        tag = (np.arange(len(cuts), dtype=np.uint64) << np.uint64(16)) + np.uint64(band)
-        full = at[1:] > at[:-1]
-        out.append(mix((total[at[1:]] - total[at[:-1]] + mix(tag))[full]))
-        if (~full).sum() > SPARE:
-            rare = len(shingles) - -(-len(shingles) * bands.percent // 100) + 1
-            out.append(mix(shingles[:rare] + np.uint64(band)))
+        for kind, part in enumerate((rare, shingles)):
+            tag = np.uint64(2 * band + kind)
+            found = _partitions(part, bands.cuts(band), tag)
+            out.append(found)
+            if len(found) > bands.differences(band):
+                break
+            out.append(mix(part[:first] + mix(tag[None])))
+            if len(part) >= first:
+                break
     return np.concatenate(out)
 
 
-def sign(docs: DataFrame, words: int, percent: int, keep: list[str]) -> DataFrame:
+def is_rare(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    if not len(frequent):
+        return np.ones(len(shingles), bool)
+    return frequent[np.minimum(np.searchsorted(frequent, shingles), len(frequent) - 1)] != shingles
+
+
+def _partitions(shingles: np.ndarray, cuts: np.ndarray, tag: np.uint64) -> np.ndarray:
+    """One hash for the content of each partition that isn't empty."""
+    at = np.append(np.searchsorted(shingles, cuts), len(shingles))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(shingles))])
+    tags = mix((np.arange(len(cuts), dtype=np.uint64) << np.uint64(16)) + tag)
+    return mix(total[at[1:]] - total[at[:-1]] + tags)[at[1:] > at[:-1]]
+
+
+def frequent_shingles(docs: DataFrame, words: int, rows: int = 20_000, share: float = 0.001) -> np.ndarray:
+    """Shingles in at least `share` of a sample of about `rows` documents: at most the mean set size / share."""
+    rate = min(1.0, rows / max(1, docs.count()))
+    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < rate * (1 << 30)).select("doc_id", "text")
+
+    def run(column):
+        return {"shingles": pa.array([s.view(np.int64) for s in shingle_sets(column, words)], pa.list_(pa.int64()))}
+
+    counts = map_texts(chosen, "text", run, "shingles array<long>", []).select(F.explode("shingles").alias("s")).groupBy("s").count()
+    found = counts.where(F.col("count") >= max(5, share * rows)).select("s").toArrow()
+    return np.sort(found.column("s").to_numpy().view(np.uint64))
+
+
+def sign(docs: DataFrame, words: int, percent: int, frequent, keep: list[str]) -> DataFrame:
     """Add n_shingles, set_id (a hash of the whole set; null if empty) and signatures."""
 
     def run(column):
@@ -101,7 +134,7 @@ def sign(docs: DataFrame, words: int, percent: int, keep: list[str]) -> DataFram
         for shingles in shingle_sets(column, words):
             size.append(len(shingles))
             ids.append(set_id(shingles) if len(shingles) else None)
-            signed.append(signatures(shingles, bands).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
+            signed.append(signatures(shingles, bands, frequent.value).view(np.int64) if len(shingles) else np.zeros(0, np.int64))
         return {"n_shingles": pa.array(size, pa.int64()), "set_id": pa.array(ids, pa.int64()),
                 "signatures": pa.array(signed, pa.list_(pa.int64()))}
 
@@ -118,29 +151,23 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     Two documents are linked when the Jaccard similarity of their sets of
     `words`-word shingles is at least `percent` hundredths.
     """
-    signed = stored(sign(docs.select("doc_id", "text"), words, percent, ["doc_id"]), "signed")
+    frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, words))
+    signed = stored(sign(docs.select("doc_id", "text"), words, percent, frequent, ["doc_id"]), "signed")
     one = signed.groupBy("set_id").agg(F.min("doc_id").alias("first_doc")).where("set_id is not null")
-    under = Window.partitionBy("signature")
-    shared = (signed.select("set_id", F.explode("signatures").alias("signature"))
-              .withColumns({"least": F.min("set_id").over(under), "most": F.max("set_id").over(under)})
-              .where("least < most").select("signature", "set_id", "least").distinct())
-    shared = stored(shared, "shared")
-
-    pairs = shared.where("set_id <> least").select(F.col("least").alias("a"), F.col("set_id").alias("b")).distinct()
-    sets = _sets(docs, one.join(shared.select("set_id").distinct(), "set_id"), words)
-    links = stored(_verified(pairs, sets, percent), "verified")
-    found = components(links)
-
-    # sets of different components under one signature, except those compared already
-    placed = shared.join(found, shared["set_id"] == found["node"], "left").select(
-        "signature", "set_id", "least", F.coalesce("component", "set_id").alias("component"))
-    mixed = Window.partitionBy("signature")
-    placed = placed.withColumns({"_low": F.min("component").over(mixed), "_high": F.max("component").over(mixed)}).where("_low < _high and set_id <> least")
-    left, right = placed.select("signature", F.col("set_id").alias("a"), F.col("component").alias("_a")), placed.select("signature", F.col("set_id").alias("b"), F.col("component").alias("_b"))
-    more = left.join(right, "signature").where("a < b and _a <> _b").select("a", "b").distinct()
-    more = stored(_verified(more, sets, percent), "verified")
-    if not more.isEmpty():
-        found = components(links.union(more))
+    each = signed.select("set_id", "n_shingles", F.explode("signatures").alias("signature"))
+    # counted before it is dealt out, so a signature that a third of all documents share stays small
+    common = each.groupBy("signature").agg(F.min("set_id").alias("_low"), F.max("set_id").alias("_high"), F.count("*").alias("_n")).where("_low < _high")
+    shared = stored(each.join(common, "signature").select("signature", "set_id", "n_shingles", "_n").distinct(), "shared")
+    # the set with the most company under its signatures stands in the middle of its copies
+    company = shared.groupBy("set_id").agg(F.sum("_n").alias("_company"))
+    centres = shared.join(company, "set_id").groupBy("signature").agg(F.max_by("set_id", F.struct("_company", "set_id")).alias("centre"))
+    shared = stored(shared.drop("_n").join(centres, "signature"), "centred")
+
+    sets = _sets(docs, one.join(shared.select("set_id").distinct(), "set_id"), words, frequent)
+    compared = stored(_compared(shared.where("set_id <> centre").select("centre", "set_id").distinct(), sets, percent), "compared")
+    links = compared.where("linked").select(F.col("centre").alias("a"), F.col("set_id").alias("b"))
+    more = stored(_verified(_second_pairs(compared, components(links), percent), sets, percent), "verified")
+    found = components(links.union(more))
 
     grouped = one.join(found, one["set_id"] == found["node"], "left").withColumn("_component", F.coalesce("component", "set_id"))
     least = grouped.groupBy("_component").agg(F.min("first_doc").alias("component_id"))
@@ -149,8 +176,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _sets(docs: DataFrame, needed: DataFrame, words: int) -> DataFrame:
-    """(set_id, shingles) of the needed sets (set_id, first_doc), made from one document each.
+def _sets(docs: DataFrame, needed: DataFrame, words: int, frequent) -> DataFrame:
+    """(set_id, shingles) of the needed sets (set_id, first_doc), made from one document each, rare shingles first.
 
     Before documents are shuffled to meet the needed ones, most others go by a
     filter of at most FILTER hashes, which fits every executor.
@@ -160,11 +187,55 @@ def _sets(docs: DataFrame, needed: DataFrame, words: int) -> DataFrame:
     texts = needed.join(filtered, needed["first_doc"] == filtered["doc_id"]).select("set_id", "text")
 
     def run(column):
-        return {"shingles": pa.array([s.view(np.int64) for s in shingle_sets(column, words)], pa.list_(pa.int64()))}
+        found = [np.concatenate([s[rare], s[~rare]]).view(np.int64) for s in shingle_sets(column, words) for rare in [is_rare(s, frequent.value)]]
+        return {"shingles": pa.array(found, pa.list_(pa.int64()))}
 
     return stored(map_texts(texts, "text", run, "shingles array<long>", ["set_id"]).dropDuplicates(["set_id"]), "sets")
 
 
+def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Each set against the centre of its signature: linked, and how it differs.
+
+    added: the shingles it has over the centre, missing: those it lacks, n_centre:
+    the centre's size.
+    """
+    return (pairs.join(sets.toDF("centre", "_centre"), "centre").join(sets, "set_id")
+            .select("centre", "set_id", F.size("_centre").alias("n_centre"), F.size("shingles").alias("n_set"),
+                    F.array_except("shingles", "_centre").alias("added"), F.array_except("_centre", "shingles").alias("missing"))
+            .withColumns({"n_added": F.size("added"), "n_missing": F.size("missing")})
+            .withColumn("linked", 100 * (F.col("n_centre") - F.col("n_missing")) >= percent * (F.col("n_centre") + F.col("n_added"))))
+
+
+def _second_pairs(compared: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that can be similar though not both are linked to their centre.
+
+    Say y isn't linked to the centre and x is similar to y. Then either both add a
+    common shingle to the centre's; the usual prefix of the rarest ones finds it. Or
+    x mostly lacks shingles, y lacks them too, and y misses its link to the centre by
+    less than x is shorter. So copies that were each changed in their own way make no pairs.
+    """
+    q = percent / 100
+    placed = compared.join(found.toDF("set_id", "component"), "set_id", "left").withColumns({
+        "component": F.coalesce("component", "set_id"), "shorter": q * (F.col("n_missing") - F.col("n_added")),
+        "short_of": q * (F.col("n_centre") + F.col("n_added")) - (F.col("n_centre") - F.col("n_missing"))})
+    own = placed.groupBy("centre").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.max("shorter").alias("_shorter"))
+    placed = stored(placed.join(own.where("_low < _high"), "centre").drop("_low", "_high"), "placed")
+
+    prefix = F.least(F.col("n_added"), F.col("n_set") - F.ceil(q * F.col("n_set") - 1e-9) + 1).cast("int")
+    adds = placed.select("centre", "set_id", "component", "linked", F.explode(F.slice("added", F.lit(1), prefix)).alias("shingle"))
+    left, right = (adds.toDF("centre", c, f"_{c}", f"_linked_{c}", "shingle") for c in ("a", "b"))
+    both_add = left.join(right, ["centre", "shingle"]).where("a < b and _a <> _b and not (_linked_a and _linked_b)").select("a", "b")
+
+    least = F.ceil((F.col("n_missing") + q * F.col("n_added")) / (1 + q) - 1e-9)
+    lacks = placed.where("shorter > 0").select(
+        "centre", F.col("set_id").alias("a"), F.col("component").alias("_a"), "shorter",
+        F.explode(F.slice("missing", F.lit(1), (F.col("n_missing") - least + 1).cast("int"))).alias("shingle"))
+    near = placed.where("not linked and short_of <= _shorter + 1e-6").select(
+        "centre", F.col("set_id").alias("b"), F.col("component").alias("_b"), "short_of", F.explode("missing").alias("shingle"))
+    both_lack = lacks.join(near, ["centre", "shingle"]).where("_a <> _b and short_of <= shorter + 1e-6").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return both_add.union(both_lack).distinct()
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the similarity."""
     left, right = sets.toDF("a", "_left"), sets.toDF("b", "_right")
