@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from counterwatch.llm import language, mixing, packing, quality, similarity
+from counterwatch.llm import language, mixing, packing, quality, repeats, similarity
 from counterwatch.llm.tables import stored
 
 
@@ -35,6 +35,11 @@ def similar_documents_job(spark: SparkSession, folder: str) -> DataFrame:
     return similarity.similar_documents(table(spark, folder, "documents"), words=4, percent=85)
 
 
+def repeats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when passages of 100 bytes or more are kept only where they come first."""
+    return repeats.remove_repeats(table(spark, folder, "documents"), text_too=False)
+
+
 def mixing_job(spark: SparkSession, folder: str) -> DataFrame:
     """How often the mix takes each document."""
     docs = table(spark, folder, "documents").select("doc_id", "source", "text")

@@ -59,6 +59,14 @@ class Powers:
 powers = Powers()
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end."""
+    up, down = powers(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=total[1:])
+    return mix((total[end] - total[start]) * down[start])
+
+
 class Words:
     """The words of a slice: start and end byte, and the first word of each document."""
 
@@ -77,11 +85,7 @@ class Words:
 
     def hashes(self, data: np.ndarray | None = None) -> np.ndarray:
         """A 64-bit hash of each word's bytes (of `data`, if given, in place of the slice's own)."""
-        data = self.data if data is None else data
-        up, down = powers(len(data) + 1)
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=total[1:])
-        return mix((total[self.end] - total[self.start]) * down[self.start])
+        return span_hashes(self.data if data is None else data, self.start, self.end)
 
     def windows(self, hashes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """(document, hash) of every run of k words within one document, by first word."""
