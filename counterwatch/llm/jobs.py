@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from counterwatch.llm import language, mixing, packing, quality, repeats, similarity
+from counterwatch.llm import language, mixing, nearest, packing, quality, repeats, similarity
 from counterwatch.llm.tables import stored
 
 
@@ -56,3 +56,8 @@ def packing_job(spark: SparkSession, folder: str, ranks_file: str | None = None)
 def default_ranks_file() -> str:
     """The byte-pair ranks in the folder of tokenizers that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors with the largest inner product, for every hundredth vector."""
+    return nearest.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
