@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from counterwatch.llm import language, mixing, nearest, packing, quality, repeats, similarity
+from counterwatch.llm import language, mixing, nearest, packing, personal, quality, repeats, similarity, urls
 from counterwatch.llm.tables import stored
 
 
@@ -61,3 +61,13 @@ def default_ranks_file() -> str:
 def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vectors with the largest inner product, for every hundredth vector."""
     return nearest.top_k(table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, cards and phone numbers in every document."""
+    return personal.find_personal_data(table(spark, folder, "documents"))
+
+
+def url_filter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to keep each page, by its URL alone."""
+    return urls.judge_urls(table(spark, folder, "pages"))
