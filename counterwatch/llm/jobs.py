@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from counterwatch.llm import language, mixing, nearest, packing, personal, quality, repeats, similarity, urls
+from counterwatch.llm import language, lines, mixing, nearest, packing, personal, quality, repeats, similarity, urls
 from counterwatch.llm.tables import stored
 
 
@@ -71,3 +71,8 @@ def personal_data_job(spark: SparkSession, folder: str) -> DataFrame:
 def url_filter_job(spark: SparkSession, folder: str) -> DataFrame:
     """Whether to keep each page, by its URL alone."""
     return urls.judge_urls(table(spark, folder, "pages"))
+
+
+def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document when nearly equal lines are kept only where they come first."""
+    return lines.drop_similar_lines(table(spark, folder, "documents").select("doc_id", "text"))
