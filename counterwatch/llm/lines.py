@@ -36,12 +36,11 @@ def _with(value: Column, make) -> Column:
 
 def shingle_hashes(line: Column) -> Column:
     """Hashes of the characters of each two neighbouring words; in lines that aren't spaced, from each byte on."""
-    words = F.split(line, " ")
     pair = lambda each: F.transform(each, lambda h, i: h.bitwiseXOR(F.shiftleft(F.coalesce(F.get(each, i + 1), F.lit(0)), 1)))
-    by_word = _with(F.transform(words, lambda w: F.xxhash64(w)), pair)
+    by_word = lambda words: _with(F.transform(words, lambda w: F.xxhash64(w)), pair)
     last = F.greatest(F.octet_length(line) - SIZE + 1, F.lit(1))
     by_byte = _with(line.cast("binary"), lambda raw: F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.substring(raw, i, F.lit(SIZE)))))
-    return F.array_distinct(F.when(F.octet_length(line) > LONG_WORDS * F.size(words), by_byte).otherwise(by_word))
+    return F.array_distinct(_with(F.split(line, " "), lambda words: F.when(F.octet_length(line) > LONG_WORDS * F.size(words), by_byte).otherwise(by_word(words))))
 
 
 def bands(line: Column) -> Column:
