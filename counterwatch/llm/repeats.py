@@ -32,7 +32,9 @@ GRAM = 40
 HOT = 10_000  # occurrences from which a hash is split into single strings
 SHARD_BYTES = 1 << 20
 
-RUNS = "hashes array<long>, starts array<int>, ends array<int>"
+# A run in one number: start, a bit for hot hashes, and length (below 64, as runs end with their gram).
+RUNS = "hashes array<long>, places array<long>"
+START, IS_HOT, LENGTHS = 7, 64, 63
 
 
 def run_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -73,22 +75,21 @@ def fingerprints(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _runs(column) -> dict[str, pa.Array]:
-    parts = {"hashes": [], "starts": [], "ends": []}
+    parts = {"hashes": [], "places": []}
     for _, data, bounds in text_slices(column):
         document, named, start, end = fingerprints(data, bounds)
         at = pa.array(np.searchsorted(document, np.arange(len(bounds))), pa.int32())
-        for name, values in (("hashes", named.view(np.int64)), ("starts", (start - bounds[document]).astype(np.int32)),
-                             ("ends", (end - bounds[document]).astype(np.int32))):
+        for name, values in (("hashes", named.view(np.int64)), ("places", ((start - bounds[document]) << START) + end - start)):
             parts[name].append(pa.ListArray.from_arrays(at, pa.array(values)))
-    empty = {"hashes": pa.list_(pa.int64())}
-    return {k: pa.concat_arrays(v) if v else pa.array([], empty.get(k, pa.list_(pa.int32()))) for k, v in parts.items()}
+    return {k: pa.concat_arrays(v) if v else pa.array([], pa.list_(pa.int64())) for k, v in parts.items()}
 
 
 def _pieces(batches):
     """Pieces of text to compare, of documents with their repeated runs."""
     for batch in batches:
         runs = batch.column(2).flatten()
-        named, start, end, hot = (runs.field(i).to_numpy(zero_copy_only=False) for i in range(4))
+        named, place = (runs.field(i).to_numpy(zero_copy_only=False) for i in range(2))
+        start, end, hot = place >> START, (place >> START) + (place & LENGTHS), (place & IS_HOT) > 0
         sizes = batch.column(2).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
         first = np.concatenate([[0], np.cumsum(sizes)])
         row = 0
@@ -179,8 +180,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", "text").where("doc_id is not null")
     runs = map_texts(texts, "text", _runs, RUNS, ["doc_id"])
     times = runs.select(F.explode("hashes").alias("hash")).groupBy("hash").count().where("count > 1")
-    each = runs.select("doc_id", F.explode(F.arrays_zip("hashes", "starts", "ends")).alias("r")).select("doc_id", F.col("r.hashes").alias("hash"), "r.starts", "r.ends")
-    run = F.struct("hash", "starts", "ends", (F.col("count") >= HOT).alias("hot"))
+    each = runs.select("doc_id", F.explode(F.arrays_zip("hashes", "places")).alias("r")).select("doc_id", F.col("r.hashes").alias("hash"), F.col("r.places").alias("place"))
+    run = F.struct("hash", (F.col("place") + F.when(F.col("count") >= HOT, IS_HOT).otherwise(0)).alias("place"))
     repeated = stored(each.join(times, "hash").groupBy("doc_id").agg(F.collect_list(run).alias("runs")), "repeated")
 
     pieces = texts.join(repeated, "doc_id").select("doc_id", "text", "runs").mapInArrow(
@@ -190,7 +191,9 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     kept = (one.select("shard", "piece", "doc_id", "start").repartition("shard").sortWithinPartitions("shard")
             .mapInArrow(_sort_shards, f"doc_id {id_type}, first int, last int"))
     kept = stored(kept.groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("kept")), "kept")
-    return repeated.select("doc_id", F.transform("runs", lambda r: F.struct(r["starts"].alias("first"), r["ends"].alias("last"))).alias("repeated")).join(kept, "doc_id", "left")
+    start = lambda r: F.shiftright(r["place"], START).cast("int")
+    spans = F.transform("runs", lambda r: F.struct(start(r).alias("first"), (start(r) + r["place"].bitwiseAND(F.lit(LENGTHS).cast("long")).cast("int")).alias("last")))
+    return repeated.select("doc_id", spans.alias("repeated")).join(kept, "doc_id", "left")
 
 
 def removed_bytes(size: int, repeated: np.ndarray, kept: np.ndarray) -> np.ndarray:
