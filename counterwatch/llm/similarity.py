@@ -154,10 +154,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, words))
     signed = stored(sign(docs.select("doc_id", "text"), words, percent, frequent, ["doc_id"]), "signed")
     one = signed.groupBy("set_id").agg(F.min("doc_id").alias("first_doc")).where("set_id is not null")
-    each = signed.select("set_id", "n_shingles", F.explode("signatures").alias("signature"))
+    each = signed.select("set_id", F.explode("signatures").alias("signature"))
     # counted before it is dealt out, so a signature that a third of all documents share stays small
     common = each.groupBy("signature").agg(F.min("set_id").alias("_low"), F.max("set_id").alias("_high"), F.count("*").alias("_n")).where("_low < _high")
-    shared = stored(each.join(common, "signature").select("signature", "set_id", "n_shingles", "_n").distinct(), "shared")
+    shared = stored(each.join(common, "signature").select("signature", "set_id", "_n").distinct(), "shared")
     # the set with the most company under its signatures stands in the middle of its copies
     company = shared.groupBy("set_id").agg(F.sum("_n").alias("_company"))
     centres = shared.join(company, "set_id").groupBy("signature").agg(F.max_by("set_id", F.struct("_company", "set_id")).alias("centre"))
@@ -196,13 +196,19 @@ def _sets(docs: DataFrame, needed: DataFrame, words: int, frequent) -> DataFrame
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Each set against the centre of its signature: linked, and how it differs.
 
-    added: the shingles it has over the centre, missing: those it lacks, n_centre:
-    the centre's size.
+    added: the rarest shingles that it has over the centre, as many as similar sets
+    need to meet, missing: those it lacks, if it lies mostly inside the centre, n_centre:
+    the centre's size. Both are cut to 32 bits, as they only lead to pairs that are
+    compared in full.
     """
+    q = percent / 100
+    short = lambda c: F.transform(c, lambda x: F.shiftright(x, 33).cast("int"))
+    prefix = (F.col("n_set") - F.ceil(q * F.col("n_set") - 1e-9) + 1).cast("int")
     return (pairs.join(sets.toDF("centre", "_centre"), "centre").join(sets, "set_id")
             .select("centre", "set_id", F.size("_centre").alias("n_centre"), F.size("shingles").alias("n_set"),
                     F.array_except("shingles", "_centre").alias("added"), F.array_except("_centre", "shingles").alias("missing"))
-            .withColumns({"n_added": F.size("added"), "n_missing": F.size("missing")})
+            .withColumns({"n_added": F.size("added"), "n_missing": F.size("missing"),
+                          "added": short(F.slice("added", F.lit(1), prefix)), "missing": F.when(F.col("n_centre") - F.size("missing") >= q * F.col("n_set") - 1e-9, short(F.col("missing")))})
             .withColumn("linked", 100 * (F.col("n_centre") - F.col("n_missing")) >= percent * (F.col("n_centre") + F.col("n_added"))))
 
 
@@ -215,14 +221,14 @@ def _second_pairs(compared: DataFrame, found: DataFrame, percent: int) -> DataFr
     less than x is shorter. So copies that were each changed in their own way make no pairs.
     """
     q = percent / 100
-    placed = compared.join(found.toDF("set_id", "component"), "set_id", "left").withColumns({
-        "component": F.coalesce("component", "set_id"), "shorter": q * (F.col("n_missing") - F.col("n_added")),
-        "short_of": q * (F.col("n_centre") + F.col("n_added")) - (F.col("n_centre") - F.col("n_missing"))})
+    placed = compared.drop("added", "missing").join(found.toDF("set_id", "component"), "set_id", "left").select(
+        "centre", "set_id", F.coalesce("component", "set_id").alias("component"), (q * (F.col("n_missing") - F.col("n_added"))).alias("shorter"),
+        (q * (F.col("n_centre") + F.col("n_added")) - (F.col("n_centre") - F.col("n_missing"))).alias("short_of"))
     own = placed.groupBy("centre").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.max("shorter").alias("_shorter"))
-    placed = stored(placed.join(own.where("_low < _high"), "centre").drop("_low", "_high"), "placed")
+    several = stored(placed.join(own.where("_low < _high"), "centre").drop("_low", "_high"), "placed")
+    placed = compared.join(several, ["centre", "set_id"])
 
-    prefix = F.least(F.col("n_added"), F.col("n_set") - F.ceil(q * F.col("n_set") - 1e-9) + 1).cast("int")
-    adds = placed.select("centre", "set_id", "component", "linked", F.explode(F.slice("added", F.lit(1), prefix)).alias("shingle"))
+    adds = placed.select("centre", "set_id", "component", "linked", F.explode("added").alias("shingle"))
     left, right = (adds.toDF("centre", c, f"_{c}", f"_linked_{c}", "shingle") for c in ("a", "b"))
     both_add = left.join(right, ["centre", "shingle"]).where("a < b and _a <> _b and not (_linked_a and _linked_b)").select("a", "b")
 
