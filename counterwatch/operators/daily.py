@@ -226,11 +226,14 @@ def finished_days(bounds: DataFrame) -> DataFrame:
             .where(F.col("log_time") < F.col("last_day")).drop("last_day"))
 
 
-def select_days(bounds: DataFrame, days) -> DataFrame:
+def select_days(bounds: DataFrame, days, finished: bool = False) -> DataFrame:
     """Bounds of the chosen days: ``None`` means finished days, ``'all'`` every
-    snapshot day, otherwise an iterable of dates."""
+    snapshot day, otherwise an iterable of dates. ``finished`` leaves out
+    instances whose day isn't over yet."""
+    if finished or days is None:
+        bounds = finished_days(bounds)
     if days is None:
-        return finished_days(bounds)
+        return bounds
     if isinstance(days, str) and days == "all":
         return bounds
     return bounds.where(F.col("log_time").isin(list(days)))
@@ -271,7 +274,7 @@ def narrow_to(bounds: DataFrame, days, *counters):
 
 def populate_daily(snaps, stat_counters, wait_counters, time_counters, stat_names, catalog,
                    days=None, name_like="%", type_like="%",
-                   restart_stats="pooled") -> DataFrame:
+                   restart_stats="pooled", finished=False) -> DataFrame:
     """Daily rows of all five families for the chosen days, monitored metrics
     only, restart days folded and flagged.
 
@@ -280,7 +283,7 @@ def populate_daily(snaps, stat_counters, wait_counters, time_counters, stat_name
     since the kernel works per series this equals filtering its output, and
     unmonitored series are never windowed.
     """
-    bounds = select_days(day_bounds(snaps), days)
+    bounds = select_days(day_bounds(snaps), days, finished)
     stat_counters, wait_counters, time_counters = narrow_to(
         bounds, days, stat_counters, wait_counters, time_counters)
     series = monitored_series(

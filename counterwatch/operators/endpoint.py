@@ -100,11 +100,11 @@ def endpoint_segments(stat_counters, wait_counters, time_counters, stat_names, e
 
 def endpoint_populate_daily(snaps, stat_counters, wait_counters, time_counters, stat_names,
                             event_names, time_names, catalog, days=None, name_like="%",
-                            type_like="%") -> DataFrame:
+                            type_like="%", finished=False) -> DataFrame:
     """Endpoint-profile daily rows for the chosen days: a single segment is
     copied as counted, several are summed (NULL as 0) and flagged with a note.
     Interval-only measures are NULL."""
-    bounds = select_days(day_bounds(snaps), days)
+    bounds = select_days(day_bounds(snaps), days, finished)
     stat_counters, wait_counters, time_counters = narrow_to(
         bounds, days, stat_counters, wait_counters, time_counters)
     seg = endpoint_segments(stat_counters, wait_counters, time_counters, stat_names,

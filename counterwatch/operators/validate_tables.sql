@@ -26,7 +26,7 @@ UNION ALL SELECT 'catalog', 'length', 'metric_type: ' || metric_type FROM metric
 UNION ALL SELECT 'catalog', 'length', 'who: ' || who FROM metric_catalog WHERE strlen(who) > 30
 UNION ALL SELECT 'history', 'length', 'name: ' || name FROM metric_history WHERE strlen(name) > 64
 UNION ALL SELECT 'history', 'length', 'metric_type: ' || metric_type FROM metric_history WHERE strlen(metric_type) > 10
-UNION ALL SELECT 'history', 'length', 'comments: ' || substr(comments, 1, 200) FROM metric_history WHERE strlen(comments) > 4000
+UNION ALL SELECT 'history', 'length', 'comments: ' || comments FROM metric_history WHERE strlen(comments) > 4000
 UNION ALL
 SELECT 'history', 'reference', concat_ws('|', CAST(h.log_time AS VARCHAR), h.metric_type, h.name,
                                          CAST(h.instance_number AS VARCHAR))

@@ -382,7 +382,7 @@ def populate_hist_job(spark, folder):
     """Collect every finished snapshot day into history."""
     m = _monitor(spark, folder)
     days = m.pending_days()
-    fresh = m.store.write("daily", m.collect_days(days), daily.DAILY_COLUMNS)
+    fresh = m.store.write("daily", m.collect_days(days, finished=True), daily.DAILY_COLUMNS)
     return m.store.write("history", hist.populate_hist(m.history(), fresh, m.catalog(), days),
                          daily.DAILY_COLUMNS)
 

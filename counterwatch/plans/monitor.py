@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from counterwatch.operators import alerts, catalog as cat, daily, endpoint, history, reports
 from counterwatch.operators.alerts import WARNING_COLUMNS
+from counterwatch.operators.baselines import warmup_gate
 from counterwatch.operators.daily import DAILY_COLUMNS
 from counterwatch.operators.segments import day_bounds
 from counterwatch.schemas import HISTORY
@@ -124,24 +125,33 @@ class Monitor:
     def snapshots(self) -> DataFrame:
         return scan_snapshots(self.src.snapshots, self.s.profile)
 
-    def collect_days(self, days) -> DataFrame:
-        """Daily rows of the chosen days for the selected, monitored metrics."""
+    def collect_days(self, days, finished: bool = False) -> DataFrame:
+        """Daily rows of the chosen days for the selected, monitored metrics.
+
+        ``finished`` leaves out instances whose day isn't over yet.
+        """
         s = self.s
         if s.profile == "interval":
             return daily.populate_daily(
                 self.snapshots(), self.src.stat_counters, self.src.wait_counters,
                 self.src.time_counters, self.src.stat_names, self.catalog(), days, s.name_like,
-                s.type_like, s.restart_stats)
+                s.type_like, s.restart_stats, finished)
         return endpoint.endpoint_populate_daily(
             self.snapshots(), self.src.stat_counters, self.src.wait_counters,
             self.src.time_counters, self.src.stat_names, self.src.event_names,
-            self.src.time_names, self.catalog(), days, s.name_like, s.type_like)
+            self.src.time_names, self.catalog(), days, s.name_like, s.type_like,
+            finished)
 
     def pending_days(self) -> list:
-        """Finished snapshot days that history does not hold yet."""
-        fin = daily.finished_days(day_bounds(self.snapshots())).select("log_time").distinct()
-        done = self.history().select("log_time").distinct()
-        return day_list(fin.join(done, "log_time", "left_anti"))
+        """Days that history lacks, altogether or for an instance that finished
+        them after its last day in history."""
+        fin = (daily.finished_days(day_bounds(self.snapshots()))
+               .select("log_time", "instance_number").distinct())
+        done = self.history().select("log_time").distinct().withColumn("held", F.lit(True))
+        last = self.history().groupBy("instance_number").agg(F.max("log_time").alias("last_day"))
+        new = F.col("last_day").isNull() | (F.col("log_time") > F.col("last_day"))
+        return day_list(fin.join(done, "log_time", "left").join(last, "instance_number", "left")
+                        .where(F.col("held").isNull() | new))
 
     def judge(self, hist: DataFrame, days, instances=None) -> DataFrame:
         s = self.s
@@ -152,13 +162,14 @@ class Monitor:
                                       s.retention)
 
     def judged_scope(self, hist: DataFrame, days) -> DataFrame:
-        """The (day, instance) pairs that are judged on ``days``: rows of
-        monitored metrics of warmed-up instances that have a baseline."""
-        s = self.s
-        j = alerts.judged_rows(hist, self.catalog(), days, None, s.retention,
-                               "prior" if s.baseline == "as_of" else s.baseline,
-                               counted_only=s.profile == "interval")
-        return j.select("log_time", "instance_number").distinct()
+        """The (day, instance) pairs whose warnings are judged anew: every one of
+        ``days`` for each instance warmed up by then, whether or not it still
+        has a row that can be judged."""
+        since = (warmup_gate(hist).where("eligible").groupBy("instance_number")
+                 .agg(F.min("log_time").alias("since")))
+        each = F.explode(F.array(*map(F.lit, days)).cast("array<date>"))
+        return (since.withColumn("log_time", each).where("log_time >= since")
+                .select("log_time", "instance_number"))
 
     def store_warnings(self, hist: DataFrame, days, now=None) -> DataFrame:
         """Judge the days and replace the stored warnings of every judged
@@ -172,16 +183,19 @@ class Monitor:
                          WARNING_COLUMNS)
         return self.warnings().where(F.col("log_time").isin(list(days)))
 
-    def nightly_collection(self, days=None, now=None, report=True, digest=True) -> DataFrame:
+    def nightly_collection(self, days=None, now=None, report=True, digest=True,
+                           finished=None) -> DataFrame:
         """The daily run: purge, collect the days into history, judge them,
-        store their warnings and deliver the report."""
+        store their warnings and deliver the report. Without chosen days it takes
+        what is pending, and only from instances whose day is over."""
+        finished = days is None if finished is None else finished
         days = self.pending_days() if days is None else list(days)
         if not days:
             return self.warnings().where(F.lit(False))
         now = now or run_time(days)
         s = self.s
         kept = history.purge_expired(self.history(), now, s.retention)
-        fresh = self.store.write("daily", self.collect_days(days), DAILY_COLUMNS)
+        fresh = self.store.write("daily", self.collect_days(days, finished), DAILY_COLUMNS)
         hist = self.store.write(
             "history", history.populate_hist(kept, fresh, self.catalog(), days, s.name_like,
                                              s.type_like), DAILY_COLUMNS)

@@ -14,6 +14,7 @@ import tempfile
 import uuid
 from datetime import datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -40,6 +41,17 @@ def shared_folder(spark: SparkSession) -> str:
     return d.rstrip("/")
 
 
+def read_if_there(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is nothing there. Any
+    other failure raises: a table that can't be read is not an empty one."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as failure:
+        if failure.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def new_version() -> str:
     """A version id that sorts by write time and never collides."""
     now = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
@@ -82,9 +94,8 @@ class Store:
         """(version, schema JSON) of the table's newest version, if any."""
         if table in self._current:
             return self._current[table]
-        try:
-            log = self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path())
-        except Exception:
+        log = read_if_there(self.spark, self._log_path(), LOG_SCHEMA)
+        if log is None:
             return None
         row = (log.where(F.col("tbl") == table)
                .agg(F.max_by(F.struct("version", "schema"), "version").alias("v")).first())

@@ -16,7 +16,7 @@ from counterwatch.operators.daily import finished_days
 from counterwatch.operators.segments import day_bounds
 from counterwatch.plans.monitor import Monitor, day_list
 from counterwatch.schemas import SNAPSHOTS
-from counterwatch.sources.store import new_version
+from counterwatch.sources.store import new_version, read_if_there
 from counterwatch.sources.tables import scan_snapshots
 
 
@@ -42,9 +42,8 @@ class IncrementalMonitor:
     def arrived(self) -> DataFrame:
         """All snapshot rows recorded so far; replays and repeats count once."""
         spark = self.monitor.spark
-        try:
-            df = spark.read.schema(SNAPSHOTS).parquet(self.arrivals)
-        except Exception:
+        df = read_if_there(spark, self.arrivals, SNAPSHOTS)
+        if df is None:
             return spark.createDataFrame([], SNAPSHOTS)
         return df.dropDuplicates(["snap_id", "instance_number"])
 
@@ -69,7 +68,7 @@ class IncrementalMonitor:
             return
         first = days[0]
         later = day_list(m.history().where(F.col("log_time") > first).select("log_time"))
-        m.nightly_collection(days, report=False, digest=False)
+        m.nightly_collection(days, report=False, digest=False, finished=True)
         rejudge = sorted(set(later) - set(days))
         if rejudge:
             m.store_warnings(m.history(), rejudge)

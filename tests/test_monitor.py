@@ -150,3 +150,37 @@ def test_continuous_stream_stops_on_request(spark, small):
     batch = monitor(spark, small)
     batch.nightly_collection(all_finished_days(batch))
     assert rows(streamed.warnings(), WARNING_COLUMNS) == rows(batch.warnings(), WARNING_COLUMNS)
+
+
+def test_excluding_a_day_clears_its_warnings(spark, small):
+    m = monitor(spark, small)
+    days = [r[0] for r in m.history().select("log_time").distinct().collect()]
+    before = m.store_warnings(m.history(), days)
+    day = before.agg(F.max("log_time")).first()[0]
+    hist = m.store.write("history", history.exclude_stats(m.history(), m.catalog(), day), DAILY_COLUMNS)
+    assert m.store_warnings(hist, [day]).count() == 0
+
+
+def test_only_finished_days_are_collected_and_the_rest_follows(spark, small):
+    src = Sources.from_folder(spark, small)
+    snaps = scan_snapshots(src.snapshots, "interval")
+    late = snaps.agg(F.min("instance_number")).first()[0]
+    day = snaps.agg(F.date_sub(F.max("log_time"), 5)).first()[0]
+    cut = src.snapshots.where((F.col("instance_number") != late) | (F.to_date("begin_interval_time") <= F.lit(day)))
+    m = Monitor(src.with_snapshots(cut), Store.fresh(spark), Settings()).adopt()
+    here = (F.col("log_time") == F.lit(day)) & (F.col("instance_number") == late)
+    m.nightly_collection(report=False, digest=False)
+    assert m.history().where(here).count() == 0
+    m.src = src
+    assert day in m.pending_days()
+    m.nightly_collection([day], report=False, digest=False, finished=True)
+    assert m.history().where(here).count() > 0
+
+
+def test_an_unreadable_version_log_is_not_an_empty_store(spark, tmp_path):
+    assert not Store(spark, str(tmp_path / "nothing")).has("warnings")
+    log = tmp_path / "store" / "_versions"
+    log.mkdir(parents=True)
+    (log / "part-0.parquet").write_text("not a Parquet file; made up for this test")
+    with pytest.raises(Exception, match="part-0"):
+        Store(spark, str(tmp_path / "store")).has("warnings")
