@@ -28,7 +28,7 @@ def distinct_history(history: DataFrame) -> DataFrame:
 
 def monitored_catalog(catalog: DataFrame) -> DataFrame:
     """Monitored catalog rows with their thresholds; a bounded dimension table."""
-    return F.broadcast(catalog.where(F.col("monitored") == "Y")
+    return (catalog.where(F.col("monitored") == "Y")
                        .dropDuplicates(["metric_type", "name"])
                        .select("metric_type", "name", "pct_threshold", "amt_threshold",
                                "spike_threshold"))

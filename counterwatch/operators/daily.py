@@ -131,9 +131,6 @@ def daily_cpu(snaps, time_counters, days=None) -> DataFrame:
                                        _bounds(snaps, days)))
 
 
-RESTART_NOTE = "instance restarted: {n} segments summed"
-
-
 def merge_segments(segments: DataFrame, restart_stats: str = "pooled") -> DataFrame:
     """Fold a day's segment rows of one series and instance into one daily row.
 
@@ -200,22 +197,31 @@ def monitored_series(rows: DataFrame, catalog: DataFrame, name_like: str = "%",
                      type_like: str = "%", monitored_only: bool = True) -> DataFrame:
     """Keep rows whose (metric_type, name) is selected in the catalog.
 
-    An inner broadcast hash join with the distinct selected keys (a bounded
-    dimension table), so it filters like a semi-join without being pushed
+    An inner join with the distinct selected keys (a bounded dimension
+    table), so it filters like a semi-join without being pushed
     into union branches whose keys are constants, where it would lose its
     equi-key. Applied after class rollups, so unmonitored members still feed
     their classes.
     """
-    keys = F.broadcast(monitored_keys(catalog, name_like, type_like, monitored_only))
+    keys = monitored_keys(catalog, name_like, type_like, monitored_only)
     return rows.join(keys, ["metric_type", "name"]).select(*rows.columns)
 
 
-def interval_series(stat_counters, wait_counters, time_counters, stat_names) -> DataFrame:
-    """All five interval-profile families in one long table."""
-    return (families.statistic_series(stat_counters)
-            .unionByName(families.stat_class_series(stat_counters, stat_names))
-            .unionByName(families.event_series(wait_counters))
-            .unionByName(families.wait_class_series(wait_counters))
+def names_of(keys: DataFrame, metric_type: str) -> DataFrame:
+    """The names of one metric type among ``(metric_type, name)`` keys."""
+    return keys.where(F.col("metric_type") == metric_type).select("name")
+
+
+def interval_series(stat_counters, wait_counters, time_counters, stat_names,
+                    keys: DataFrame) -> DataFrame:
+    """The interval-profile families in one long table: the metrics of ``keys``,
+    and CPU Used in any case."""
+    return (families.statistic_series(stat_counters, names_of(keys, "STATISTIC"))
+            .unionByName(families.stat_class_series(stat_counters, stat_names,
+                                                    names=names_of(keys, "STAT CLASS")))
+            .unionByName(families.event_series(wait_counters, names_of(keys, "EVENT")))
+            .unionByName(families.wait_class_series(wait_counters,
+                                                    names=names_of(keys, "WAIT CLASS")))
             .unionByName(families.cpu_series(time_counters)))
 
 
@@ -279,14 +285,15 @@ def populate_daily(snaps, stat_counters, wait_counters, time_counters, stat_name
     only, restart days folded and flagged.
 
     Bounds come from all snapshots, so a requested last day still closes at
-    the next day's first snapshot. The catalog filter runs before the kernel;
-    since the kernel works per series this equals filtering its output, and
-    unmonitored series are never windowed.
+    the next day's first snapshot. Counters that feed no monitored metric are
+    dropped as they are read; since the kernel works per series this equals
+    filtering its output.
     """
     bounds = select_days(day_bounds(snaps), days, finished)
     stat_counters, wait_counters, time_counters = narrow_to(
         bounds, days, stat_counters, wait_counters, time_counters)
     series = monitored_series(
-        interval_series(stat_counters, wait_counters, time_counters, stat_names),
+        interval_series(stat_counters, wait_counters, time_counters, stat_names,
+                        monitored_keys(catalog, name_like, type_like)),
         catalog, name_like, type_like)
     return merge_segments(segment_usage(series, bounds), restart_stats).select(*DAILY_COLUMNS)

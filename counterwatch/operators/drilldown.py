@@ -1,9 +1,8 @@
 """Hourly and daily drill-down reports between an opening and a closing reading.
 
 Per instance and time bucket, the bucket's smallest and largest snap_id pick
-the opening and closing readings. Readings are fetched with equi-joins on
-``(instance_number, snap_id)``; opening and closing sides are paired with a
-full outer join so a name seen at only one end still reports.
+the opening and closing readings. Readings meet these ids in one equi-join on
+``(instance_number, snap_id)``; a name seen at only one end still reports.
 """
 
 from pyspark.sql import DataFrame
@@ -25,37 +24,36 @@ def buckets(snapshots: DataFrame, grain: str = "day", time_col: str = "begin_int
                  F.max("snap_id").alias("max_snap_id")))
 
 
-def paired_readings(readings: DataFrame, bk: DataFrame, measures, keys=("name",)) -> DataFrame:
-    """Opening and closing readings per bucket and key, with the reset rule
+def paired_readings(readings: DataFrame, bk: DataFrame, measures, carried=()) -> DataFrame:
+    """Opening and closing readings per bucket and name, with the reset rule
     applied to each measure independently.
 
-    ``readings`` has ``instance_number, snap_id``, the key columns and the
-    measures, with exact repeats already dropped.
+    ``readings`` has ``instance_number, snap_id, name``, the measures and the
+    ``carried`` columns, which come from the closing reading, or the opening
+    one if there is no other. Only readings at a bucket's ends are kept, so one
+    join and one grouping pair them; copies are equal and change no maximum.
     """
-    keys = list(keys)
-    opening = (bk.join(readings.withColumnRenamed("snap_id", "open_id"),
-                       ["instance_number", "open_id"])
-               .select("instance_number", "snap_time", "max_snap_id", *keys,
-                       F.col("open_id").alias("open_snap_id"),
-                       *[F.col(m).alias("o_" + m) for m in measures]))
-    closing = (bk.join(readings.withColumnRenamed("snap_id", "max_snap_id"),
-                       ["instance_number", "max_snap_id"])
-               .select("instance_number", "snap_time", "max_snap_id", *keys,
-                       *[F.col(m).alias("c_" + m) for m in measures]))
-    both = opening.join(closing, ["instance_number", "snap_time", "max_snap_id", *keys],
-                        "full_outer")
-    return both.select("instance_number", *keys, "snap_time", "open_snap_id", "max_snap_id",
-                       *[reset_delta(F.col("o_" + m), F.col("c_" + m)).alias(m)
-                         for m in measures])
+    end = lambda c, role: F.struct(F.col(c).alias("snap_id"), F.lit(role).alias("role"))
+    ends = (bk.withColumn("e", F.explode(F.array(end("open_id", "open"), end("max_snap_id", "close"))))
+            .select("instance_number", "snap_time", "open_id", "max_snap_id", "e.*"))
+    at = lambda role, c: F.max(F.when(F.col("role") == role, F.col(c)))
+    both = (readings.join(ends, ["instance_number", "snap_id"])
+            .groupBy("instance_number", "name", "snap_time", "open_id", "max_snap_id")
+            .agg(at("open", "open_id").alias("open_snap_id"),
+                 *[at("open", m).alias("o_" + m) for m in measures],
+                 *[at("close", m).alias("c_" + m) for m in measures],
+                 *[F.coalesce(at("close", c), at("open", c)).alias(c) for c in carried]))
+    return both.select("instance_number", "name", *carried, "snap_time", "open_snap_id",
+                       "max_snap_id", *[reset_delta(F.col("o_" + m), F.col("c_" + m)).alias(m)
+                                        for m in measures])
 
 
 def _counter_readings(counters, name_col, measures, name=None, extra=()):
     r = counters
     if name is not None:
         r = r.where(F.col(name_col) == name)
-    return (r.select("instance_number", "snap_id", F.col(name_col).alias("name"), *extra,
-                     *[F.col(m).cast(AMOUNT) for m in measures])
-            .dropDuplicates(["instance_number", "snap_id", "name"]))
+    return r.select("instance_number", "snap_id", F.col(name_col).alias("name"), *extra,
+                    *[F.col(m).cast(AMOUNT) for m in measures])
 
 
 def bucket_delta(snapshots: DataFrame, stat_counters: DataFrame, grain: str = "day",
@@ -114,12 +112,7 @@ def _class_events(snapshots, wait_counters, wait_class, instance):
     if wait_class is not None:
         r = r.where(F.col("wait_class") == wait_class)
     r = _counter_readings(r, "event_name", ["time_waited_micro"], extra=("wait_class",))
-    p = paired_readings(r, bk, ["time_waited_micro"], keys=("name",))
-    # The class travels with each reading; after the full outer join it comes
-    # from whichever end exists.
-    cls = r.select("instance_number", "name", "wait_class").dropDuplicates(
-        ["instance_number", "name"])
-    return p.join(cls, ["instance_number", "name"], "left")
+    return paired_readings(r, bk, ["time_waited_micro"], carried=["wait_class"])
 
 
 def wait_class_events_by_day(snapshots, wait_counters, wait_class=None,

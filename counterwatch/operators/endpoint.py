@@ -1,15 +1,21 @@
 """Endpoint profile: a day's usage is the closing reading minus the opening one.
 
-Only two snapshots per segment matter, so counters are joined to the bounds'
-endpoint ids (an equi-join) before anything is rolled up or shuffled by
-series; every other reading is dropped at the join.
+Only two snapshots per segment matter, so every other reading is dropped
+(``at_ends``) before copies are removed or anything is rolled up.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from counterwatch.operators import families
-from counterwatch.operators.daily import DAILY_COLUMNS, monitored_series, narrow_to, select_days
+from counterwatch.operators.daily import (
+    DAILY_COLUMNS,
+    monitored_keys,
+    monitored_series,
+    names_of,
+    narrow_to,
+    select_days,
+)
 from counterwatch.operators.segments import SEGMENT, day_bounds, endpoint_ids
 from counterwatch.schemas import AMOUNT
 
@@ -17,6 +23,12 @@ ENDPOINT_COLUMNS = ["log_time", "metric_type", "name", "instance_number", "start
                     "begin_snap_id", "end_snap_id", "value"]
 
 
+def at_ends(counters: DataFrame, bounds: DataFrame) -> DataFrame:
+    """The counters read at a segment's opening or closing snapshot."""
+    ids = endpoint_ids(bounds).select("instance_number", "snap_id")
+    return counters.join(ids, ["instance_number", "snap_id"], "left_semi")
+
+
 def endpoint_usage(series: DataFrame, bounds: DataFrame) -> DataFrame:
     """Per series and segment: reading at ``end_snap_id`` minus reading at
     ``begin_snap_id``, NULL readings as 0, negatives kept. A series missing at
@@ -44,27 +56,32 @@ def _bounds(snaps, days=None):
 
 def endpoint_statistic(snaps, stat_counters, days=None) -> DataFrame:
     """Daily total of each statistic per segment."""
-    return endpoint_usage(families.endpoint_statistic_series(stat_counters), _bounds(snaps, days))
+    bounds = _bounds(snaps, days)
+    return endpoint_usage(families.endpoint_statistic_series(at_ends(stat_counters, bounds)),
+                          bounds)
 
 
 def endpoint_stat_class(snaps, stat_counters, stat_names, days=None) -> DataFrame:
     """Daily total of each statistic class per segment; members joined on
     statistic_no, memory statistics included."""
-    series = families.stat_class_series(stat_counters, stat_names, exclude_like=None,
-                                        key="statistic_no")
-    return endpoint_usage(series, _bounds(snaps, days))
+    bounds = _bounds(snaps, days)
+    series = families.stat_class_series(at_ends(stat_counters, bounds), stat_names,
+                                        exclude_like=None, key="statistic_no")
+    return endpoint_usage(series, bounds)
 
 
 def endpoint_event(snaps, wait_counters, days=None) -> DataFrame:
     """Daily wait time of each event per segment, in microseconds."""
-    return endpoint_usage(families.event_series(wait_counters), _bounds(snaps, days))
+    bounds = _bounds(snaps, days)
+    return endpoint_usage(families.event_series(at_ends(wait_counters, bounds)), bounds)
 
 
 def endpoint_wait_class(snaps, wait_counters, event_names, days=None) -> DataFrame:
     """Daily wait time of each non-idle wait class per segment, in seconds, the
     class taken from the event dictionary."""
-    return endpoint_usage(families.wait_class_series(wait_counters, event_names),
-                          _bounds(snaps, days))
+    bounds = _bounds(snaps, days)
+    return endpoint_usage(families.wait_class_series(at_ends(wait_counters, bounds), event_names),
+                          bounds)
 
 
 def endpoint_cpu_usage(series: DataFrame, bounds: DataFrame) -> DataFrame:
@@ -79,18 +96,24 @@ def endpoint_cpu_usage(series: DataFrame, bounds: DataFrame) -> DataFrame:
 
 def endpoint_cpu(snaps, time_counters, time_names, days=None) -> DataFrame:
     """Daily CPU Used per segment, in seconds."""
-    return endpoint_cpu_usage(families.cpu_series(time_counters, time_names),
-                              _bounds(snaps, days))
+    bounds = _bounds(snaps, days)
+    return endpoint_cpu_usage(families.cpu_series(at_ends(time_counters, bounds), time_names),
+                              bounds)
 
 
 def endpoint_segments(stat_counters, wait_counters, time_counters, stat_names, event_names,
                       time_names, bounds, catalog, name_like="%", type_like="%") -> DataFrame:
     """Segment rows of all five endpoint families, monitored metrics only."""
-    fams = (families.endpoint_statistic_series(stat_counters)
+    keys = monitored_keys(catalog, name_like, type_like)
+    stat_counters, wait_counters, time_counters = (
+        at_ends(c, bounds) for c in (stat_counters, wait_counters, time_counters))
+    fams = (families.endpoint_statistic_series(stat_counters, names_of(keys, "STATISTIC"))
             .unionByName(families.stat_class_series(stat_counters, stat_names,
-                                                    exclude_like=None, key="statistic_no"))
-            .unionByName(families.event_series(wait_counters))
-            .unionByName(families.wait_class_series(wait_counters, event_names)))
+                                                    exclude_like=None, key="statistic_no",
+                                                    names=names_of(keys, "STAT CLASS")))
+            .unionByName(families.event_series(wait_counters, names_of(keys, "EVENT")))
+            .unionByName(families.wait_class_series(wait_counters, event_names,
+                                                    names_of(keys, "WAIT CLASS"))))
     usage = endpoint_usage(monitored_series(fams, catalog, name_like, type_like), bounds)
     cpu = monitored_series(
         endpoint_cpu_usage(families.cpu_series(time_counters, time_names), bounds),

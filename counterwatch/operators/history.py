@@ -20,7 +20,7 @@ HISTORY_COLUMNS = DAILY_COLUMNS
 
 def matching_keys(catalog: DataFrame, name_like: str = "%", type_like: str = "%") -> DataFrame:
     """``(metric_type, name)`` of catalog rows matching the patterns, monitored or not."""
-    return F.broadcast(catalog.where(matches("name", "metric_type", name_like, type_like))
+    return (catalog.where(matches("name", "metric_type", name_like, type_like))
                        .select("metric_type", "name").distinct()
                        .withColumn("_hit", F.lit(True)))
 
@@ -152,7 +152,7 @@ def validate_tables(catalog: DataFrame, history: DataFrame) -> DataFrame:
     for c, n in {"name": 64, "metric_type": 10, "comments": 4000}.items():
         out.append(_violations(history, "history", "length", F.octet_length(c) > n,
                                F.concat(F.lit(c + ": "), F.col(c))))
-    keys = F.broadcast(catalog.select("metric_type", "name").distinct())
+    keys = catalog.select("metric_type", "name").distinct()
     orphans = history.join(keys, ["metric_type", "name"], "left_anti")
     out.append(orphans.select(F.lit("history").alias("tbl"), F.lit("reference").alias("rule"),
                               F.concat_ws("|", F.col("log_time").cast("string"), "metric_type",

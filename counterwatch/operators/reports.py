@@ -112,7 +112,7 @@ def parse_exports(job_outputs: DataFrame, target_type: str = "database_instance"
 
     Each output is cut into maximal runs without '@'; runs starting with a
     pipe are records; field k is the trimmed text between the k-th and
-    (k+1)-th pipe, NULL when empty or absent. Every record is kept.
+    (k+1)-th pipe, NULL when empty or when a pipe is missing. Every record is kept.
     """
     j = (job_outputs.where((F.col("target_type") == target_type)
                            & (F.col("job_owner") == job_owner)
@@ -124,7 +124,8 @@ def parse_exports(job_outputs: DataFrame, target_type: str = "database_instance"
          .where(F.col("run").startswith("|"))
          .withColumn("parts", F.split("run", r"\|")))
     month = F.upper(F.date_format("end_time", "dd-MMM-yyyy HH:mm:ss"))
-    cols = [F.nullif(F.trim(F.get(F.col("parts"), k)), F.lit("")).alias(n)
+    closed = lambda k: F.when(F.size("parts") > k + 1, F.get(F.col("parts"), k))
+    cols = [F.nullif(F.trim(closed(k)), F.lit("")).alias(n)
             for k, n in enumerate(EXPORT_FIELDS, start=1)]
     return (j.select("target_name", month.alias("job_time"), *cols, "end_time")
             .orderBy(F.col("target_name"), F.col("end_time").desc())

@@ -108,28 +108,33 @@ def instance_coverage(snaps: DataFrame) -> DataFrame:
     number of snapshots and startups.
 
     A day with missing hours (an outage, a stopped collector) has understated
-    totals, so it should not read as a quiet day. Each interval is clipped to
-    its day (an interval ending after midnight counts up to midnight) and
-    overlaps are counted once: intervals are taken in order of their start,
-    and each adds only what lies past the furthest end before it. The window
-    runs per (instance, day), the clustering ``scan_snapshots`` already has,
-    so it adds no shuffle; a group is one instance's day of snapshots.
+    totals, so it should not read as a quiet day. An interval that crosses
+    midnight covers its part of each day, and counts as a snapshot of the day
+    it begins on. Overlaps are counted once: intervals are taken in order of
+    their start, and each adds only what lies past the furthest end before it.
+    A group is one instance's day of snapshots.
     """
     day = F.lit(86400)
+    last = F.to_date(F.col("end_interval_time") - F.expr("INTERVAL 1 SECOND"))
     s = snaps.select(
-        "instance_number", "log_time", "snap_id", "startup_time", "begin_interval_time",
-        _second_of_day("begin_interval_time").alias("b"),
+        "instance_number", "snap_id", "startup_time", "begin_interval_time", "end_interval_time",
+        F.col("log_time").alias("begun"),
+        F.explode(F.sequence("log_time", F.greatest("log_time", last))).alias("log_time"))
+    own = F.col("begun") == F.col("log_time")
+    s = s.select(
+        "instance_number", "log_time", "snap_id", F.when(own, F.col("startup_time")).alias("startup_time"),
+        own.alias("own"), F.when(own, _second_of_day("begin_interval_time")).otherwise(0).alias("b"),
         F.when(F.to_date("end_interval_time") > F.col("log_time"), day)
         .otherwise(_second_of_day("end_interval_time")).alias("e"))
     earlier = (Window.partitionBy("instance_number", "log_time")
                .orderBy("b", "snap_id").rowsBetween(Window.unboundedPreceding, -1))
     s = s.withColumn("reach", F.coalesce(F.max("e").over(earlier), F.lit(0)))
-    s = s.select("instance_number", "log_time", "snap_id", "startup_time", "e",
+    s = s.select("instance_number", "log_time", "own", "startup_time", "e",
                  F.greatest(F.col("e") - F.greatest("b", "reach"), F.lit(0)).alias("adds"),
                  F.greatest(F.col("b") - F.col("reach"), F.lit(0)).alias("gap_before"))
     covered = F.sum("adds") / 3600.0
     return (s.groupBy("instance_number", "log_time")
-            .agg(F.count("snap_id").alias("snapshots"),
+            .agg(F.count(F.when(F.col("own"), 1)).alias("snapshots"),
                  F.count_distinct("startup_time").alias("startups"),
                  covered.alias("covered_hours"),
                  (F.lit(24.0) - covered).alias("missing_hours"),

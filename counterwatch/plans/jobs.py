@@ -335,10 +335,11 @@ def select_metrics_job(spark, folder):
 
 
 def enable_metric_job(spark, folder):
-    """Enable every wait event and store the catalog."""
-    m = _monitor(spark, folder, with_history=False)
-    c = cat.enable_metric(m.catalog(), "%", "EVENT", EDITOR, _edit_time(spark, folder))
-    return m.store.write("catalog", c, cat.CATALOG_COLUMNS)
+    """Enable every wait event, load their history and return the stored catalog."""
+    m = _monitor(spark, folder)
+    m.s.who = EDITOR
+    m.enable_metric("%", "EVENT", _edit_time(spark, folder))
+    return m.catalog()
 
 
 def disable_metric_job(spark, folder):
@@ -407,25 +408,19 @@ def purge_expired_job(spark, folder):
                          daily.DAILY_COLUMNS)
 
 
-def _curate(spark, folder, fn):
-    m = _monitor(spark, folder)
-    day = _latest_history_day(spark, folder)
-    return m.store.write("history", fn(m.history(), m.catalog(), day), daily.DAILY_COLUMNS)
-
-
 def exclude_stats_job(spark, folder):
     """Exclude the latest history day of every metric from baselines."""
-    return _curate(spark, folder, hist.exclude_stats)
+    return _monitor(spark, folder).exclude_day(_latest_history_day(spark, folder))
 
 
 def include_stats_job(spark, folder):
     """Count the latest history day of every metric again."""
-    return _curate(spark, folder, hist.include_stats)
+    return _monitor(spark, folder).include_day(_latest_history_day(spark, folder))
 
 
 def delete_stats_job(spark, folder):
     """Delete the latest history day of every metric."""
-    return _curate(spark, folder, hist.delete_stats)
+    return _monitor(spark, folder).delete_day(_latest_history_day(spark, folder))
 
 
 # whole runs --------------------------------------------------------------------

@@ -210,16 +210,31 @@ class Monitor:
         """Load every (snapshot day, selected metric) pair missing from history,
         then judge the added days against the history before them."""
         hist0 = self.history()
-        fresh = self.collect_days("all")
+        fresh = self.store.write("daily", self.collect_days("all"), DAILY_COLUMNS)
         have = hist0.select("log_time", "metric_type", "name").distinct()
         added = fresh.join(have, ["log_time", "metric_type", "name"], "left_anti")
-        self.store.write("daily", fresh, DAILY_COLUMNS)
         hist = self.store.write("history", history.append_missing(hist0, fresh), DAILY_COLUMNS)
         days = day_list(added)
         if days:
             self.store_warnings(hist, days)
         return hist
 
+    def exclude_day(self, day, name_like="%", type_like="%") -> DataFrame:
+        """Leave a day's matching rows out of baselines and warnings; returns history."""
+        return self._curate(history.exclude_stats, day, name_like, type_like)
+
+    def include_day(self, day, name_like="%", type_like="%") -> DataFrame:
+        """Count a day's matching rows again; returns history."""
+        return self._curate(history.include_stats, day, name_like, type_like)
+
+    def delete_day(self, day, name_like="%", type_like="%") -> DataFrame:
+        """Remove a day's matching rows; returns history."""
+        return self._curate(history.delete_stats, day, name_like, type_like)
+
+    def _curate(self, change, day, name_like, type_like) -> DataFrame:
+        return self.store.write("history", change(self.history(), self.catalog(), day, name_like,
+                                                  type_like), DAILY_COLUMNS)
+
     # configuration ---------------------------------------------------------
     def enable_metric(self, name_like, type_like, now, amt=10000, pct=50, spike=20) -> DataFrame:
         """Enable matching metrics, then backfill their history."""
@@ -266,19 +281,22 @@ class Monitor:
         return reports.banner_lines(self.spark, host=self.s.host, path=path,
                                     job=f"{self.s.system} capacity monitor")
 
-    def write_reports(self, warned: DataFrame, days) -> str:
-        """One report per day: banner, then that day's lines sorted."""
+    def write_reports(self, warned: DataFrame, days, path: str | None = None) -> str:
+        """One report per day: banner, then that day's lines sorted.
+
+        path: a new folder to write to; by default one in the store. Returns it.
+        """
+        path = path or f"{self.store.root}/reports/v={new_version()}"
         lines = self.lines(warned).select("log_time", F.lit(1).alias("section"),
                                           F.lit(0).alias("seq"), "warning_type", "metric_type",
                                           "name", "instance_number", "line")
-        head = (self.banner()
+        head = (self.banner(path)
                 .withColumn("log_time", F.explode(F.array(*[F.lit(d) for d in days])))
                 .select("log_time", F.lit(0).alias("section"), "seq",
                         F.lit(None).cast("string").alias("warning_type"),
                         F.lit(None).cast("string").alias("metric_type"),
                         F.lit(None).cast("string").alias("name"),
                         F.lit(None).cast("int").alias("instance_number"), "line"))
-        path = f"{self.store.root}/reports/v={new_version()}"
         (head.unionByName(lines).repartition("log_time")
          .sortWithinPartitions("log_time", "section", "seq", "warning_type", "metric_type", "name",
                                "instance_number")

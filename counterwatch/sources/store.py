@@ -135,10 +135,3 @@ class Store:
         entry.write.mode("append").parquet(self._log_path())
         self._current[table] = (v, schema)
         return self.read(table).select(*cols)
-
-    def text(self, name: str, lines: DataFrame, order) -> str:
-        """Write a text report (one line per row, in ``order``) to a new folder;
-        returns that folder."""
-        path = f"{self.root}/reports/{name}/v={new_version()}"
-        lines.orderBy(*order).select("line").write.mode("errorifexists").text(path)
-        return path

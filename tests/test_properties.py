@@ -55,13 +55,14 @@ def test_coverage_equals_minutes_counted_one_by_one(spark, intervals):
              for i, (s, n) in enumerate(intervals)]
     df = spark.createDataFrame(snaps + snaps[:1], schemas.SNAPSHOTS)
     got = {r["log_time"].day: r for r in segments.instance_coverage(scan_snapshots(df)).collect()}
-    for d in {s // 1440 for s, _ in intervals}:
+    touched = {d for s, n in intervals for d in range(s // 1440, (s + n - 1) // 1440 + 1)}
+    assert set(got) == {d + 1 for d in touched}
+    for d in touched:
         lo = d * 1440
         covered = [False] * 1440
         for s, n in intervals:
-            if lo <= s < lo + 1440:
-                for m in range(s - lo, min(s - lo + n, 1440)):
-                    covered[m] = True
+            for m in range(max(s - lo, 0), min(s - lo + n, 1440)):
+                covered[m] = True
         longest = run = 0
         for c in covered:
             run = 0 if c else run + 1
