@@ -25,18 +25,19 @@ from counterwatch.llm.tables import rank_within, stored
 
 CAPACITY = 1024
 END = 2  # token that ends a document
+SPECIAL = {"<|endoftext|>": 50256}  # one token wherever it stands in a text
 # How the vocabulary splits text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 @lru_cache(maxsize=2)
 def encoding(ranks_file: str):
-    """The byte-pair encoding of a file of ranks; strings of special tokens are ordinary text."""
+    """The byte-pair encoding of a file of ranks, with the special tokens that its vocabulary has."""
     import tiktoken
 
     with open(ranks_file, "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY) -> DataFrame:
@@ -50,7 +51,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY) ->
             tokenizer = encoding(ranks_file)
             rows, piece, start, length, tokens = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = np.array([*tokenizer.encode_ordinary(text.as_py() or ""), END], "<u4")
+                ids = np.array([*tokenizer.encode(text.as_py() or "", allowed_special="all"), END], "<u4")
                 at = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
                 for k, (a, b) in enumerate(zip(at[:-1], at[1:])):
                     rows.append(row)
