@@ -184,3 +184,10 @@ def test_an_unreadable_version_log_is_not_an_empty_store(spark, tmp_path):
     (log / "part-0.parquet").write_text("not a Parquet file; made up for this test")
     with pytest.raises(Exception, match="part-0"):
         Store(spark, str(tmp_path / "store")).has("warnings")
+
+
+def test_unmonitored_counters_are_dropped_before_the_first_shuffle(spark, small):
+    m = monitor(spark, small)
+    plan = m.collect_days(None)._jdf.queryExecution().optimizedPlan().toString()
+    copies = [part for part in plan.split("Aggregate [")[1:] if part.startswith("event_name#")]
+    assert copies and all("LeftSemi" in part.split("Relation")[0] for part in copies)
