@@ -182,7 +182,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     times = runs.select(F.explode("hashes").alias("hash")).groupBy("hash").count().where("count > 1")
     each = runs.select("doc_id", F.explode(F.arrays_zip("hashes", "places")).alias("r")).select("doc_id", F.col("r.hashes").alias("hash"), F.col("r.places").alias("place"))
     run = F.struct("hash", (F.col("place") + F.when(F.col("count") >= HOT, IS_HOT).otherwise(0)).alias("place"))
-    repeated = stored(each.join(times, "hash").groupBy("doc_id").agg(F.collect_list(run).alias("runs")), "repeated")
+    # a set, as every row of a repeated document brings the same runs
+    repeated = stored(each.join(times, "hash").groupBy("doc_id").agg(F.collect_set(run).alias("runs")), "repeated")
 
     pieces = texts.join(repeated, "doc_id").select("doc_id", "text", "runs").mapInArrow(
         lambda batches: _pieces(pa.RecordBatch.from_arrays([b.column(0), b.column(1), b.column(2)], names=["d", "t", "r"]) for b in batches),

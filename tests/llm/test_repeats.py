@@ -47,5 +47,16 @@ def test_splits_hot_passages(spark, monkeypatch):
     check(spark, [(i, f"{rng.random()} {line[:rng.randrange(100, 180)]} {rng.random()}") for i in range(40)])
 
 
+def test_repeated_rows_count_as_one_document(spark):
+    rng = random.Random(7)
+    prose = lambda n: " ".join(str(rng.randrange(10_000)) for _ in range(n))
+    shared = prose(40)
+    rows = [(1, prose(40)), (2, f"{prose(9)} {shared}"), (3, f"{shared} {prose(30)}"), (4, prose(5))]
+    docs = spark.createDataFrame(rows + rows[:3] + rows[:1], "doc_id long, text string").repartition(5)
+    found = sorted(tuple(r) for r in repeats.remove_repeats(docs, text_too=False).collect())
+    whole = expected(rows, repeats.LENGTH)
+    assert found == [(i, *whole[i]) for i in (1, 1, 1, 2, 2, 3, 3, 4)]
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
