@@ -1,7 +1,7 @@
 """Fuzzy line deduplication: of all lines in the corpus that are nearly equal, the first stays.
 
 A line is the set of its character shingles, each with one hash. The range of hashes is
-cut into bands, and the smallest ROWS values of a line in each band are the signature
+cut into bands, and the few smallest values of a line in each band are the signature
 under which similar lines meet. Under each band a line is compared exactly with two
 others, the smallest and the largest by hash, so a band that a third of all lines share
 needs no more than two comparisons each. Links join lines to components by distributed
@@ -22,10 +22,12 @@ from pyspark.sql import Column, DataFrame, functions as F
 from counterwatch.llm.components import components
 from counterwatch.llm.tables import stored
 
-SIZE = 12  # bytes in a shingle of a line that isn't spaced
-LONG_WORDS = 16  # mean bytes of a word from which a line counts as not spaced
-SIMILARITY = 0.8
-ROWS = 4  # values in each of the eight bands that the first three bits of a hash name
+# Each five characters on; a shorter line is one shingle.
+SHINGLE = r"(?s)(?=(.{5}|\A.{1,4}\z))."
+PERCENT = 80  # least similarity
+# (bits, values, least, most): sizes of sets that are cut into 2 ** bits bands, each signed by so many values.
+# They overlap by as much as similar sets differ in size. Long lines need more values, as unlike ones share many shingles.
+BANDS = ((1, 4, 1, 8), (2, 4, 8, 17), (3, 4, 15, 100), (4, 6, 80, 1 << 30))
 FILTER = 1 << 20
 
 
@@ -35,24 +37,27 @@ def _with(value: Column, make) -> Column:
 
 
 def shingle_hashes(line: Column) -> Column:
-    """Hashes of the characters of each two neighbouring words; in lines that aren't spaced, from each byte on."""
-    pair = lambda each: F.transform(each, lambda h, i: h.bitwiseXOR(F.shiftleft(F.coalesce(F.get(each, i + 1), F.lit(0)), 1)))
-    by_word = lambda words: _with(F.transform(words, lambda w: F.xxhash64(w)), pair)
-    last = F.greatest(F.octet_length(line) - SIZE + 1, F.lit(1))
-    by_byte = _with(line.cast("binary"), lambda raw: F.transform(F.sequence(F.lit(1), last), lambda i: F.xxhash64(F.substring(raw, i, F.lit(SIZE)))))
-    return F.array_distinct(_with(F.split(line, " "), lambda words: F.when(F.octet_length(line) > LONG_WORDS * F.size(words), by_byte).otherwise(by_word(words))))
+    """The sorted distinct hashes of each five neighbouring characters."""
+    found = F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1))
+    return F.sort_array(F.array_distinct(F.transform(found, lambda x: F.xxhash64(x))))
 
 
 def bands(line: Column) -> Column:
-    """One hash per band that has values: of the ROWS smallest from its beginning on."""
-    band = lambda v: F.shiftright(v, 61)
-    begins = lambda all_, v, i: (i == 0) | (band(v) != band(F.get(all_, i - 1)))
-    each = lambda all_: F.transform(all_, lambda v, i: F.when(begins(all_, v, i), F.xxhash64(band(v), F.slice(all_, i + 1, F.lit(ROWS)))))
-    return F.array_compact(_with(F.sort_array(shingle_hashes(line)), each))
+    """One hash per band that has values: of the smallest from its beginning on."""
+    def cut(all_: Column, bits: int, values: int) -> Column:
+        band = lambda v: F.shiftright(v, 64 - bits)
+        begins = lambda v, i: (i == 0) | (band(v) != band(F.get(all_, i - 1)))
+        own = lambda v, i: F.filter(F.slice(all_, i + 1, F.lit(values)), lambda x: band(x) == band(v))
+        return F.array_compact(F.transform(all_, lambda v, i: F.when(begins(v, i), F.xxhash64(F.lit(bits), band(v), own(v, i)))))
+
+    none = F.array().cast("array<long>")
+    return _with(shingle_hashes(line), lambda all_: F.concat(*[
+        F.when(F.size(all_).between(least, most), cut(all_, bits, values)).otherwise(none) for bits, values, least, most in BANDS]))
 
 
 def line_components(lines: DataFrame) -> DataFrame:
     """(node, component) of the lines (line_id, line) that are similar to others."""
+    lines = stored(lines.select("line_id", "line").distinct(), "lines")
     each = lines.select("line_id", F.explode(bands(F.col("line"))).alias("band"))
     each = stored(each.distinct(), "bands")
     ends = each.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high")
@@ -68,7 +73,7 @@ def line_components(lines: DataFrame) -> DataFrame:
     sets = stored(sets.select("line_id", shingle_hashes(F.col("line")).alias("shingles")), "shingles")
     both = F.size(F.array_intersect("x", "y"))
     linked = (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-              .where(both >= SIMILARITY * (F.size("x") + F.size("y") - both)).select("a", "b"))
+              .where(both >= PERCENT / 100 * (F.size("x") + F.size("y") - both)).select("a", "b"))
     return components(linked)
 
 

@@ -33,3 +33,16 @@ def test_repeated_rows_and_empty_tables(spark):
     assert found == [(1, "the same line\nanother one"), (1, "the same line\nanother one"), (2, "")]
     assert drop_similar_lines(docs).count() == 4
     assert drop_similar_lines(docs.where(F.lit(False))).count() == 0
+
+
+def test_short_lines_are_compared_by_their_characters(spark):
+    pairs = [("the committee will publish its annual report tomorrow", "the committee will publish its annual report tomorrov"),
+             ("click here to subscribe to our newsletter", "click here to subscribe to our newsletters"),
+             ("read more about this", "read more about this!"),
+             ("incomprehensibilities-of-counterrevolutionaries", "incomprehensibilities-of counterrevolutionaries and")]
+    shingles = lambda x: {x[i:i + 5] for i in range(len(x) - 4)}
+    similar = [len(shingles(a) & shingles(b)) >= 0.8 * len(shingles(a) | shingles(b)) for a, b in pairs]
+    assert similar == [True, True, True, False]
+    rows = [(2 * i + j, line) for i, pair in enumerate(pairs) for j, line in enumerate(pair)]
+    found = {r.doc_id: r.n_removed for r in drop_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [found[2 * i + 1] == 1 for i in range(4)] == similar and not any(found[2 * i] for i in range(4))
