@@ -2,12 +2,15 @@
 
 A line is the set of its character shingles, each with one hash. The range of hashes is
 cut into bands, and the few smallest values of a line in each band are the signature
-under which similar lines meet. Under each band a line is compared exactly with two
-others, the smallest and the largest by hash, so a band that a third of all lines share
-needs no more than two comparisons each. Links join lines to components by distributed
-union-find, and one line of each component is kept.
-
-Two lines of the least similarity share a band with a probability of about 98 percent.
+under which similar lines meet. Lines under a band are compared exactly with the one
+that has most company under its bands, so copies that were each changed in their own way
+find the line that they come from. Lines of a band that are still apart are then compared
+with each other wherever the ways in which they differ from that one leave a similarity
+possible. Links join lines to components by distributed union-find, and one line of each
+component is kept.
+
+Lines of up to 35 shingles have more bands than similar ones can have differences, so they
+always meet; longer ones of the least similarity do with a probability of about 98 percent.
 Everything here is made of Spark's own functions.
 
 Defined results: lines without a word always stay; null texts stay null; rows that
@@ -20,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from counterwatch.llm.components import components
+from counterwatch.llm.similarity import _compared, _second_pairs, _verified
 from counterwatch.llm.tables import stored
 
 # Each five characters on; a shorter line is one shingle.
@@ -58,23 +62,23 @@ def bands(line: Column) -> Column:
 def line_components(lines: DataFrame) -> DataFrame:
     """(node, component) of the lines (line_id, line) that are similar to others."""
     lines = stored(lines.select("line_id", "line").distinct(), "lines")
-    each = lines.select("line_id", F.explode(bands(F.col("line"))).alias("band"))
-    each = stored(each.distinct(), "bands")
-    ends = each.groupBy("band").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high")).where("low < high")
-    pairs = (each.join(ends, "band").select(F.col("line_id").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a <> b")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    pairs = stored(pairs, "pairs")
-
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("line_id")).distinct()
+    each = stored(lines.select("line_id", bands(F.col("line")).alias("bands")), "bands").select("line_id", F.explode("bands").alias("band"))
+    common = each.groupBy("band").agg(F.count("*").alias("_n")).where("_n > 1")
+    shared = stored(each.join(common, "band"), "shared")
+    company = shared.groupBy("line_id").agg(F.sum("_n").alias("_company"))
+    centres = shared.join(company, "line_id").groupBy("band").agg(F.max_by("line_id", F.struct("_company", "line_id")).alias("centre"))
+    pairs = stored(shared.join(centres, "band").where("line_id <> centre").select("centre", F.col("line_id").alias("set_id")).distinct(), "pairs")
+
+    needed = pairs.select(F.explode(F.array("centre", "set_id")).alias("line_id")).distinct()
     slot = F.pmod("line_id", F.lit(FILTER)).alias("slot")
     # at most FILTER numbers: they keep most other lines out of the shuffle
     near = lines.withColumn("slot", slot).join(F.broadcast(needed.select(slot).distinct()), "slot", "left_semi")
-    sets = near.join(needed, "line_id", "left_semi").groupBy("line_id").agg(F.first("line").alias("line"))
-    sets = stored(sets.select("line_id", shingle_hashes(F.col("line")).alias("shingles")), "shingles")
-    both = F.size(F.array_intersect("x", "y"))
-    linked = (pairs.join(sets.toDF("a", "x"), "a").join(sets.toDF("b", "y"), "b")
-              .where(both >= PERCENT / 100 * (F.size("x") + F.size("y") - both)).select("a", "b"))
-    return components(linked)
+    sets = near.join(needed, "line_id", "left_semi").select(F.col("line_id").alias("set_id"), shingle_hashes(F.col("line")).alias("shingles"))
+    sets = stored(sets, "shingles")
+    compared = stored(_compared(pairs, sets, PERCENT), "compared")
+    links = compared.where("linked").select(F.col("centre").alias("a"), F.col("set_id").alias("b"))
+    more = stored(_verified(_second_pairs(compared, components(links), PERCENT), sets, PERCENT), "verified")
+    return components(links.union(more))
 
 
 def drop_similar_lines(docs: DataFrame) -> DataFrame:

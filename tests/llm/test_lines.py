@@ -35,6 +35,20 @@ def test_repeated_rows_and_empty_tables(spark):
     assert drop_similar_lines(docs.where(F.lit(False))).count() == 0
 
 
+def test_differently_changed_copies_leave_one_line(spark):
+    rng = random.Random(3)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(6))
+    original = [word() for _ in range(60)]
+    lines = [" ".join(original)]
+    for _ in range(2000):
+        changed = list(original)
+        for at in rng.sample(range(60), 3):
+            changed[at] = word()
+        lines.append(" ".join(changed))
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(6)
+    assert [r.doc_id for r in drop_similar_lines(docs).where("n_removed = 0").collect()] == [0]
+
+
 def test_short_lines_are_compared_by_their_characters(spark):
     pairs = [("the committee will publish its annual report tomorrow", "the committee will publish its annual report tomorrov"),
              ("click here to subscribe to our newsletter", "click here to subscribe to our newsletters"),
