@@ -7,6 +7,12 @@ the share of its values that are trusted, and a value is trusted as much as its
 pattern. Values that no plain pattern knows are reported where a pattern of high
 confidence holds them; they only add to the plain results.
 
+Single words with a digit are values from the start. Patterns with a word on both sides
+that prove trusted then choose further ones: whatever one to MAX_WORDS words stand between
+these two, with digits or without. They join the graph, so a pattern that also holds
+ordinary phrases loses its confidence for them. Of findings inside one another the
+longest is reported.
+
 Defined results: a null or empty text has no personal data; repeated rows are searched
 alike; values count once for a pattern, however many copies of a text there are; an
 empty table gives an empty result. Positions are in code points, ends exclusive.
@@ -16,9 +22,11 @@ from __future__ import annotations
 
 import hashlib
 import re
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from counterwatch.llm.tables import stored
 from counterwatch.llm.textarrays import map_texts
@@ -28,6 +36,8 @@ ROUNDS = 3
 MIN_VALUES = 5  # trusted values that a pattern needs
 MIN_CONFIDENCE = 0.8
 CONTEXT = 80  # code points read on either side of a value
+MAX_WORDS = 4  # of a value between two context words
+FILTER = 1 << 20
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -38,6 +48,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # A word with a digit, looked for from the beginnings of words only.
 NUMBERED = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+")
 EDGES = ".,;:!?\"'()[]<>"
+ENDS = ".,;:!?"
 
 SPAN = "struct<start:int,kind:int,end:int>"
 MENTION = "struct<start:int,end:int,kind:int,value:string,patterns:array<string>>"
@@ -133,6 +144,55 @@ def score_patterns(edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     return good
 
 
+def enclosed(text: str, lefts: np.ndarray, patterns: np.ndarray) -> list[tuple[int, int, str, str]]:
+    """(start, end, value, pattern) of the words between two context words, outside of what plain patterns find.
+
+    lefts, patterns: whether a left word or a pattern with this checksum is worth a look.
+    """
+    slot = lambda x: crc32(x.encode()) % FILTER
+    words = [(m.start(), m.end()) for m in re.finditer(r"\S+", text)]
+    lower = [text[a:b].lower() for a, b in words]
+    seen: dict[str, bool] = {}
+    out = []
+    for i, left in enumerate(lower):
+        if left not in seen:
+            seen[left] = bool(lefts[slot(left)])
+        if not seen[left]:
+            continue
+        for last in range(i + 1, min(i + 1 + MAX_WORDS, len(words))):
+            start, (a, b) = words[i + 1][0], words[last]
+            end = a + len(text[a:b].rstrip(ENDS))
+            right = text[end:b] or (lower[last + 1] if last + 1 < len(words) else "")
+            pattern = f"{left} _ {right}"
+            if end > a and right and patterns[slot(pattern)]:
+                out.append((start, end, pattern))
+    busy = plain_spans(text) if out else []
+    starts, ends = np.array([a for a, _, _ in busy], int), np.maximum.accumulate(np.array([b for _, _, b in busy], int))
+    free = lambda a, b: (n := int(np.searchsorted(starts, b))) == 0 or ends[n - 1] <= a
+    return [(a, b, hashlib.md5(text[a:b].lower().encode()).hexdigest(), p) for a, b, p in out if free(a, b)]
+
+
+def enclosed_values(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """(doc_id, start, end, value, pattern) of what stands in trusted patterns with a word on both sides."""
+    chosen = trusted.where(F.contains("pattern", F.lit(" _ "))).select("pattern").distinct()
+
+    def slots(text: Column) -> np.ndarray:
+        """At most FILTER numbers, however many patterns there are."""
+        found = np.zeros(FILTER, bool)
+        found[chosen.select((F.crc32(text) % FILTER).alias("slot")).distinct().toArrow().column("slot").to_numpy()] = True
+        return found
+
+    context = docs.sparkSession.sparkContext.broadcast((slots(F.substring_index("pattern", " _ ", 1)), slots(F.col("pattern"))))
+
+    def run(column):
+        names = ("start", "end", "value", "pattern")
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("value", pa.string()), ("pattern", pa.string())]))
+        return {"v": pa.array([[dict(zip(names, v)) for v in enclosed(x.as_py() or "", *context.value)] for x in column], kind)}
+
+    found = map_texts(docs.select("doc_id", "text"), "text", run, "v array<struct<start:int,end:int,value:string,pattern:string>>", ["doc_id"])
+    return stored(found.select("doc_id", F.explode("v").alias("v")).select("doc_id", "v.*").join(chosen, "pattern", "left_semi"), "enclosed")
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, n_email, n_ip, n_card, n_phone, base_sha256, spans) of every document.
 
@@ -143,9 +203,15 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     found = stored(map_texts(docs.select("doc_id", "text"), "text", search, schema, ["doc_id"]), "found")
     each = found.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*")
     edges = stored(each.select(F.explode("patterns").alias("pattern"), "value", F.col("kind").alias("seed")).distinct(), "edges")
+    trusted = score_patterns(edges)
+    more = enclosed_values(docs, trusted)
+    wider = edges.union(more.join(edges.where("seed is not null").select("value"), "value", "left_anti").select("pattern", "value", F.lit(None).cast("int")))
+    numbered = each.where("kind is null").select("doc_id", "start", "end", F.explode("patterns").alias("pattern")).join(trusted, "pattern")
+    between = more.select("doc_id", "start", "end", "pattern").join(score_patterns(stored(wider.distinct(), "edges")), "pattern")
     best = F.max(F.struct("confidence", "kind"))["kind"]
-    new = (each.where("kind is null").select("doc_id", "start", "end", F.explode("patterns").alias("pattern")).join(score_patterns(edges), "pattern")
-           .groupBy("doc_id", "start", "end").agg(best.alias("kind"))
+    before = Window.partitionBy("doc_id").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    new = (numbered.unionByName(between).groupBy("doc_id", "start", "end").agg(best.alias("kind"))
+           .withColumn("_reached", F.max("end").over(before)).where("_reached is null or end > _reached")
            .groupBy("doc_id").agg(F.collect_set(F.struct("start", "kind", "end")).alias("new")))
     names = F.array(*map(F.lit, KINDS))
     spans = F.array_sort(F.concat("base", F.coalesce("new", F.array().cast(f"array<{SPAN}>"))))

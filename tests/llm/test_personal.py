@@ -46,3 +46,15 @@ def test_context_finds_what_plain_patterns_miss(spark):
     assert found[44].spans == "email:9:24" and found[44].base_sha256 == hashlib.sha256(b"email:9:24").hexdigest()
     assert found[42].base_sha256 == hashlib.sha256(b"").hexdigest()
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_context_finds_values_of_several_words_and_without_digits(spark):
+    texts = [f"please call +49 30 55512{i:03} now" for i in range(40)] + [f"write to ann{chr(97 + i)}@example.org today" for i in range(20)]
+    texts += ["please call 555 123 4567 now", "please call (555) 123-4567 now", "write to ann(at)example.org today", "ask (555) 123-4567 later"]
+    # ordinary phrases in a pattern that also holds addresses
+    texts += [f"go from 10.0.0.{i} to there" for i in range(10)] + [f"go from {a} {b} to there" for a in ("old", "new", "big") for b in ("town", "house", "road")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = {r.doc_id: r.spans for r in find_personal_data(docs).collect()}
+    assert [found[i] for i in range(60, 64)] == ["phone:12:24", "phone:12:26", "email:9:27", ""]
+    assert found[0] == "phone:12:27" and found[40] == "email:9:25"
+    assert not any(found[i] for i in range(74, 83))
