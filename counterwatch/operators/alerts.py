@@ -15,6 +15,7 @@ from counterwatch.operators.baselines import (
     window_bounds,
     distinct_history,
     endpoint_baselines,
+    monitored_catalog,
     trailing_baselines,
     warmup_gate,
 )
@@ -74,13 +75,13 @@ def _gt(a, b):
     return F.coalesce(F.col(a) > F.col(b), F.lit(False))
 
 
-def total_rule():
-    return (scaled_greater("value", "value_sum", "value_count", "pct_threshold")
+def total_rule(pct="pct_threshold"):
+    return (scaled_greater("value", "value_sum", "value_count", pct)
             & _gt("value", "amt_threshold"))
 
 
-def daily_max_rule():
-    return (scaled_greater("daily_max", "max_daily_max", F.lit(1), "pct_threshold")
+def daily_max_rule(pct="pct_threshold"):
+    return (scaled_greater("daily_max", "max_daily_max", F.lit(1), pct)
             & _gt("daily_max", "amt_threshold"))
 
 
@@ -146,6 +147,43 @@ def check_daily_stats(history: DataFrame, catalog: DataFrame, days=None, instanc
     return warning_rows(j, F.col("warning_type"))
 
 
+def threshold_backtest(history: DataFrame, catalog: DataFrame,
+                       pcts=(10, 25, 50, 75, 100, 150, 200), spike: str = "intended",
+                       keep_days: int = 367) -> DataFrame:
+    """How many warnings every monitored metric would have had at other percent
+    thresholds, its own among them (marked ``is_current``, NULL taken as 0).
+
+    Baselines don't depend on the percent, so history is judged in one pass; only rows
+    with a warning are then counted once for each percent that gives one. Metrics
+    without judged rows keep their percents, with zeros.
+    """
+    metric = ["metric_type", "name"]
+    own = F.coalesce("pct_threshold", F.lit(0)).cast(AMOUNT)
+    tried = [*[F.lit(p).cast(AMOUNT) for p in pcts], own]
+    judged = judged_rows(history, catalog, keep_days=keep_days)
+    warned = [F.when(total_rule(p) | daily_max_rule(p) | spike_rule(spike), p) for p in tried]
+    counts = judged.groupBy(*metric).agg(F.count("*").alias("judged"))
+    found = (judged.select(*metric, "log_time", "instance_number",
+                           F.explode(F.array_distinct(F.array_compact(F.array(*warned)))).alias("pct"))
+             .groupBy(*metric, "pct")
+             .agg(F.count("*").alias("warnings"), F.count_distinct("log_time").alias("warned_days"),
+                  F.count_distinct("instance_number").alias("warned_instances")))
+    metrics = monitored_catalog(catalog).select(
+        *metric, own.alias("own"), F.explode(F.array_distinct(F.array(*tried))).alias("pct"))
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+    return (metrics.join(counts, metric, "left").join(found, [*metric, "pct"], "left")
+            .select(*metric, "pct", (F.col("pct") == F.col("own")).alias("is_current"), zero("judged"),
+                    zero("warnings"), zero("warned_days"), zero("warned_instances")))
+
+
+def changed_labels(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Warnings that came, went or have another label in ``after`` than in ``before``."""
+    old, new = (w.select(*HISTORY_KEY, F.col("warning_type").alias(c))
+                for w, c in ((before, "old_type"), (after, "new_type")))
+    return (old.join(new, HISTORY_KEY, "full")
+            .where(~F.col("old_type").eqNullSafe(F.col("new_type"))))
+
+
 def endpoint_alerts(history: DataFrame, catalog: DataFrame, days=None, instances=None,
                     mode: str = "prior", keep_days: int = 91) -> DataFrame:
     """Endpoint warnings: totals above the high threshold, no amount floor and

@@ -1,7 +1,7 @@
 """Interval profile: daily usage per series from consecutive snapshot deltas.
 
 One kernel serves all five families. Readings meet their segment through an
-equi-join on ``(instance_number, snap_id)`` (see ``segment_ids``), are
+equi-join on slices of ids (see ``within_segments``), are
 clustered once by series and day, and then the lag window, the per-segment
 summary and the fold of a day's segments all reuse that one shuffle.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from counterwatch.functions.columns import matches
 from counterwatch.operators import families
-from counterwatch.operators.segments import day_bounds, segment_ids
+from counterwatch.operators.segments import day_bounds, within_segments
 from counterwatch.schemas import AMOUNT
 
 SERIES_DAY = ["metric_type", "name", "instance_number", "log_time"]
@@ -36,7 +36,7 @@ def _readings(series: DataFrame, bounds: DataFrame) -> DataFrame:
     ``distinct``, the lag window nor the day fold could reuse it. Name,
     instance and day are a subset of all their keys, so each reuses it.
     """
-    return (series.join(segment_ids(bounds), ["instance_number", "snap_id"])
+    return (within_segments(series, bounds)
             .select(*SERIES_SEGMENT, "snap_id", "value")
             .repartition("name", "instance_number", "log_time")
             .distinct())

@@ -5,7 +5,7 @@ Lines are built with column expressions; a day's report text is assembled
 by Spark per day, never on the driver.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from counterwatch.functions.columns import plain_number, round2
@@ -105,33 +105,78 @@ EXPORT_FIELDS = ["exception", "statistic_type", "statistic_name", "instance", "e
                  "error_percent", "threshold_value", "threshold_percent"]
 
 
-def parse_exports(job_outputs: DataFrame, target_type: str = "database_instance",
-                  job_owner: str = "CAPMON", job_name_like: str = "CAPACITY_EXPORT_%",
-                  step_name: str = "export_warnings") -> DataFrame:
-    """Fleet report: export records split out of collected job outputs.
+def export_outputs(job_outputs: DataFrame, target_type: str = "database_instance",
+                   job_owner: str = "CAPMON", job_name_like: str = "CAPACITY_EXPORT_%",
+                   step_name: str = "export_warnings") -> DataFrame:
+    """Target, end time and text of the collected outputs that hold export records."""
+    return (job_outputs.where((F.col("target_type") == target_type)
+                              & (F.col("job_owner") == job_owner)
+                              & F.col("job_name").like(job_name_like)
+                              & (F.col("step_name") == step_name)
+                              & F.col("output").isNotNull())
+            .select("target_name", "end_time", "output"))
+
+
+def export_records(outputs: DataFrame) -> DataFrame:
+    """The records in ``export_outputs``, with their fields.
 
     Each output is cut into maximal runs without '@'; runs starting with a
     pipe are records; field k is the trimmed text between the k-th and
     (k+1)-th pipe, NULL when empty or when a pipe is missing. Every record is kept.
     """
-    j = (job_outputs.where((F.col("target_type") == target_type)
-                           & (F.col("job_owner") == job_owner)
-                           & F.col("job_name").like(job_name_like)
-                           & (F.col("step_name") == step_name)
-                           & F.col("output").isNotNull())
-         .select("target_name", "end_time",
-                 F.explode(F.regexp_extract_all("output", F.lit("[^@]+"), 0)).alias("run"))
+    j = (outputs.select("target_name", "end_time",
+                        F.explode(F.regexp_extract_all("output", F.lit("[^@]+"), 0)).alias("run"))
          .where(F.col("run").startswith("|"))
          .withColumn("parts", F.split("run", r"\|")))
-    month = F.upper(F.date_format("end_time", "dd-MMM-yyyy HH:mm:ss"))
     closed = lambda k: F.when(F.size("parts") > k + 1, F.get(F.col("parts"), k))
     cols = [F.nullif(F.trim(closed(k)), F.lit("")).alias(n)
             for k, n in enumerate(EXPORT_FIELDS, start=1)]
-    return (j.select("target_name", month.alias("job_time"), *cols, "end_time")
+    return j.select("target_name", "end_time", *cols)
+
+
+def parse_exports(job_outputs: DataFrame, **chosen: str) -> DataFrame:
+    """Fleet report: the export records of collected job outputs, by target and latest
+    first. ``chosen``: which outputs, as ``export_outputs`` takes them."""
+    month = F.upper(F.date_format("end_time", "dd-MMM-yyyy HH:mm:ss"))
+    return (export_records(export_outputs(job_outputs, **chosen))
+            .select("target_name", month.alias("job_time"), *EXPORT_FIELDS, "end_time")
             .orderBy(F.col("target_name"), F.col("end_time").desc())
             .drop("end_time"))
 
 
+ALIKE = ["target_name", "exception", "statistic_type", "statistic_name", "instance"]
+
+
+def fleet_incidents(job_outputs: DataFrame, **chosen: str) -> DataFrame:
+    """Incidents of the fleet: runs of a target's successive export days that each hold
+    the same warning.
+
+    A day without any export doesn't end an incident, an export without the record
+    does. The target's export days are numbered; days of an incident have successive
+    numbers, so number minus rank stays the same throughout. ``peak_value`` is the
+    largest value that is a plain decimal number; an incident is open if it reaches
+    the target's latest export day.
+    """
+    outputs = export_outputs(job_outputs, **chosen)
+    day = F.to_date("end_time").alias("day")
+    target = Window.partitionBy("target_name")
+    days = (outputs.select("target_name", day).distinct()
+            .withColumn("number", F.row_number().over(target.orderBy("day")))
+            .withColumn("latest", F.max("day").over(target)))
+    number = F.when(F.col("error_value").rlike(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"),
+                    F.col("error_value").try_cast("decimal(38,2)"))
+    daily = (export_records(outputs).groupBy(*ALIKE, day)
+             .agg(F.count("*").alias("records"), F.max(number).alias("peak_value"))
+             .join(days, ["target_name", "day"]))
+    rank = F.row_number().over(Window.partitionBy(*ALIKE).orderBy("day"))
+    return (daily.withColumn("run", F.col("number") - rank).groupBy(*ALIKE, "run")
+            .agg(F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+                 F.count("*").alias("days"), F.sum("records").alias("records"),
+                 F.max("peak_value").alias("peak_value"), F.max("latest").alias("latest"))
+            .select(*ALIKE, "first_day", "last_day", "days", "records", "peak_value",
+                    (F.col("last_day") == F.col("latest")).alias("is_open")))
+
+
 def banner_lines(spark, day=None, job="capacity monitor", host="", schedule="daily at 01:00",
                  path="", contact="", version="", tables="history, warnings, catalog"):
     """The report banner as ``(seq, line)`` rows: fields between two rules of '#'."""

@@ -63,16 +63,26 @@ def day_bounds(snaps: DataFrame) -> DataFrame:
                     extend.alias("extended"))
 
 
-def segment_ids(bounds: DataFrame) -> DataFrame:
-    """Every snap_id inside each segment's bounds, one row per (segment, id).
-
-    Turns the range condition ``snap_id BETWEEN begin AND end`` into an
-    equi-join on ``(instance_number, snap_id)``. A segment spans about a day
-    of ids, so the expansion stays proportional to the snapshot table, and a
-    snapshot shared by two days appears under both.
+def within_segments(readings: DataFrame, bounds: DataFrame) -> DataFrame:
+    """``readings`` with the segments whose bounds hold their snap_id: one row per
+    pair, so a snapshot shared by two days appears under both.
+
+    The range condition gets an equi-join to run on: ids are cut into slices as
+    wide as the instance's widest segment, so every segment touches two slices at
+    most, however far its ids are apart. A reading is then compared with the few
+    segments that share its slice.
     """
-    return bounds.select(*SEGMENT, F.explode(F.sequence("begin_snap_id", "end_snap_id"))
-                         .alias("snap_id"))
+    spans = bounds.withColumn("_ids", F.col("end_snap_id") - F.col("begin_snap_id") + 1)
+    widths = spans.groupBy("instance_number").agg(F.max("_ids").alias("_width"))
+    slice_of = lambda c: F.expr(f"{c} div _width")
+    slices = F.array_distinct(F.array(slice_of("begin_snap_id"), slice_of("end_snap_id")))
+    cut = (bounds.join(widths, "instance_number")
+           .select(*SEGMENT, F.col("begin_snap_id").alias("_begin"),
+                   F.col("end_snap_id").alias("_end"), F.explode(slices).alias("_slice")))
+    return (readings.join(widths, "instance_number").withColumn("_slice", slice_of("snap_id"))
+            .join(cut, ["instance_number", "_slice"])
+            .where(F.col("snap_id").between(F.col("_begin"), F.col("_end")))
+            .drop("_slice", "_width", "_begin", "_end"))
 
 
 def endpoint_ids(bounds: DataFrame) -> DataFrame:

@@ -20,9 +20,11 @@ from counterwatch.operators import (
     drilldown,
     endpoint,
     families,
+    feed,
     history as hist,
     reports,
     segments,
+    timed_events,
 )
 from counterwatch.plans.monitor import Monitor, Settings, Sources, run_time
 from counterwatch.sources.store import Store
@@ -291,6 +293,23 @@ def alert_digest_job(spark, folder):
     return m.send_digest(alerts.check_daily_stats(m.history(), m.catalog()))
 
 
+def fleet_incidents_job(spark, folder):
+    """Incidents in the export records collected from the fleet."""
+    return reports.fleet_incidents(_t(spark, folder, "job_outputs"))
+
+
+def threshold_backtest_job(spark, folder):
+    """Warnings over the whole history at other percent thresholds."""
+    return alerts.threshold_backtest(*_hc(spark, folder))
+
+
+def counter_faults_job(spark, folder):
+    """Every reading of the counter tables that distorts daily usage."""
+    names = ["snapshots", "stat_counters", "wait_counters", "time_counters", "stat_names",
+             "event_names", "time_names"]
+    return feed.counter_faults(*[_t(spark, folder, n) for n in names])
+
+
 # drill-downs ------------------------------------------------------------------
 
 def bucket_delta_job(spark, folder):
@@ -323,6 +342,12 @@ def wait_class_events_by_day_job(spark, folder):
                                               _t(spark, folder, "wait_counters"))
 
 
+def top_timed_events_job(spark, folder):
+    """The five entries that took most time, per instance and day."""
+    return timed_events.top_timed_events(_snaps(spark, folder), _t(spark, folder, "wait_counters"),
+                                         _t(spark, folder, "time_counters"))
+
+
 def report_subtotals_job(spark, folder):
     return drilldown.report_subtotals(event_by_day_job(spark, folder))
 
