@@ -177,8 +177,9 @@ def threshold_backtest(history: DataFrame, catalog: DataFrame,
 
 
 def changed_labels(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Warnings that came, went or have another label in ``after`` than in ``before``."""
-    old, new = (w.select(*HISTORY_KEY, F.col("warning_type").alias(c))
+    """Warnings that came, went or have another label in ``after`` than in ``before``.
+    Endpoint warnings carry no label; they count as exceeded totals."""
+    old, new = (w.select(*HISTORY_KEY, F.coalesce("warning_type", F.lit(TOTAL)).alias(c))
                 for w, c in ((before, "old_type"), (after, "new_type")))
     return (old.join(new, HISTORY_KEY, "full")
             .where(~F.col("old_type").eqNullSafe(F.col("new_type"))))

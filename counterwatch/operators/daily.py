@@ -47,6 +47,12 @@ def _with_deltas(readings: DataFrame) -> DataFrame:
     return readings.withColumn("delta", (F.col("value") - F.lag("value").over(w)).cast(AMOUNT))
 
 
+def readings_with_deltas(series: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Readings inside the bounds, each with its delta and the snap_id before it."""
+    w = Window.partitionBy(*SERIES_SEGMENT).orderBy("snap_id")
+    return _with_deltas(_readings(series, bounds)).withColumn("previous_id", F.lag("snap_id").over(w))
+
+
 def counter_deltas(series: DataFrame, bounds: DataFrame) -> DataFrame:
     """Each reading minus the previous one per series and segment, with the
     series' first reading and its first and last snap_id in the bounds.
@@ -225,18 +231,26 @@ def interval_series(stat_counters, wait_counters, time_counters, stat_names,
             .unionByName(families.cpu_series(time_counters)))
 
 
-def finished_days(bounds: DataFrame) -> DataFrame:
-    """Segments of days that are over: their instance has a snapshot on a later day."""
-    last = bounds.groupBy("instance_number").agg(F.max("log_time").alias("last_day"))
-    return (bounds.join(last, "instance_number")
+def last_days(dated: DataFrame) -> DataFrame:
+    """The latest day of each instance."""
+    return dated.groupBy("instance_number").agg(F.max("log_time").alias("last_day"))
+
+
+def finished_days(bounds: DataFrame, last: DataFrame | None = None) -> DataFrame:
+    """Segments of days that are over: their instance has a snapshot on a later day.
+    ``last`` (see ``last_days``) is needed where the bounds leave out later days."""
+    return (bounds.join(last_days(bounds) if last is None else last, "instance_number")
             .where(F.col("log_time") < F.col("last_day")).drop("last_day"))
 
 
-def select_days(bounds: DataFrame, days, finished: bool = False) -> DataFrame:
+def select_days(bounds: DataFrame, days, finished: bool | DataFrame = False) -> DataFrame:
     """Bounds of the chosen days: ``None`` means finished days, ``'all'`` every
     snapshot day, otherwise an iterable of dates. ``finished`` leaves out
-    instances whose day isn't over yet."""
-    if finished or days is None:
+    instances whose day isn't over yet, by their last day in the bounds or, as a
+    DataFrame, in ``last_days``."""
+    if isinstance(finished, DataFrame):
+        bounds = finished_days(bounds, finished)
+    elif finished or days is None:
         bounds = finished_days(bounds)
     if days is None:
         return bounds

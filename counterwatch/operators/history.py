@@ -1,9 +1,8 @@
 """Curating the history of daily rows and the stored warnings.
 
-Parquet has no UPDATE or DELETE, so every edit is a new version of the
-table computed from the old one: anti-joins to drop, ``when`` to change,
-``unionByName`` to add. The matching scope (catalog rows by pattern, a few
-days) is small and broadcast.
+Parquet has no UPDATE or DELETE, so every edit computes new rows from the old
+ones: anti-joins to drop, ``when`` to change, ``unionByName`` to add. Given only
+the rows of some days, an edit yields what those days hold afterwards.
 """
 
 from datetime import datetime
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 
 from counterwatch.functions.columns import matches
 from counterwatch.operators.baselines import HISTORY_KEY
-from counterwatch.operators.daily import DAILY_COLUMNS
+from counterwatch.operators.daily import DAILY_COLUMNS, monitored_keys
 
 HISTORY_COLUMNS = DAILY_COLUMNS
 
@@ -42,15 +41,6 @@ def populate_hist(history: DataFrame, fresh: DataFrame, catalog: DataFrame, days
     return kept.select(*HISTORY_COLUMNS).unionByName(fresh.select(*HISTORY_COLUMNS)).distinct()
 
 
-def append_missing(history: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Add the fresh rows whose (day, metric) has no history row at all;
-    existing rows never change."""
-    have = history.select("log_time", "metric_type", "name").distinct()
-    new = fresh.join(have, ["log_time", "metric_type", "name"], "left_anti")
-    return (history.select(*HISTORY_COLUMNS).unionByName(new.select(*HISTORY_COLUMNS))
-            .distinct())
-
-
 def replace_warnings(stored: DataFrame, fresh: DataFrame, scope: DataFrame) -> DataFrame:
     """Stored warnings outside the judged (day, instance) scope, plus the fresh
     ones; a judged scope without fresh warnings keeps none."""
@@ -59,12 +49,16 @@ def replace_warnings(stored: DataFrame, fresh: DataFrame, scope: DataFrame) -> D
     return kept.unionByName(fresh.select(*stored.columns))
 
 
-def purge_expired(history: DataFrame, now, keep_days: int) -> DataFrame:
-    """Drop rows whose day, taken as midnight, is before ``now - keep_days``."""
+def has_expired(now, keep_days: int):
+    """Whether a row's day, taken as midnight, is before ``now - keep_days``."""
     t = now if isinstance(now, datetime) else datetime.fromisoformat(str(now))
     cutoff = F.lit(t).cast("timestamp_ntz") - F.make_dt_interval(F.lit(keep_days))
-    return (history.select(*history.columns).distinct()
-            .where(F.col("log_time").cast("timestamp_ntz") >= cutoff))
+    return F.col("log_time").cast("timestamp_ntz") < cutoff
+
+
+def purge_expired(history: DataFrame, now, keep_days: int) -> DataFrame:
+    """Drop the rows that have expired, and repeats."""
+    return history.distinct().where(~has_expired(now, keep_days))
 
 
 def exclude_stats(history, catalog, day, name_like="%", type_like="%") -> DataFrame:
@@ -109,12 +103,17 @@ def missing_days(snapshots: DataFrame, history: DataFrame, catalog: DataFrame,
         return (days.join(loaded, "log_time", "left_anti")
                 .select("log_time", F.lit(None).cast("string").alias("metric_type"),
                         F.lit(None).cast("string").alias("name")))
-    metrics = F.broadcast(catalog.where(hit & (F.col("monitored") == "Y"))
-                          .select("metric_type", "name").distinct()
-                          .withColumn("_k", F.lit(0)))
-    pairs = days.withColumn("_k", F.lit(0)).join(metrics, "_k").drop("_k")
+    return missing_pairs(days, history, catalog, name_like, type_like)
+
+
+def missing_pairs(days: DataFrame, history: DataFrame, catalog: DataFrame,
+                  name_like: str = "%", type_like: str = "%") -> DataFrame:
+    """The rows of ``days`` with every monitored matching metric that has no history
+    row on that day."""
+    metrics = F.broadcast(monitored_keys(catalog, name_like, type_like).withColumn("_k", F.lit(0)))
     have = history.select("log_time", "metric_type", "name").distinct()
-    return pairs.join(have, ["log_time", "metric_type", "name"], "left_anti")
+    return (days.withColumn("_k", F.lit(0)).join(metrics, "_k").drop("_k")
+            .join(have, ["log_time", "metric_type", "name"], "left_anti"))
 
 
 def _violations(df, tbl, rule, cond, detail):

@@ -21,12 +21,13 @@ from counterwatch.operators import (
     endpoint,
     families,
     feed,
+    forecast,
     history as hist,
     reports,
     segments,
     timed_events,
 )
-from counterwatch.plans.monitor import Monitor, Settings, Sources, run_time
+from counterwatch.plans.monitor import Monitor, Settings, Sources, day_list, run_time
 from counterwatch.sources.store import Store
 from counterwatch.sources.tables import read_table, scan_counters, scan_snapshots
 from counterwatch.streaming.incremental import IncrementalMonitor, snapshot_stream
@@ -303,6 +304,11 @@ def threshold_backtest_job(spark, folder):
     return alerts.threshold_backtest(*_hc(spark, folder))
 
 
+def capacity_forecast_job(spark, folder):
+    """Expected usage of every monitored metric for the coming 30 days."""
+    return forecast.capacity_forecast(*_hc(spark, folder))
+
+
 def counter_faults_job(spark, folder):
     """Every reading of the counter tables that distorts daily usage."""
     names = ["snapshots", "stat_counters", "wait_counters", "time_counters", "stat_names",
@@ -407,10 +413,7 @@ def validate_tables_job(spark, folder):
 def populate_hist_job(spark, folder):
     """Collect every finished snapshot day into history."""
     m = _monitor(spark, folder)
-    days = m.pending_days()
-    fresh = m.store.write("daily", m.collect_days(days, finished=True), daily.DAILY_COLUMNS)
-    return m.store.write("history", hist.populate_hist(m.history(), fresh, m.catalog(), days),
-                         daily.DAILY_COLUMNS)
+    return m.collect(m.pending_days(), finished=True)
 
 
 def replace_warnings_job(spark, folder):
@@ -428,9 +431,7 @@ def replace_warnings_job(spark, folder):
 
 def purge_expired_job(spark, folder):
     """History with the endpoint retention (91 days) applied at the next run."""
-    m = _monitor(spark, folder)
-    return m.store.write("history", hist.purge_expired(m.history(), _edit_time(spark, folder), 91),
-                         daily.DAILY_COLUMNS)
+    return _monitor(spark, folder).purge(_edit_time(spark, folder), 91)
 
 
 def exclude_stats_job(spark, folder):
@@ -448,6 +449,14 @@ def delete_stats_job(spark, folder):
     return _monitor(spark, folder).delete_day(_latest_history_day(spark, folder))
 
 
+def correct_history_job(spark, folder):
+    """Exclude the latest day with warnings; which warnings that changes."""
+    m = _monitor(spark, folder)
+    warned = m.store_warnings(m.history(), day_list(m.history()))
+    day = warned.agg(F.max("log_time")).first()[0] or _latest_history_day(spark, folder)
+    return m.correct_day("exclude", day)
+
+
 # whole runs --------------------------------------------------------------------
 
 def nightly_collection_job(spark, folder):
@@ -455,6 +464,12 @@ def nightly_collection_job(spark, folder):
     return _monitor(spark, folder).nightly_collection()
 
 
+def warning_causes_job(spark, folder):
+    """What stands behind each warning of the nightly run."""
+    m = _monitor(spark, folder)
+    return m.warning_causes(m.nightly_collection(report=False, digest=False))
+
+
 def endpoint_nightly_collection_job(spark, folder):
     return _monitor(spark, folder, "endpoint").nightly_collection()
 

@@ -2,17 +2,18 @@
 installing from scratch, for either profile.
 
 State (catalog, daily, history, warnings, outbox, reports) lives in a
-``Store``; every step writes a new version, so a run that dies part-way can
-simply be run again, and running a day twice gives the same state.
+``Store``; a step writes only the days that it changes, so a run costs as much as
+its days, however much is kept. A run that dies part-way can simply be run again,
+and running a day twice gives the same state.
 """
 
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from counterwatch.operators import alerts, catalog as cat, daily, endpoint, history, reports
+from counterwatch.operators import alerts, catalog as cat, causes, daily, endpoint, history, reports
 from counterwatch.operators.alerts import WARNING_COLUMNS
 from counterwatch.operators.baselines import warmup_gate
 from counterwatch.operators.daily import DAILY_COLUMNS
@@ -82,6 +83,15 @@ def run_time(days) -> datetime:
     return datetime(last.year, last.month, last.day, 1) + timedelta(days=1)
 
 
+def on_days(df: DataFrame, days) -> DataFrame:
+    return df.where(F.col("log_time").isin(list(days)))
+
+
+# What a correction does to a day's matching history rows.
+CORRECTIONS = {"exclude": history.exclude_stats, "include": history.include_stats,
+               "delete": history.delete_stats}
+
+
 class Monitor:
     """The verbs of the monitor over one source and one state store."""
 
@@ -125,21 +135,25 @@ class Monitor:
     def snapshots(self) -> DataFrame:
         return scan_snapshots(self.src.snapshots, self.s.profile)
 
-    def collect_days(self, days, finished: bool = False) -> DataFrame:
+    def collect_days(self, days, finished: bool = False, metrics: DataFrame | None = None) -> DataFrame:
         """Daily rows of the chosen days for the selected, monitored metrics.
 
-        ``finished`` leaves out instances whose day isn't over yet.
+        ``finished`` leaves out instances whose day isn't over yet; ``metrics``
+        (metric_type, name) narrows the selection further.
         """
         s = self.s
+        catalog = self.catalog()
+        if metrics is not None:
+            catalog = catalog.join(metrics, ["metric_type", "name"], "left_semi")
         if s.profile == "interval":
             return daily.populate_daily(
                 self.snapshots(), self.src.stat_counters, self.src.wait_counters,
-                self.src.time_counters, self.src.stat_names, self.catalog(), days, s.name_like,
+                self.src.time_counters, self.src.stat_names, catalog, days, s.name_like,
                 s.type_like, s.restart_stats, finished)
         return endpoint.endpoint_populate_daily(
             self.snapshots(), self.src.stat_counters, self.src.wait_counters,
             self.src.time_counters, self.src.stat_names, self.src.event_names,
-            self.src.time_names, self.catalog(), days, s.name_like, s.type_like,
+            self.src.time_names, catalog, days, s.name_like, s.type_like,
             finished)
 
     def pending_days(self) -> list:
@@ -174,14 +188,28 @@ class Monitor:
     def store_warnings(self, hist: DataFrame, days, now=None) -> DataFrame:
         """Judge the days and replace the stored warnings of every judged
         (day, instance), including those that now have none."""
-        fresh = self.judge(hist, days)
-        scope = self.judged_scope(hist, days)
-        stored = self.warnings()
+        days = list(days)
+        stored, expired = self.warnings(), []
         if now is not None:
-            stored = history.purge_expired(stored, now, self.s.retention)
-        self.store.write("warnings", history.replace_warnings(stored, fresh, scope),
-                         WARNING_COLUMNS)
-        return self.warnings().where(F.col("log_time").isin(list(days)))
+            old = history.has_expired(now, self.s.retention)
+            expired, stored = day_list(stored.where(old)), stored.where(~old)
+        rows = history.replace_warnings(on_days(stored, days), self.judge(hist, days),
+                                        self.judged_scope(hist, days))
+        return on_days(self.store.write("warnings", rows, WARNING_COLUMNS, days + expired), days)
+
+    def purge(self, now, keep_days: int | None = None) -> DataFrame:
+        """Drop the history days that have expired; returns history."""
+        old = self.history().where(history.has_expired(now, keep_days or self.s.retention))
+        return self.store.write("history", old.limit(0), DAILY_COLUMNS, day_list(old))
+
+    def collect(self, days, finished: bool = False) -> DataFrame:
+        """Collect the days into history, in place of their matching rows there;
+        returns history."""
+        s = self.s
+        fresh = self.store.write("daily", self.collect_days(days, finished), DAILY_COLUMNS)
+        rows = history.populate_hist(on_days(self.history(), days), fresh, self.catalog(), days,
+                                     s.name_like, s.type_like)
+        return self.store.write("history", rows, DAILY_COLUMNS, days)
 
     def nightly_collection(self, days=None, now=None, report=True, digest=True,
                            finished=None) -> DataFrame:
@@ -193,47 +221,81 @@ class Monitor:
         if not days:
             return self.warnings().where(F.lit(False))
         now = now or run_time(days)
-        s = self.s
-        kept = history.purge_expired(self.history(), now, s.retention)
-        fresh = self.store.write("daily", self.collect_days(days, finished), DAILY_COLUMNS)
-        hist = self.store.write(
-            "history", history.populate_hist(kept, fresh, self.catalog(), days, s.name_like,
-                                             s.type_like), DAILY_COLUMNS)
-        warned = self.store_warnings(hist, days, now)
+        self.purge(now)
+        warned = self.store_warnings(self.collect(days, finished), days, now)
         if report:
             self.write_reports(warned, days)
-        if digest and s.profile == "interval":
+        if digest and self.s.profile == "interval":
             self.send_digest(warned)
         return warned
 
+    def warning_causes(self, warned: DataFrame) -> DataFrame:
+        """The counters behind the warnings of an interval-profile run."""
+        src = self.src
+        return causes.warning_causes(warned, self.history(), day_bounds(self.snapshots()), src.stat_counters,
+                                     src.wait_counters, src.time_counters, src.stat_names)
+
     def backfill(self, now=None) -> DataFrame:
         """Load every (snapshot day, selected metric) pair missing from history,
-        then judge the added days against the history before them."""
-        hist0 = self.history()
-        fresh = self.store.write("daily", self.collect_days("all"), DAILY_COLUMNS)
-        have = hist0.select("log_time", "metric_type", "name").distinct()
-        added = fresh.join(have, ["log_time", "metric_type", "name"], "left_anti")
-        hist = self.store.write("history", history.append_missing(hist0, fresh), DAILY_COLUMNS)
-        days = day_list(added)
-        if days:
-            self.store_warnings(hist, days)
+        then judge the added days against the history before them.
+
+        Only the counters of missing pairs are read. Pairs that turn out to have no
+        usage are remembered with the day's number of snapshots, and looked up again
+        only when more have arrived, so a backfill with nothing to add reads no counter.
+        """
+        pair = ["log_time", "metric_type", "name"]
+        sizes = self.snapshots().groupBy("log_time").agg(F.count("*").alias("snapshots"))
+        missing = history.missing_pairs(sizes, self.history(), self.catalog(), self.s.name_like,
+                                        self.s.type_like)
+        without = self.store.read("without_usage") if self.store.has("without_usage") else None
+        if without is not None:
+            missing = missing.join(without, [*pair, "snapshots"], "left_anti")
+        missing = self.store.write("missing", missing, [*pair, "snapshots"])
+        days = day_list(missing)
+        if not days:
+            return self.history()
+        rows = self.collect_days(days, metrics=missing.select("metric_type", "name").distinct())
+        fresh = self.store.write("daily", rows.join(missing, pair, "left_semi"), DAILY_COLUMNS)
+        none = missing.join(fresh, pair, "left_anti")
+        if without is not None:
+            none = none.unionByName(without.join(missing, pair, "left_anti"))
+        self.store.write("without_usage", none, [*pair, "snapshots"])
+        added = day_list(fresh)
+        hist = self.store.write("history", on_days(self.history(), added).unionByName(fresh),
+                                DAILY_COLUMNS, added)
+        if added:
+            self.store_warnings(hist, added)
         return hist
 
     def exclude_day(self, day, name_like="%", type_like="%") -> DataFrame:
-        """Leave a day's matching rows out of baselines and warnings; returns history."""
-        return self._curate(history.exclude_stats, day, name_like, type_like)
+        """Leave a day's matching rows out of baselines; returns history. Stored
+        warnings stay as they are, see ``correct_day``."""
+        return self._curate("exclude", day, name_like, type_like)
 
     def include_day(self, day, name_like="%", type_like="%") -> DataFrame:
         """Count a day's matching rows again; returns history."""
-        return self._curate(history.include_stats, day, name_like, type_like)
+        return self._curate("include", day, name_like, type_like)
 
     def delete_day(self, day, name_like="%", type_like="%") -> DataFrame:
         """Remove a day's matching rows; returns history."""
-        return self._curate(history.delete_stats, day, name_like, type_like)
-
-    def _curate(self, change, day, name_like, type_like) -> DataFrame:
-        return self.store.write("history", change(self.history(), self.catalog(), day, name_like,
-                                                  type_like), DAILY_COLUMNS)
+        return self._curate("delete", day, name_like, type_like)
+
+    def _curate(self, action, day, name_like, type_like) -> DataFrame:
+        day = day if isinstance(day, date) else date.fromisoformat(day)
+        rows = CORRECTIONS[action](on_days(self.history(), [day]), self.catalog(), day, name_like,
+                                   type_like)
+        return self.store.write("history", rows, DAILY_COLUMNS, [day])
+
+    def correct_day(self, action, day, name_like="%", type_like="%") -> DataFrame:
+        """Exclude, include or delete a day's matching rows, and judge that day and
+        all later ones, whose baselines contain it, again. Their stored warnings are
+        replaced; returns the warnings that came, went or changed their label."""
+        day = day if isinstance(day, date) else date.fromisoformat(day)
+        old = self.history()
+        days = day_list(old.where(F.col("log_time") >= F.lit(day)))
+        new = self._curate(action, day, name_like, type_like)
+        after = self.store.write("warnings", self.judge(new, days), WARNING_COLUMNS, days)
+        return alerts.changed_labels(self.judge(old, days), on_days(after, days))
 
     # configuration ---------------------------------------------------------
     def enable_metric(self, name_like, type_like, now, amt=10000, pct=50, spike=20) -> DataFrame:

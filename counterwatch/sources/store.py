@@ -1,25 +1,28 @@
 """Owned tables (catalog, daily, history, warnings, outbox, reports) kept as
 versioned Parquet under one root folder.
 
-Each change writes a complete new version next to the old ones and then
-records it in an append-only version log; readers take the newest logged
-version. Nothing is ever deleted or overwritten in place, so a job lost
-half-way leaves the previous version readable and can simply run again, and
-a version being read is never the one being written. Every write also cuts
-the lineage of the plans that follow.
+A change writes new files next to the old ones and then records them in an
+append-only log: either a whole new version, or only the rows of some days,
+which then replace those days and leave the files of all others as they are.
+Nothing is ever deleted or overwritten in place, so a job lost half-way leaves
+the previous state readable and can simply run again, and files being read are
+never the ones being written. Every write also cuts the lineage of the plans
+that follow.
 """
 
 import json
 import tempfile
 import uuid
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-LOG_SCHEMA = "tbl string, version string, schema string, written_at timestamp_ntz"
+LOG_SCHEMA = ("tbl string, version string, schema string, days array<date>, "
+              "written_at timestamp_ntz")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -62,20 +65,17 @@ class Store:
     """Versioned Parquet tables under ``root``.
 
     Daily, history and warnings hold one row per day, instance and metric,
-    orders of magnitude fewer rows than the counters, so each version is
-    written as a few files sorted by ``log_time``: Parquet's row-group
-    statistics then skip the days a filter does not ask for, without a folder
-    (and small files) per day. ``PARTITIONS`` switches a table to folder
-    partitioning where its versions grow large.
+    orders of magnitude fewer rows than the counters, so each write goes to a
+    few files sorted by ``log_time``: Parquet's row-group statistics then skip
+    the days a filter does not ask for, without a folder (and small files) per day.
     """
 
-    SORTED = {"daily": "log_time", "history": "log_time", "warnings": "log_time"}
-    PARTITIONS: dict[str, str] = {}
+    SORTED = {"daily", "history", "warnings"}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._current: dict[str, tuple[str, str]] = {}
+        self._live: dict[str, list] = {}
 
     @classmethod
     def fresh(cls, spark: SparkSession, parent: str | None = None) -> "Store":
@@ -87,51 +87,69 @@ class Store:
     def _log_path(self) -> str:
         return f"{self.root}/_versions"
 
-    def _path(self, table: str, version: str) -> str:
-        return f"{self.root}/{table}/v={version}"
-
-    def current_version(self, table: str) -> tuple[str, str] | None:
-        """(version, schema JSON) of the table's newest version, if any."""
-        if table in self._current:
-            return self._current[table]
-        log = read_if_there(self.spark, self._log_path(), LOG_SCHEMA)
-        if log is None:
-            return None
-        row = (log.where(F.col("tbl") == table)
-               .agg(F.max_by(F.struct("version", "schema"), "version").alias("v")).first())
-        if row is not None and row["v"] is not None:
-            self._current[table] = (row["v"]["version"], row["v"]["schema"])
-        return self._current.get(table)
+    def live(self, table: str) -> list:
+        """(version, schema, days) of the writes that still hold rows, oldest first:
+        the newest whole version (days None), then what replaced single days."""
+        if table not in self._live:
+            log = read_if_there(self.spark, self._log_path(), LOG_SCHEMA)
+            if log is None:
+                return []
+            rows = log.where(F.col("tbl") == table).orderBy("version").collect()  # one per write
+            for r in rows:
+                self._record(table, r["version"], r["schema"], r["days"])
+        return self._live.get(table, [])
+
+    def _record(self, table: str, version: str, schema: str, days):
+        if days is None:
+            self._live[table] = [(version, schema, None)]
+            return
+        gone = set(days)
+        kept = [(v, s, d if d is None else [x for x in d if x not in gone])
+                for v, s, d in self._live[table]]
+        self._live[table] = [w for w in kept if w[2] is None or w[2]] + [(version, schema, days)]
 
     def has(self, table: str) -> bool:
-        return self.current_version(table) is not None
+        return bool(self.live(table))
 
     def read(self, table: str) -> DataFrame:
-        """The newest version, read with its recorded schema (an empty version
+        """The table as it stands, read with its recorded schema (an empty write
         has no data files to infer one from)."""
-        cur = self.current_version(table)
-        if cur is None:
+        writes = self.live(table)
+        if not writes:
             raise KeyError(f"table {table} has not been written to {self.root}")
-        v, schema = cur
-        return (self.spark.read.schema(StructType.fromJson(json.loads(schema)))
-                .parquet(self._path(table, v)))
-
-    def write(self, table: str, df: DataFrame, columns=None) -> DataFrame:
-        """Write ``df`` as the table's new version and return it read back."""
+        replaced = [d for _, _, days in writes if days for d in days]
+        schema = StructType.fromJson(json.loads(writes[0][1]))
+        columns = list(schema.names)
+        base = f"{self.root}/{table}"
+        df = (self.spark.read.schema(schema.add("_write", "string")).option("basePath", base)
+              .parquet(*[f"{base}/_write={v}" for v, _, _ in writes]))
+        if replaced:
+            day = F.col("log_time")
+            holds = [(F.col("_write") == v) & (day.isin(days) if days else
+                                               F.coalesce(~day.isin(replaced), F.lit(True)))
+                     for v, _, days in writes]
+            df = df.where(reduce(lambda a, b: a | b, holds))
+        return df.select(*columns)
+
+    def write(self, table: str, df: DataFrame, columns=None, days=None) -> DataFrame:
+        """Write ``df`` and return the table read back.
+
+        Without ``days`` it becomes the whole table. With them it replaces the rows of
+        those days alone, and must hold no others; a day without rows is left empty.
+        """
+        if days is not None:
+            days = sorted(set(days))
+            if not self.has(table):
+                days = None
+            elif not days:
+                return self.read(table)
         v = new_version()
-        cols = columns or df.columns
-        out = df.select(*cols)
-        key = self.SORTED.get(table)
-        if key and key in cols:
-            out = out.sortWithinPartitions(key)
-        w = out.write.mode("errorifexists")
-        part = self.PARTITIONS.get(table)
-        if part and part in cols:
-            w = w.partitionBy(part)
-        w.parquet(self._path(table, v))
-        schema = df.select(*cols).schema.json()
+        out = df.select(*(columns or df.columns))
+        rows = out.sortWithinPartitions("log_time") if table in self.SORTED else out
+        rows.write.mode("errorifexists").parquet(f"{self.root}/{table}/_write={v}")
+        schema = out.schema.json()
         entry = self.spark.createDataFrame(
-            [(table, v, schema, datetime.now(timezone.utc).replace(tzinfo=None))], LOG_SCHEMA)
-        entry.write.mode("append").parquet(self._log_path())
-        self._current[table] = (v, schema)
-        return self.read(table).select(*cols)
+            [(table, v, schema, days, datetime.now(timezone.utc).replace(tzinfo=None))], LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self._log_path())
+        self._record(table, v, schema, days)
+        return self.read(table)

@@ -16,18 +16,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def snapshot_day(profile: str = "interval"):
+    """A snapshot's day: the interval profile dates it by the start of its interval,
+    the endpoint profile by its sampling moment."""
+    return F.to_date("begin_interval_time" if profile == "interval" else "snap_time")
+
+
 def scan_snapshots(snapshots: DataFrame, profile: str = "interval", days=None,
                    instance=None) -> DataFrame:
     """Snapshots in one clean schema with ``log_time``, the snapshot's day.
 
-    The interval profile dates a snapshot by the start of its interval, the
-    endpoint profile by its sampling moment. ``days`` is an inclusive pair of
-    dates; filters on the day and instance are applied after dating.
+    ``days`` is an inclusive pair of dates; filters on the day and instance are
+    applied after dating.
     """
-    day_of = "begin_interval_time" if profile == "interval" else "snap_time"
     df = (snapshots.select("snap_id", "instance_number", "startup_time", "begin_interval_time",
                            "end_interval_time", "snap_time")
-          .withColumn("log_time", F.to_date(day_of)))
+          .withColumn("log_time", snapshot_day(profile)))
     if days is not None:
         df = df.where(F.col("log_time").between(F.lit(days[0]).cast("date"),
                                                 F.lit(days[1]).cast("date")))

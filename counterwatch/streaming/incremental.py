@@ -1,23 +1,27 @@
 """The daily run as a stream: collect and judge days as snapshots arrive.
 
 Snapshot rows are read with Structured Streaming; each micro-batch is
-recorded in the store and then handed to the batch monitor through
+recorded by day and then handed to the batch monitor through
 ``foreachBatch``: windowed deltas (``lag``) are not allowed on a stream, and
-the batch plan is exactly the nightly one. A day of an instance is finished
-once that instance has a snapshot on a later day. Every write is an
-idempotent upsert, so a replayed batch or a restart from the checkpoint
-changes nothing.
+the batch plan is exactly the nightly one. What is kept between batches is the
+first and last day of each instance, so a batch reads the snapshots of the days
+that it can change and no others. A day of an instance is finished once that
+instance has a snapshot on a later day. Every write is an idempotent upsert, so a
+replayed batch or a restart from the checkpoint changes nothing.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from counterwatch.operators.daily import finished_days
 from counterwatch.operators.segments import day_bounds
-from counterwatch.plans.monitor import Monitor, day_list
+from counterwatch.plans.monitor import Monitor, day_list, on_days
 from counterwatch.schemas import SNAPSHOTS
-from counterwatch.sources.store import new_version, read_if_there
-from counterwatch.sources.tables import scan_snapshots
+from counterwatch.sources.store import new_version
+from counterwatch.sources.tables import snapshot_day
 
 
 def snapshot_stream(spark, folder: str, file_name: str = "snapshots.parquet",
@@ -39,39 +43,51 @@ class IncrementalMonitor:
         self.arrivals = f"{self.store.root}/arrivals"
         self.query = None
 
-    def arrived(self) -> DataFrame:
-        """All snapshot rows recorded so far; replays and repeats count once."""
-        spark = self.monitor.spark
-        df = read_if_there(spark, self.arrivals, SNAPSHOTS)
-        if df is None:
-            return spark.createDataFrame([], SNAPSHOTS)
-        return df.dropDuplicates(["snap_id", "instance_number"])
+    def arrived(self, days) -> DataFrame:
+        """The snapshot rows of some days recorded so far; only their files are read."""
+        stored = self.monitor.spark.read.schema(StructType([*SNAPSHOTS, StructField("log_time", DateType())])).parquet(self.arrivals)
+        return on_days(stored, days).drop("log_time", "batch", "v")
 
     def process(self, batch: DataFrame, batch_id: int):
         """One micro-batch: record it, then collect and judge the days it can
         change: finished days it touches, the day before each, days that only
         now became finished, and (for their baselines) every later day."""
+        m = self.monitor
         # A new folder per attempt: a replayed batch adds copies, never loses rows.
-        batch.write.parquet(f"{self.arrivals}/batch={batch_id}/v={new_version()}")
+        folder = f"{self.arrivals}/batch={batch_id}/v={new_version()}"
+        dated = batch.withColumn("log_time", snapshot_day(m.s.profile))
+        dated.repartition("log_time").write.partitionBy("log_time").parquet(folder)
+
+        span = (dated.groupBy("instance_number")
+                .agg(F.min("log_time").alias("first_day"), F.max("log_time").alias("last_day")))
+        touched = set(day_list(dated))
+        near = touched | {d - timedelta(days=1) for d in touched}
+        if self.store.has("days_seen"):
+            seen = self.store.read("days_seen")
+            moved = seen.join(span.select("instance_number", F.col("last_day").alias("now")), "instance_number")
+            near |= set(day_list(moved.where("now > last_day").select(F.col("last_day").alias("log_time"))))
+            span = (seen.unionByName(span).groupBy("instance_number")
+                    .agg(F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")))
+        last = span.select("instance_number", "last_day")
+
+        m.src = m.src.with_snapshots(self.arrived(near | {d + timedelta(days=1) for d in near}))
+        days = [d for d in day_list(finished_days(day_bounds(m.snapshots()), last)) if d in near]
+        if days:
+            self.judge(days, last, span.agg(F.min("first_day")).first()[0])
+        # Last, so that a batch that fails before finds the same state again.
+        self.store.write("days_seen", span, ["instance_number", "first_day", "last_day"])
+
+    def judge(self, days, last: DataFrame, first_day):
+        """Collect the days and judge them and all later ones again; all days since the
+        stream began if old history expired, as that is gone from their baselines."""
         m = self.monitor
-        seen = self.arrived()
-        m.src = m.src.with_snapshots(seen)
-        snaps = scan_snapshots(seen, m.s.profile)
-        fin = finished_days(day_bounds(snaps)).select("log_time").distinct()
-        touched = scan_snapshots(batch, m.s.profile).select("log_time").distinct()
-        near = touched.unionByName(touched.select(F.date_sub("log_time", 1).alias("log_time")))
-        done = m.history().select("log_time").distinct()
-        todo = fin.join(near.unionByName(fin.join(done, "log_time", "left_anti")).distinct(),
-                        "log_time", "left_semi")
-        days = day_list(todo)
-        if not days:
-            return
-        first = days[0]
-        later = day_list(m.history().where(F.col("log_time") > first).select("log_time"))
-        m.nightly_collection(days, report=False, digest=False, finished=True)
-        rejudge = sorted(set(later) - set(days))
-        if rejudge:
-            m.store_warnings(m.history(), rejudge)
+        oldest = lambda: m.history().agg(F.min("log_time")).first()[0]
+        before = oldest()
+        m.nightly_collection(days, report=False, digest=False, finished=last)
+        since = days[0] if oldest() == before else first_day
+        again = set(day_list(m.history().where(F.col("log_time") >= F.lit(since)))) - set(days)
+        if again:
+            m.store_warnings(m.history(), sorted(again))
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
               every: str = "1 hour"):

@@ -6,7 +6,9 @@ from decimal import Decimal as D
 import pytest
 
 from counterwatch import schemas
-from counterwatch.operators import alerts, daily, families, feed, reports, segments, timed_events
+from counterwatch.operators import alerts, causes, daily, feed, forecast, reports, segments, timed_events
+from counterwatch.plans.monitor import Monitor, Settings, Sources
+from counterwatch.sources.store import Store
 from counterwatch.sources.tables import scan_snapshots
 
 UP = datetime(2026, 8, 1)
@@ -137,3 +139,74 @@ def test_backtest_at_present_thresholds_equals_the_warnings(spark, sf001):
         judged.setdefault((r.metric_type, r.name), []).append((r.judged, r.warnings))
     assert all(len({j for j, _ in m}) == 1 for m in judged.values())
     assert all(w == sorted(w, reverse=True) for w in ([w for _, w in m] for m in judged.values()))
+
+
+def test_causes_of_a_wait_class_by_hand(spark):
+    """Two days: the class usually waits for reads, but on the second day for writes,
+    most of it in one hour."""
+    snaps = spark.createDataFrame(hourly([1, 2, 3]) + hourly([4, 5, 6], 2), schemas.SNAPSHOTS)
+    second = 1000000
+    seconds = {"read": [0, 10, 20, 30, 40, None], "write": [None, None, None, 0, 90, 100], "sleep": [0, 50, 99, 150, 200, 250]}
+    waits = [(i, 1, n, "Idle" if n == "sleep" else "User I/O", None if v is None else D(v * second), D(1))
+             for n, values in seconds.items() for i, v in enumerate(values, 1) if v is not None or n == "read"]
+    waits = spark.createDataFrame(waits + waits[:3], schemas.WAIT_COUNTERS)
+    empty = [spark.createDataFrame([], s) for s in (schemas.STAT_COUNTERS, schemas.TIME_COUNTERS, schemas.STAT_NAMES)]
+    days = [(date(2026, 9, d), "WAIT CLASS", "User I/O", 1, 1, 2, "Y", D(1), None, None, None, None, None) for d in (1, 2)]
+
+    def found(warning_type):
+        warned = spark.createDataFrame([(date(2026, 9, 2), "WAIT CLASS", "User I/O", 1, warning_type)],
+                                       "log_time date, metric_type string, name string, instance_number int, warning_type string")
+        rows = causes.warning_causes(warned, spark.createDataFrame(days, schemas.HISTORY),
+                                     segments.day_bounds(scan_snapshots(snaps)), empty[0], waits, empty[1], empty[2])
+        return [tuple(r)[5:] for r in rows.orderBy("cause_rank").collect()]
+
+    # Day 1 runs from snapshot 1 to 4, the next day's first: reads waited 30 seconds.
+    # Day 2: the class stands at 30, 130, then 100 as the last read has no value, so it closes at 5.
+    assert found(alerts.TOTAL) == [("write", 4, 5, 90.0, 0.0, 1), ("read", 4, 5, 10.0, 30.0, 2)]
+    # The largest interval: 10 seconds on day 1, between snapshots 1 and 2.
+    assert found(alerts.DAILY_MAX) == [("write", 4, 5, 90.0, 0.0, 1), ("read", 4, 5, 10.0, 10.0, 2)]
+
+
+def test_causes_add_up_to_the_exceeded_figure(spark, sf001):
+    m = Monitor(Sources.from_folder(spark, sf001), Store.fresh(spark), Settings()).adopt()
+    warned = m.nightly_collection(report=False, digest=False)
+    parts = {}
+    for r in m.warning_causes(warned).collect():
+        parts[tuple(r[:4])] = parts.get(tuple(r[:4]), 0) + r.part
+    figures = {tuple(r[:4]): float(r.value if r.warning_type == alerts.TOTAL else r.daily_max) for r in warned.collect()}
+    assert parts.keys() == figures.keys() and parts
+    assert all(abs(parts[k] - figures[k]) <= 0.02 for k in parts)
+
+
+def test_forecast_repeats_a_steady_week(spark):
+    catalog = spark.createDataFrame([("STATISTIC", "x", "Y", "auto", D(50), D(10), D(20), UP)], schemas.CATALOG)
+    week = [100, 100, 100, 100, 100, 20, 20]
+    rows = forecast.capacity_forecast(history_of(spark, week * 20), catalog, horizon=7).collect()
+    assert {(r.kind, (r.log_time - date(2026, 9, 1)).days) for r in rows} == (
+        {("test", d) for d in range(126, 140)} | {("future", d) for d in range(140, 147)})
+    for r in rows:
+        usual = week[(r.log_time - date(2026, 9, 1)).days % 7]
+        assert r.actual == (usual if r.kind == "test" else None)
+        assert r.low <= r.forecast <= r.high and abs(r.forecast - usual) < 6
+    assert forecast.capacity_forecast(history_of(spark, [1, 2, 3, 4]), catalog).count() == 0
+
+
+def test_forecast_holds_on_days_it_has_not_seen(spark, sf001):
+    h, c = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("metric_history", "metric_catalog"))
+    tested = [r for r in forecast.capacity_forecast(h, c).collect() if r.kind == "test" and r.actual is not None]
+    inside = sum(r.low <= r.actual <= r.high for r in tested) / len(tested)
+    assert 0.65 <= inside <= 0.95
+    learned, key = {}, lambda r: (r.metric_type, r.name, r.instance_number)
+    first = min(r.log_time for r in tested)
+    for r in h.where("counted = 'Y' AND value IS NOT NULL").distinct().collect():
+        if r.log_time < first:
+            learned.setdefault(key(r), {})[r.log_time] = float(r.value)
+    ours, repeated = [], []
+    for r in tested:
+        days = learned[key(r)]
+        same = [d for d in days if d.weekday() == r.log_time.weekday()]
+        mean = sum(days.values()) / len(days)
+        if same and mean:
+            ours.append(abs(r.forecast - float(r.actual)) / mean)
+            repeated.append(abs(days[max(same)] - float(r.actual)) / mean)
+    assert sum(ours) <= 0.9 * sum(repeated)

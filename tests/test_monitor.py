@@ -14,7 +14,7 @@ from counterwatch.sources.tables import scan_snapshots
 from counterwatch.streaming.incremental import IncrementalMonitor, snapshot_stream
 
 
-def rows(df, cols):
+def rows_of(df, cols):
     return sorted(tuple(r) for r in df.select(*cols).collect())
 
 
@@ -33,12 +33,12 @@ def test_nightly_rerun_changes_nothing(spark, small, profile):
     m = monitor(spark, small, profile)
     days = m.pending_days()[-4:]
     assert days
-    first = rows(m.nightly_collection(days), WARNING_COLUMNS)
-    h1, w1 = rows(m.history(), DAILY_COLUMNS), rows(m.warnings(), WARNING_COLUMNS)
-    second = rows(m.nightly_collection(days), WARNING_COLUMNS)
+    first = rows_of(m.nightly_collection(days), WARNING_COLUMNS)
+    h1, w1 = rows_of(m.history(), DAILY_COLUMNS), rows_of(m.warnings(), WARNING_COLUMNS)
+    second = rows_of(m.nightly_collection(days), WARNING_COLUMNS)
     assert first == second
-    assert h1 == rows(m.history(), DAILY_COLUMNS)
-    assert w1 == rows(m.warnings(), WARNING_COLUMNS)
+    assert h1 == rows_of(m.history(), DAILY_COLUMNS)
+    assert w1 == rows_of(m.warnings(), WARNING_COLUMNS)
 
 
 def test_day_by_day_equals_all_days_at_once(spark, small):
@@ -47,35 +47,86 @@ def test_day_by_day_equals_all_days_at_once(spark, small):
     m1.nightly_collection(days)
     for d in days:
         m2.nightly_collection([d])
-    assert rows(m1.history(), DAILY_COLUMNS) == rows(m2.history(), DAILY_COLUMNS)
-    assert rows(m1.warnings(), WARNING_COLUMNS) == rows(m2.warnings(), WARNING_COLUMNS)
+    assert rows_of(m1.history(), DAILY_COLUMNS) == rows_of(m2.history(), DAILY_COLUMNS)
+    assert rows_of(m1.warnings(), WARNING_COLUMNS) == rows_of(m2.warnings(), WARNING_COLUMNS)
 
 
 def all_finished_days(m):
     return day_list(daily.finished_days(day_bounds(m.snapshots())))
 
 
-def test_stream_equals_batch(spark, small):
+@pytest.mark.parametrize("profile", ["interval", "endpoint"])
+def test_stream_equals_batch(spark, small, tmp_path, profile):
     """The stream recomputes every finished day it sees, so it matches a batch
-    run over all finished days (including ones history already held)."""
-    batch = monitor(spark, small)
+    run over all finished days (including ones history already held), also when days
+    come one batch after another, some of them late, and old history expires between."""
+    batch = monitor(spark, small, profile)
     batch.nightly_collection(all_finished_days(batch))
-    streamed = monitor(spark, small)
+    streamed = monitor(spark, small, profile)
+    day = F.dayofmonth("begin_interval_time") + 31 * F.month("begin_interval_time")
+    late = F.xxhash64("snap_id") % 50 == 0
+    snapshots = streamed.src.snapshots.withColumn("part", F.when(late, 2).otherwise((day > 31 * 9 + 20).cast("int")))
+    for part in range(3):
+        rows = snapshots.where(F.col("part") == part).drop("part").coalesce(1)
+        rows.write.mode("append").parquet(str(tmp_path / "feed"))
     inc = IncrementalMonitor(streamed)
     checkpoint = f"{streamed.store.root}/_checkpoint"
-    inc.start(snapshot_stream(spark, small), checkpoint).awaitTermination()
+    stream = lambda: snapshot_stream(spark, str(tmp_path / "feed"), "*.parquet")
+    inc.start(stream(), checkpoint).awaitTermination()
     # A restart from the checkpoint finds nothing new and changes nothing.
-    before = rows(streamed.warnings(), WARNING_COLUMNS)
-    inc.start(snapshot_stream(spark, small), checkpoint).awaitTermination()
-    assert rows(streamed.warnings(), WARNING_COLUMNS) == before
-    assert rows(streamed.history(), DAILY_COLUMNS) == rows(batch.history(), DAILY_COLUMNS)
-    assert before == rows(batch.warnings(), WARNING_COLUMNS)
+    before = rows_of(streamed.warnings(), WARNING_COLUMNS)
+    inc.start(stream(), checkpoint).awaitTermination()
+    assert rows_of(streamed.warnings(), WARNING_COLUMNS) == before
+    assert rows_of(streamed.history(), DAILY_COLUMNS) == rows_of(batch.history(), DAILY_COLUMNS)
+    assert before == rows_of(batch.warnings(), WARNING_COLUMNS)
+
+
+def test_a_run_writes_only_its_own_days(spark, small):
+    m = monitor(spark, small)
+    days = m.pending_days()
+    m.nightly_collection(days[:2], report=False, digest=False)
+
+    def files(table, but=()):
+        held = m.store.read(table).where(~F.col("log_time").isin(list(but)) if but else F.lit(True))
+        return {(r[0], r[1]) for r in held.select("log_time", F.col("_metadata.file_path")).distinct().collect()}
+
+    for table in ("history", "warnings"):
+        before = files(table)
+        m.nightly_collection(days[2:3], report=False, digest=False)
+        assert files(table, days[2:3]) == {f for f in before if f[0] != days[2]}
+    written = m.store.live("history")[-1]
+    assert written[2] == days[2:3]
+    assert spark.read.parquet(f"{m.store.root}/history/_write={written[0]}").select("log_time").distinct().count() == 1
+
+
+def test_a_day_that_ends_up_empty_is_gone(spark, small):
+    m = monitor(spark, small)
+    day = m.history().agg(F.max("log_time")).first()[0]
+    m.delete_day(day)
+    again = Store(spark, m.store.root)  # as another session reads it
+    assert again.read("history").where(F.col("log_time") == F.lit(day)).count() == 0
+    assert again.read("history").count() == m.src.metric_history.distinct().where(F.col("log_time") != F.lit(day)).count()
+
+
+def test_a_correction_shows_what_changes_and_repeating_it_nothing(spark, sf001):
+    m = monitor(spark, sf001)
+    day = m.store_warnings(m.history(), day_list(m.history())).agg(F.max("log_time")).first()[0]
+    day = m.warnings().where(F.col("log_time") < F.lit(day)).agg(F.max("log_time")).first()[0]
+    stored = {tuple(r[:4]): r.warning_type for r in m.warnings().collect()}
+    changed = {tuple(r[:4]): (r.old_type, r.new_type) for r in m.correct_day("exclude", day).collect()}
+    assert changed and min(k[0] for k in changed) == day
+    after = {tuple(r[:4]): r.warning_type for r in m.warnings().collect()}
+    assert changed == {k: (stored.get(k), after.get(k)) for k in stored | after if stored.get(k) != after.get(k)}
+    assert not [k for k in after if k[0] == day]
+    assert m.correct_day("exclude", day).count() == 0
 
 
 def test_backfill_twice_adds_nothing(spark, small):
     m = monitor(spark, small)
-    once = rows(m.backfill(), DAILY_COLUMNS)
-    assert once == rows(m.backfill(), DAILY_COLUMNS)
+    once = rows_of(m.backfill(), DAILY_COLUMNS)
+    for counters in ("stat_counters", "wait_counters", "time_counters"):
+        m.src.tables[counters] = None  # a second run that read them would fail
+    assert once == rows_of(m.backfill(), DAILY_COLUMNS)
 
 
 def test_install_seeds_monitored_defaults_and_backfills(spark, small):
@@ -96,9 +147,9 @@ def test_populate_hist_is_idempotent_and_replaces_only_its_days(spark, small):
     h0 = m.history()
     once = history.populate_hist(h0, fresh, m.catalog(), days)
     twice = history.populate_hist(once, fresh, m.catalog(), days)
-    assert rows(once, DAILY_COLUMNS) == rows(twice, DAILY_COLUMNS)
+    assert rows_of(once, DAILY_COLUMNS) == rows_of(twice, DAILY_COLUMNS)
     outside = F.col("log_time").isin(days) == F.lit(False)
-    assert rows(once.where(outside), DAILY_COLUMNS) == rows(h0.distinct().where(outside),
+    assert rows_of(once.where(outside), DAILY_COLUMNS) == rows_of(h0.distinct().where(outside),
                                                             DAILY_COLUMNS)
 
 
@@ -134,8 +185,8 @@ def test_collecting_some_days_equals_collecting_all_then_filtering(spark, small,
     m = monitor(spark, small, profile)
     days = m.pending_days()
     pick = [days[0], days[len(days) // 2], days[-1]]
-    some = rows(m.collect_days(pick), DAILY_COLUMNS)
-    every = rows(m.collect_days(None).where(F.col("log_time").isin(pick)), DAILY_COLUMNS)
+    some = rows_of(m.collect_days(pick), DAILY_COLUMNS)
+    every = rows_of(m.collect_days(None).where(F.col("log_time").isin(pick)), DAILY_COLUMNS)
     assert some and some == every
 
 
@@ -149,7 +200,7 @@ def test_continuous_stream_stops_on_request(spark, small):
     assert not q.isActive
     batch = monitor(spark, small)
     batch.nightly_collection(all_finished_days(batch))
-    assert rows(streamed.warnings(), WARNING_COLUMNS) == rows(batch.warnings(), WARNING_COLUMNS)
+    assert rows_of(streamed.warnings(), WARNING_COLUMNS) == rows_of(batch.warnings(), WARNING_COLUMNS)
 
 
 def test_excluding_a_day_clears_its_warnings(spark, small):
