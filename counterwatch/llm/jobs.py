@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from counterwatch.llm import language, lines, mixing, nearest, packing, personal, quality, repeats, similarity, urls
+from counterwatch.llm import language, lines, mixing, nearest, packing, personal, quality, repeats, sharding, similarity, urls, whitening
 from counterwatch.llm.tables import stored
 
 
@@ -76,3 +76,15 @@ def url_filter_job(spark: SparkSession, folder: str) -> DataFrame:
 def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document when nearly equal lines are kept only where they come first."""
     return lines.drop_similar_lines(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def sharding_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard of every document, and its place there; each of the 40 holds about as many bytes."""
+    placed = sharding.shard_documents(table(spark, folder, "documents").select("doc_id", "text"), text_too=False)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitening_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight leading whitened components of every vector. A deviation too large for a long is null."""
+    found = whitening.whiten(table(spark, folder, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))

@@ -13,8 +13,8 @@ queries times candidates, as exact search in many dimensions does.
 Defined results: components are scaled and rounded down to whole numbers; vectors that
 are null or hold a null, NaN or infinite component take no part; shorter vectors count
 as filled up with zeros; ties go to the smaller id; a repeated row is a candidate of its
-own, but no row is a candidate for a query with its id; an empty table gives an empty
-result.
+own, but one query, and no row is a candidate for a query with its id; an empty table gives
+an empty result.
 """
 
 from __future__ import annotations
@@ -24,30 +24,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from counterwatch.llm.tables import stored
+from counterwatch.llm.vectors import in_cells, matrix, whole_vectors
 
 SCALE = 1024
 PIVOTS = 16
-QUERIES = 1024  # in a cell
-CANDIDATES = 8192  # in a cell
 STEP = 256  # candidates scored between two looks at the bound
 
 
-def whole_vectors(vectors: DataFrame) -> DataFrame:
-    """(vec_id, vector): usable vectors in whole numbers."""
-    x = lambda c: c.cast("double")
-    usable = F.col("embedding").isNotNull() & ~F.exists("embedding", lambda c: c.isNull() | F.isnan(x(c)) | (F.abs(x(c)) == float("inf")))
-    return vectors.where(usable).select("vec_id", F.transform("embedding", lambda c: F.floor(x(c) * SCALE)).alias("vector"))
-
-
-def matrix(column: pa.ListArray, width: int = 0) -> np.ndarray:
-    """Rows of whole numbers, filled up with zeros."""
-    size = column.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
-    out = np.zeros((len(size), max(width, size.max(initial=0))), np.int64)
-    row = np.repeat(np.arange(len(size)), size)
-    out[row, np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size)] = column.flatten().to_numpy(zero_copy_only=False)
-    return out
-
-
 def choose_pivots(vectors: DataFrame, pivots: int = PIVOTS, rows: int = 2000) -> np.ndarray:
     """Vectors far from each other, from about `rows` chosen by a hash of their id."""
     rate = min(1.0, rows / max(1, vectors.count()))
@@ -111,14 +94,9 @@ def best_of_cell(queries: pa.Table, candidates: pa.Table, k: int) -> tuple[np.nd
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query, the k other vectors with the largest inner product."""
     kind = vectors.schema["vec_id"].dataType.simpleString()
-    usable = whole_vectors(vectors.where("vec_id is not null"))
+    usable = whole_vectors(vectors.where("vec_id is not null"), SCALE)
     table = stored(pivot_distances(usable, choose_pivots(usable)), "pivots")
-    queries = table.where(is_query)
-    down, across = (-(-n // size) or 1 for n, size in ((queries.count(), QUERIES), (table.count(), CANDIDATES)))
-    hashed = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    left = queries.withColumn("down", hashed(down)).withColumn("across", every(across))
-    right = table.withColumn("across", hashed(across)).withColumn("down", every(down))
+    queries = table.where(is_query).dropDuplicates(["vec_id"])
 
     def search(a: pa.Table, b: pa.Table) -> pa.Table:
         names = ["query_id", "vec_id", "score"]
@@ -127,6 +105,6 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
         i, j, score = best_of_cell(a, b, k)
         return pa.table([a.column("vec_id").take(pa.array(i)), b.column("vec_id").take(pa.array(j)), pa.array(score)], names=names)
 
-    found = left.groupBy("down", "across").cogroup(right.groupBy("down", "across")).applyInArrow(search, f"query_id {kind}, vec_id {kind}, score long")
+    found = in_cells(queries, table, search, f"query_id {kind}, vec_id {kind}, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
