@@ -8,17 +8,25 @@ from counterwatch.sources.store import new_version, shared_folder
 
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 64
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write df as Parquet to a new folder under the cluster's shared one and read it back.
 
     This cuts the lineage: a lost executor costs no recomputation of what came
-    before. The folder stays until the shared folder is cleaned.
+    before, so Spark's shuffle files behind it are freed at once. The folder stays until
+    the shared folder is cleaned.
     """
-    path = f"{shared_folder(df.sparkSession)}/llm-{new_version()}/{name}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = f"{shared_folder(spark)}/llm-{new_version()}/{name}"
+    before = spark.conf.get(FREE_SHUFFLES)
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def bucket_of(*columns: str):
