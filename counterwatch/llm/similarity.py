@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from counterwatch.llm.candidates import centred_pairs, in_pairs
 from counterwatch.llm.components import components
 from counterwatch.llm.tables import stored
 from counterwatch.llm.textarrays import Words, lowered, map_texts, mix, text_slices
@@ -154,19 +155,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, words))
     signed = stored(sign(docs.select("doc_id", "text"), words, percent, frequent, ["doc_id"]), "signed")
     one = signed.groupBy("set_id").agg(F.min("doc_id").alias("first_doc")).where("set_id is not null")
-    each = signed.select("set_id", F.explode("signatures").alias("signature"))
-    # counted before it is dealt out, so a signature that a third of all documents share stays small
-    common = each.groupBy("signature").agg(F.min("set_id").alias("_low"), F.max("set_id").alias("_high"), F.count("*").alias("_n")).where("_low < _high")
-    shared = stored(each.join(common, "signature").select("signature", "set_id", "_n").distinct(), "shared")
-    # the set with the most company under its signatures stands in the middle of its copies
-    company = shared.groupBy("set_id").agg(F.sum("_n").alias("_company"))
-    centres = shared.join(company, "set_id").groupBy("signature").agg(F.max_by("set_id", F.struct("_company", "set_id")).alias("centre"))
-    shared = stored(shared.drop("_n").join(centres, "signature"), "centred")
-
-    sets = _sets(docs, one.join(shared.select("set_id").distinct(), "set_id"), words, frequent)
-    compared = stored(_compared(shared.where("set_id <> centre").select("centre", "set_id").distinct(), sets, percent), "compared")
+    pairs = centred_pairs(signed.select("set_id", "signatures"))
+    sets = _sets(docs, one.join(in_pairs(pairs), "set_id"), words, frequent)
+    compared = stored(_compared(pairs, sets, percent), "compared")
     links = compared.where("linked").select(F.col("centre").alias("a"), F.col("set_id").alias("b"))
-    more = stored(_verified(_second_pairs(compared, components(links), percent), sets, percent), "verified")
+    more = stored(_verified(second_pairs(compared, components(links), percent), sets, percent), "verified")
     found = components(links.union(more))
 
     grouped = one.join(found, one["set_id"] == found["node"], "left").withColumn("_component", F.coalesce("component", "set_id"))
@@ -212,7 +205,7 @@ def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .withColumn("linked", 100 * (F.col("n_centre") - F.col("n_missing")) >= percent * (F.col("n_centre") + F.col("n_added"))))
 
 
-def _second_pairs(compared: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+def second_pairs(compared: DataFrame, found: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of different components that can be similar though not both are linked to their centre.
 
     Say y isn't linked to the centre and x is similar to y. Then either both add a
