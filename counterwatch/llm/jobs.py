@@ -46,16 +46,16 @@ def mixing_job(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(docs).select("doc_id", *mixing.RESULTS)
 
 
-def packing_job(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
+def packing_job(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
     """Where each piece of every document goes in sequences of 1,024 tokens."""
-    pieces = packing.token_pieces(table(spark, folder, "documents"), ranks_file or default_ranks_file())
+    pieces = packing.token_pieces(table(spark, folder, "documents"), vocabulary or default_vocabulary())
     digests = pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
     return packing.pack(stored(digests, "pieces"))
 
 
-def default_ranks_file() -> str:
-    """The byte-pair ranks in the folder of tokenizers that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def default_vocabulary() -> str:
+    """The byte-pair vocabulary in the folder of tokenizers that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k")
 
 
 def nearest_vectors_job(spark: SparkSession, folder: str) -> DataFrame:

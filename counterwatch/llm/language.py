@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from counterwatch.llm.textarrays import map_texts, mix
 
 GRAMS = Grams(chars=(3, 4), words=(), bits=15)
 DIMENSIONS = 8
-LETTER = re.compile(r"[^\W\d_]")
+ALPHANUMERIC = re.compile(r"[^\W\d_]")  # letters, but also signs like ½ and ②
 UNDETERMINED = "und"
 
 
@@ -44,6 +45,10 @@ class LanguageModel:
         return softmax((GRAMS.score(column, self.table) + self.bias) / self.temperature)
 
 
+def has_letter(text: str) -> bool:
+    return any(category(m[0]).startswith("L") for m in ALPHANUMERIC.finditer(text))
+
+
 def softmax(x: np.ndarray) -> np.ndarray:
     e = np.exp(x - x.max(1, keepdims=True))
     return e / e.sum(1, keepdims=True)
@@ -115,7 +120,7 @@ def identify_language(docs: DataFrame, model: LanguageModel | None, keep: list[s
 
     def judge(column):
         fitted = shared.value
-        known = np.array([bool(x.is_valid and LETTER.search(x.as_py())) for x in column]) if fitted else np.zeros(len(column), bool)
+        known = np.array([bool(x.is_valid and has_letter(x.as_py())) for x in column]) if fitted else np.zeros(len(column), bool)
         if not known.any():
             return {"lang_pred": pa.array([UNDETERMINED] * len(column), pa.string()),
                     "score": pa.array(np.zeros(len(column))), "accepted": pa.array(np.zeros(len(column), bool))}

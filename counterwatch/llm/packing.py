@@ -31,27 +31,43 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 @lru_cache(maxsize=2)
-def encoding(ranks_file: str):
-    """The byte-pair encoding of a file of ranks, with the special tokens that its vocabulary has."""
+def encoding(vocabulary: str):
+    """The byte-pair encoding of a vocabulary's ranks, with the special tokens that it has."""
     import tiktoken
 
-    with open(ranks_file, "rb") as f:
+    with open(f"{vocabulary}.tiktoken", "rb") as f:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
-def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY) -> DataFrame:
+@lru_cache(maxsize=2)
+def tokenizer(vocabulary: str):
+    """The vocabulary's own tokenizer: the same ids, in four times the time."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(f"{vocabulary}.json")
+
+
+def token_ids(text: str, vocabulary: str) -> list[int]:
+    """The ids of a text. The fast encoder gives up on about a million spaces in a row."""
+    try:
+        return encoding(vocabulary).encode(text, allowed_special="all")
+    except ValueError:
+        return tokenizer(vocabulary).encode(text, add_special_tokens=False).ids
+
+
+def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
     """One row per piece: doc_id, piece (from 0), start, length and tokens (little-endian 32-bit ids).
 
+    vocabulary: path of the files with its ranks (.tiktoken) and its tokenizer (.json), without these endings.
     Longer documents are cut from the end, so only their first piece can be short.
     """
 
     def cut(batches):
         for batch in batches:
-            tokenizer = encoding(ranks_file)
             rows, piece, start, length, tokens = [], [], [], [], []
             for row, text in enumerate(batch.column(1)):
-                ids = np.array([*tokenizer.encode(text.as_py() or "", allowed_special="all"), END], "<u4")
+                ids = np.array([*token_ids(text.as_py() or "", vocabulary), END], "<u4")
                 at = [0, *range(len(ids) % capacity or capacity, len(ids), capacity), len(ids)]
                 for k, (a, b) in enumerate(zip(at[:-1], at[1:])):
                     rows.append(row)
@@ -131,6 +147,6 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
                     (F.col("_offset") + at % F.col("_per") * ranked["length"]).alias("offset")))
 
 
-def packed_documents(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY) -> DataFrame:
+def packed_documents(docs: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> DataFrame:
     """Pieces of all documents with their tokens and their places in the sequences."""
-    return pack(stored(token_pieces(docs, ranks_file, capacity), "pieces"), capacity)
+    return pack(stored(token_pieces(docs, vocabulary, capacity), "pieces"), capacity)

@@ -59,3 +59,8 @@ def test_language_is_learned_from_texts(spark):
     assert [(found[i].lang_pred, found[i].score) for i in (450, 451, 452)] == [("und", 0.0)] * 3
     assert language.fit_language(docs.where("lang is null")) is None
     assert {r.lang_pred for r in language.identify_language(docs, None).collect()} == {"und"}
+
+
+def test_signs_of_numbers_are_no_letters():
+    assert not any(map(language.has_letter, ["", "½ ² ①", "12_3 Ⅷ", "!?"]))
+    assert all(map(language.has_letter, ["½a", "é", "中", "ʰ"]))

@@ -12,10 +12,10 @@ from counterwatch.llm.packing import END, packed_documents
 def test_sequences_hold_all_tokens_without_gaps(spark):
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
-    texts = [None, "", "one<|endoftext|> two", "word " * 3000, "é" * 5000, " " * 1023, "same text", "same text"]
+    texts = [None, "", "one<|endoftext|> two", "word " * 3000, "é" * 5000, " " * 1023, " " * 1_100_000 + "x", "same text", "same text"]
     texts += ["a few words of text " * (i % 90) for i in range(300)]
     docs = spark.createDataFrame([(i, t, 5) for i, t in enumerate(texts)], "doc_id long, text string, length int").repartition(5)
-    rows = packed_documents(docs, f"{folder}/byte_bpe_50k.tiktoken").collect()
+    rows = packed_documents(docs, f"{folder}/byte_bpe_50k").collect()
 
     pieces, sequences = defaultdict(list), defaultdict(list)
     for r in rows:
@@ -35,4 +35,4 @@ def test_sequences_hold_all_tokens_without_gaps(spark):
 
 def test_an_empty_table_gives_an_empty_result(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
-    assert packed_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken").count() == 0
+    assert packed_documents(docs, f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k").count() == 0
