@@ -94,7 +94,7 @@ def short(hashes: np.ndarray) -> np.ndarray:
 
 def compared_lines(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """Each line of (centre, set_id) against its centre: linked, and how it differs (see `similarity.second_pairs`)."""
-    names = ["n_centre", "n_set", "n_added", "n_missing", "linked", "added", "missing"]
+    names = ["n_centre", "n_set", "n_added", "n_missing", "prefix", "linked", "added", "missing"]
     share = PERCENT / 100
 
     def run(batches):
@@ -104,15 +104,15 @@ def compared_lines(pairs: DataFrame, lines: DataFrame) -> DataFrame:
                 added, missing = np.setdiff1d(own, centre, True), np.setdiff1d(centre, own, True)
                 both = len(centre) - len(missing)
                 prefix = len(own) - int(np.ceil(share * len(own) - 1e-9)) + 1
-                rows.append((len(centre), len(own), len(added), len(missing), 100 * both >= PERCENT * (len(centre) + len(added)),
-                             short(added[:prefix]), short(missing) if both >= share * len(own) - 1e-9 else None))
-            kinds = [pa.int32()] * 4 + [pa.bool_()] + [pa.list_(pa.int32())] * 2
+                rows.append((len(centre), len(own), len(added), len(missing), prefix, 100 * both >= PERCENT * (len(centre) + len(added)),
+                             short(added), short(missing) if both >= share * len(own) - 1e-9 else None))
+            kinds = [pa.int32()] * 5 + [pa.bool_()] + [pa.list_(pa.int32())] * 2
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *(pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds))],
                                              names=["centre", "set_id", *names])
 
     texts = pairs.join(lines.toDF("centre", "_centre"), "centre").join(lines.toDF("set_id", "_line"), "set_id")
     return texts.select("centre", "set_id", "_centre", "_line").mapInArrow(
-        run, "centre long, set_id long, n_centre int, n_set int, n_added int, n_missing int, linked boolean, added array<int>, missing array<int>")
+        run, "centre long, set_id long, n_centre int, n_set int, n_added int, n_missing int, prefix int, linked boolean, added array<int>, missing array<int>")
 
 
 def similar_pairs(pairs: DataFrame, lines: DataFrame) -> DataFrame:

@@ -23,13 +23,13 @@ component; an empty table gives an empty result.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
-from counterwatch.llm.candidates import centred_pairs, in_pairs
+from counterwatch.llm.candidates import SLICES, centred_pairs, in_pairs
 from counterwatch.llm.components import components
 from counterwatch.llm.tables import stored
 from counterwatch.llm.textarrays import Words, lowered, map_texts, mix, text_slices
@@ -157,7 +157,9 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     one = signed.groupBy("set_id").agg(F.min("doc_id").alias("first_doc")).where("set_id is not null")
     pairs = centred_pairs(signed.select("set_id", "signatures"))
     sets = _sets(docs, one.join(in_pairs(pairs), "set_id"), words, frequent)
-    compared = stored(_compared(pairs, sets, percent), "compared")
+    # slice by slice, as every pair takes two whole sets through a shuffle
+    compared = reduce(DataFrame.union, [stored(_compared(pairs.where(F.pmod("set_id", F.lit(SLICES)) == i), sets, percent), "compared")
+                                        for i in range(SLICES)])
     links = compared.where("linked").select(F.col("centre").alias("a"), F.col("set_id").alias("b"))
     more = stored(_verified(second_pairs(compared, components(links), percent), sets, percent), "verified")
     found = components(links.union(more))
@@ -212,16 +214,24 @@ def second_pairs(compared: DataFrame, found: DataFrame, percent: int) -> DataFra
     common shingle to the centre's; the usual prefix of the rarest ones finds it. Or
     x mostly lacks shingles, y lacks them too, and y misses its link to the centre by
     less than x is shorter. So copies that were each changed in their own way make no pairs.
+
+    With a column `prefix`, `added` holds all shingles over the centre's, and the `prefix`
+    rarest among the sets of that centre are taken here.
     """
     q = percent / 100
-    placed = compared.drop("added", "missing").join(found.toDF("set_id", "component"), "set_id", "left").select(
+    placed = compared.drop("added", "missing", "prefix").join(found.toDF("set_id", "component"), "set_id", "left").select(
         "centre", "set_id", F.coalesce("component", "set_id").alias("component"), (q * (F.col("n_missing") - F.col("n_added"))).alias("shorter"),
         (q * (F.col("n_centre") + F.col("n_added")) - (F.col("n_centre") - F.col("n_missing"))).alias("short_of"))
     own = placed.groupBy("centre").agg(F.min("component").alias("_low"), F.max("component").alias("_high"), F.max("shorter").alias("_shorter"))
     several = stored(placed.join(own.where("_low < _high"), "centre").drop("_low", "_high"), "placed")
     placed = compared.join(several, ["centre", "set_id"])
 
-    adds = placed.select("centre", "set_id", "component", "linked", F.explode("added").alias("shingle"))
+    adds = placed.select("centre", "set_id", "component", "linked", F.explode("added").alias("shingle"), *["prefix"] * ("prefix" in placed.columns))
+    if "prefix" in adds.columns:
+        times = adds.groupBy("centre", "shingle").agg(F.count("*").alias("_times"))
+        rank = F.row_number().over(Window.partitionBy("centre", "set_id").orderBy("_times", "shingle"))
+        adds = adds.join(times, ["centre", "shingle"]).withColumn("_rank", rank).where("_rank <= prefix and _times > 1").select(
+            "centre", "set_id", "component", "linked", "shingle")
     left, right = (adds.toDF("centre", c, f"_{c}", f"_linked_{c}", "shingle") for c in ("a", "b"))
     both_add = left.join(right, ["centre", "shingle"]).where("a < b and _a <> _b and not (_linked_a and _linked_b)").select("a", "b")
 

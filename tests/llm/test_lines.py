@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from counterwatch.llm import lines
 from counterwatch.llm.lines import drop_similar_lines
 
 
@@ -60,3 +61,14 @@ def test_short_lines_are_compared_by_their_characters(spark):
     rows = [(2 * i + j, line) for i, pair in enumerate(pairs) for j, line in enumerate(pair)]
     found = {r.doc_id: r.n_removed for r in drop_similar_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert [found[2 * i + 1] == 1 for i in range(4)] == similar and not any(found[2 * i] for i in range(4))
+
+
+def test_lines_of_one_template_make_few_pairs(spark, monkeypatch):
+    """Lines that share much of their text without being similar: pairs grow with the lines, not with their square."""
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(12))
+    rows = [(i, f"Posted by {word()} {word()} in the forum of the town library on {word()}") for i in range(2000)]
+    made, compare = [], lines.similar_pairs
+    monkeypatch.setattr(lines, "similar_pairs", lambda pairs, near: made.append(pairs.count()) or compare(pairs, near))
+    assert lines.line_components(spark.createDataFrame(rows, "line_id long, line string")).count() == 0
+    assert made[0] <= 2000
