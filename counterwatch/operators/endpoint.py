@@ -57,7 +57,7 @@ def _bounds(snaps, days=None):
 def endpoint_statistic(snaps, stat_counters, days=None) -> DataFrame:
     """Daily total of each statistic per segment."""
     bounds = _bounds(snaps, days)
-    return endpoint_usage(families.endpoint_statistic_series(at_ends(stat_counters, bounds)),
+    return endpoint_usage(families.statistic_series(at_ends(stat_counters, bounds)),
                           bounds)
 
 
@@ -107,7 +107,7 @@ def endpoint_segments(stat_counters, wait_counters, time_counters, stat_names, e
     keys = monitored_keys(catalog, name_like, type_like)
     stat_counters, wait_counters, time_counters = (
         at_ends(c, bounds) for c in (stat_counters, wait_counters, time_counters))
-    fams = (families.endpoint_statistic_series(stat_counters, names_of(keys, "STATISTIC"))
+    fams = (families.statistic_series(stat_counters, names_of(keys, "STATISTIC"))
             .unionByName(families.stat_class_series(stat_counters, stat_names,
                                                     exclude_like=None, key="statistic_no",
                                                     names=names_of(keys, "STAT CLASS")))

@@ -165,9 +165,3 @@ def resolve_names(stat_counters: DataFrame, wait_counters: DataFrame, time_count
                  F.col("stat_name").alias("name"), F.lit(None).cast("int").alias("class_bits"),
                  F.lit(None).cast("string").alias("wait_class"), F.col("value").cast(AMOUNT)))
     return s.unionByName(w).unionByName(t)
-
-
-def endpoint_statistic_series(stat_counters: DataFrame,
-                              names: DataFrame | None = None) -> DataFrame:
-    """Endpoint-profile statistics, keyed by statistic_no and named by stat_name."""
-    return statistic_series(stat_counters, names)

@@ -282,10 +282,8 @@ def write_report_job(spark, folder):
     day = warned.agg(F.max("log_time")).first()[0]
     days = [day] if day is not None else [_latest_history_day(spark, folder)]
     today = warned.where(F.col("log_time").isin(days))
-    path = m.write_reports(today, days)
-    text = spark.read.text(path)
-    return text.where(F.col("value").startswith("#") == F.lit(False)).agg(
-        F.count("*").cast("bigint").alias("warnings"))
+    m.write_reports(today, days)
+    return today.agg(F.count("*").alias("warnings"))
 
 
 def alert_digest_job(spark, folder):
