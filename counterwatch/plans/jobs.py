@@ -16,6 +16,7 @@ from counterwatch.operators import (
     alerts,
     baselines as bl,
     catalog as cat,
+    clusters,
     daily,
     drilldown,
     endpoint,
@@ -23,6 +24,8 @@ from counterwatch.operators import (
     feed,
     forecast,
     history as hist,
+    hours,
+    levels,
     reports,
     segments,
     timed_events,
@@ -307,6 +310,33 @@ def capacity_forecast_job(spark, folder):
     return forecast.capacity_forecast(*_hc(spark, folder))
 
 
+COUNTER_TABLES = ["stat_counters", "wait_counters", "time_counters"]
+
+
+def compare_periods_job(spark, folder):
+    """The latest seven days against the seven before, for every counter."""
+    return hours.compare_periods(_snaps(spark, folder), *[_t(spark, folder, n) for n in COUNTER_TABLES])
+
+
+def unusual_hours_job(spark, folder):
+    """Hours in which a counter ran unlike the same hour of the days before."""
+    return hours.unusual_hours(_snaps(spark, folder), *[_t(spark, folder, n) for n in COUNTER_TABLES])
+
+
+def cluster_balance_job(spark, folder):
+    """How the instances of each clustered database shared every day's load."""
+    m = _monitor(spark, folder, with_history=False)
+    rows = m.store.write("daily", m.collect_days(None), daily.DAILY_COLUMNS)
+    snaps = m.snapshots()
+    return clusters.cluster_balance(rows, snaps, clusters.databases(snaps, m.store))
+
+
+def usage_levels_job(spark, folder):
+    """Lasting levels of each monitored metric over its whole history."""
+    m = _monitor(spark, folder)
+    return levels.usage_levels(m.backfill(), m.catalog())
+
+
 def counter_faults_job(spark, folder):
     """Every reading of the counter tables that distorts daily usage."""
     names = ["snapshots", "stat_counters", "wait_counters", "time_counters", "stat_names",

@@ -50,12 +50,14 @@ def scan_snapshots(snapshots: DataFrame, profile: str = "interval", days=None,
 _COUNTER_SOURCES = {
     "statistic": ("stat_name", "value"),
     "wait": ("event_name", "time_waited_micro"),
+    "waits": ("event_name", "total_waits"),
     "time": ("stat_name", "value"),
 }
 
 
 def scan_counters(counters: DataFrame, kind: str, snap_range=None, instance=None) -> DataFrame:
-    """Statistic, wait or time counters as ``(instance_number, snap_id, name, value)``.
+    """Statistic, wait or time counters as ``(instance_number, snap_id, name, value)``;
+    kind ``waits`` gives the number of waits instead of their time.
 
     ``snap_range`` is an inclusive pair of ids. Both filters sit directly on
     the scan so Parquet can skip row groups.
