@@ -31,6 +31,7 @@ from counterwatch.operators import (
     timed_events,
 )
 from counterwatch.plans.monitor import Monitor, Settings, Sources, day_list, run_time
+from counterwatch.sources.loading import LOADED, load_counters
 from counterwatch.sources.store import Store
 from counterwatch.sources.tables import read_table, scan_counters, scan_snapshots
 from counterwatch.streaming.incremental import IncrementalMonitor, snapshot_stream
@@ -313,6 +314,11 @@ def capacity_forecast_job(spark, folder):
 COUNTER_TABLES = ["stat_counters", "wait_counters", "time_counters"]
 
 
+def load_counters_job(spark, folder):
+    """Load all snapshots and counters into a fresh store."""
+    return load_counters(Store.fresh(spark), {n: _t(spark, folder, n) for n in LOADED})
+
+
 def compare_periods_job(spark, folder):
     """The latest seven days against the seven before, for every counter."""
     return hours.compare_periods(_snaps(spark, folder), *[_t(spark, folder, n) for n in COUNTER_TABLES])

@@ -19,6 +19,7 @@ from counterwatch.operators.baselines import warmup_gate
 from counterwatch.operators.daily import DAILY_COLUMNS
 from counterwatch.operators.segments import day_bounds
 from counterwatch.schemas import HISTORY
+from counterwatch.sources.loading import COUNTERS, loaded_tables
 from counterwatch.sources.store import Store, new_version
 from counterwatch.sources.tables import read_table, scan_snapshots
 
@@ -50,6 +51,18 @@ class Sources:
         t["snapshots"] = snapshots
         return Sources(self.spark, t)
 
+    def with_loaded(self, store: Store) -> "Sources":
+        """These sources with the snapshots and counters that ``load_counters`` keeps."""
+        return Sources(self.spark, {**self.tables, **loaded_tables(store)})
+
+    def counters_of(self, days) -> "Sources":
+        """Only the counters that interval daily rows of ``days`` need, where the tables
+        are kept by day: those of the days, and of the days after, whose first reading closes them."""
+        near = sorted({d + timedelta(days=n) for d in days for n in (0, 1)})
+        pruned = {n: self.tables[n].where(F.col("log_time").isin(near)) for n in COUNTERS
+                  if "log_time" in self.tables[n].columns}
+        return Sources(self.spark, {**self.tables, **pruned})
+
 
 @dataclass
 class Settings:
@@ -146,9 +159,10 @@ class Monitor:
         if metrics is not None:
             catalog = catalog.join(metrics, ["metric_type", "name"], "left_semi")
         if s.profile == "interval":
+            src = self.src if days is None else self.src.counters_of(days)
             return daily.populate_daily(
-                self.snapshots(), self.src.stat_counters, self.src.wait_counters,
-                self.src.time_counters, self.src.stat_names, catalog, days, s.name_like,
+                self.snapshots(), src.stat_counters, src.wait_counters,
+                src.time_counters, src.stat_names, catalog, days, s.name_like,
                 s.type_like, s.restart_stats, finished)
         return endpoint.endpoint_populate_daily(
             self.snapshots(), self.src.stat_counters, self.src.wait_counters,

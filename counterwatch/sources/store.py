@@ -68,9 +68,12 @@ class Store:
     orders of magnitude fewer rows than the counters, so each write goes to a
     few files sorted by ``log_time``: Parquet's row-group statistics then skip
     the days a filter does not ask for, without a folder (and small files) per day.
+    Snapshots and counters are large enough for a folder per day; within it, rows are
+    ranged by instance, so that a busy day or instance spreads over several files.
     """
 
     SORTED = {"daily", "history", "warnings"}
+    BY_DAY = {"snapshots", "stat_counters", "wait_counters", "time_counters"}
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -146,7 +149,11 @@ class Store:
         v = new_version()
         out = df.select(*(columns or df.columns))
         rows = out.sortWithinPartitions("log_time") if table in self.SORTED else out
-        rows.write.mode("errorifexists").parquet(f"{self.root}/{table}/_write={v}")
+        if table in self.BY_DAY:
+            place = ["log_time", "instance_number", "snap_id"]
+            rows = out.repartitionByRange(*place).sortWithinPartitions(*place)
+        writer = rows.write.partitionBy("log_time") if table in self.BY_DAY else rows.write
+        writer.mode("errorifexists").parquet(f"{self.root}/{table}/_write={v}")
         schema = out.schema.json()
         entry = self.spark.createDataFrame(
             [(table, v, schema, days, datetime.now(timezone.utc).replace(tzinfo=None))], LOG_SCHEMA)
