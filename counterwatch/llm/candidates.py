@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, functions as F
 
-from counterwatch.llm.tables import stored
+from counterwatch.llm.tables import stored, stored_alone
 
 SLICES = 4
 
@@ -20,6 +20,10 @@ def centred_pairs(signed: DataFrame) -> DataFrame:
     slice lie on disk at a time; they are counted before they are dealt out, so one that a
     third of all items share stays small.
     """
+    return stored_alone(lambda: _with_most_company(signed), "pairs")
+
+
+def _with_most_company(signed: DataFrame) -> DataFrame:
     parts = []
     for i in range(SLICES):
         own = F.filter("signatures", lambda s: F.pmod(s, F.lit(SLICES)) == i)
@@ -30,7 +34,7 @@ def centred_pairs(signed: DataFrame) -> DataFrame:
     shared = reduce(DataFrame.union, parts)
     company = shared.groupBy("set_id").agg(F.sum("_n").alias("_company"))
     centres = shared.join(company, "set_id").groupBy("signature").agg(F.max_by("set_id", F.struct("_company", "set_id")).alias("centre"))
-    return stored(shared.join(centres, "signature").where("set_id <> centre").select("centre", "set_id").distinct(), "pairs")
+    return shared.join(centres, "signature").where("set_id <> centre").select("centre", "set_id").distinct()
 
 
 def in_pairs(pairs: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from counterwatch.llm.tables import stored
+from counterwatch.llm.tables import stored, stored_alone
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,6 +16,10 @@ def components(links: DataFrame) -> DataFrame:
     different nodes. Links at least halve per round in practice; each round is a
     few joins and is written out, so a lost executor repeats one round at most.
     """
+    return stored_alone(lambda: _smallest_reached(links), "components")
+
+
+def _smallest_reached(links: DataFrame) -> DataFrame:
     links = stored(links.where("a <> b").select("a", "b").distinct(), "links")
     labels = links.select(F.col("a").alias("node")).union(links.select("b")).distinct().withColumn("component", F.col("node"))
     while not links.isEmpty():

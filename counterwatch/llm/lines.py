@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from counterwatch.llm.candidates import centred_pairs, in_pairs
 from counterwatch.llm.components import components
 from counterwatch.llm.similarity import second_pairs
-from counterwatch.llm.tables import stored
+from counterwatch.llm.tables import stored, stored_alone
 from counterwatch.llm.textarrays import map_texts, mix, span_hashes, text_slices
 
 CHARACTERS = 5  # in a shingle; a shorter line is one shingle
@@ -129,9 +129,13 @@ def similar_pairs(pairs: DataFrame, lines: DataFrame) -> DataFrame:
 
 def line_components(lines: DataFrame) -> DataFrame:
     """(node, component) of the lines (line_id, line) that are similar to others."""
+    return stored_alone(lambda: _components(lines), "similar-lines")
+
+
+def _components(lines: DataFrame) -> DataFrame:
     lines = stored(lines.select(F.col("line_id").alias("set_id"), "line").distinct(), "lines")
     sign = lambda column: {"signatures": pa.concat_arrays([signatures(*s) for s in shingles(column)] or [pa.array([], pa.list_(pa.int64()))])}
-    pairs = centred_pairs(stored(map_texts(lines, "line", sign, "signatures array<long>", ["set_id"]), "bands"))
+    pairs = stored_alone(lambda: centred_pairs(stored(map_texts(lines, "line", sign, "signatures array<long>", ["set_id"]), "bands")), "pairs")
     near = stored(lines.join(in_pairs(pairs), "set_id", "left_semi"), "near")
     compared = stored(compared_lines(pairs, near), "compared")
     links = compared.where("linked").select(F.col("centre").alias("a"), F.col("set_id").alias("b"))

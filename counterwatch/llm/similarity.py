@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from counterwatch.llm.candidates import SLICES, centred_pairs, in_pairs
 from counterwatch.llm.components import components
-from counterwatch.llm.tables import stored
+from counterwatch.llm.tables import stored, stored_alone
 from counterwatch.llm.textarrays import Words, lowered, map_texts, mix, text_slices
 
 SPARE = 2
@@ -152,6 +152,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     Two documents are linked when the Jaccard similarity of their sets of
     `words`-word shingles is at least `percent` hundredths.
     """
+    return stored_alone(lambda: _similar_documents(docs, words, percent), "similar-documents")
+
+
+def _similar_documents(docs: DataFrame, words: int, percent: int) -> DataFrame:
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_shingles(docs, words))
     signed = stored(sign(docs.select("doc_id", "text"), words, percent, frequent, ["doc_id"]), "signed")
     one = signed.groupBy("set_id").agg(F.min("doc_id").alias("first_doc")).where("set_id is not null")

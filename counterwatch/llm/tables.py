@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from counterwatch.sources.store import new_version, shared_folder
@@ -9,6 +12,7 @@ from counterwatch.sources.store import new_version, shared_folder
 WORD = r"[^\x20\x09-\x0D]+"
 BUCKETS = 64
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_passing: ContextVar[list | None] = ContextVar("passing", default=None)  # folders made by the running `stored_alone`
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -16,10 +20,13 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
     This cuts the lineage: a lost executor costs no recomputation of what came
     before, so Spark's shuffle files behind it are freed at once. The folder stays until
-    the shared folder is cleaned.
+    the shared folder is cleaned, unless it is made within `stored_alone`.
     """
     spark = df.sparkSession
-    path = f"{shared_folder(spark)}/llm-{new_version()}/{name}"
+    folder = f"{shared_folder(spark)}/llm-{new_version()}"
+    path = f"{folder}/{name}"
+    if _passing.get() is not None:
+        _passing.get().append(folder)
     before = spark.conf.get(FREE_SHUFFLES)
     spark.conf.set(FREE_SHUFFLES, "true")
     try:
@@ -29,6 +36,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(work: Callable[[], DataFrame], name: str) -> DataFrame:
+    """Store what `work` returns, then remove the tables that it stored on the way.
+
+    Only folders made during this call go, after the result that replaces them is written.
+    """
+    made: list[str] = []
+    outer = _passing.set(made)
+    try:
+        result = work()
+    finally:
+        _passing.reset(outer)
+    kept = stored(result, name)
+    spark = kept.sparkSession
+    for folder in made:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+    return kept
+
+
 def bucket_of(*columns: str):
     """One of BUCKETS shares of the rows, by a hash of the columns."""
     return F.pmod(F.xxhash64(*columns), F.lit(BUCKETS))
