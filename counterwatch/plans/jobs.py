@@ -34,7 +34,7 @@ from counterwatch.plans.monitor import Monitor, Settings, Sources, day_list, run
 from counterwatch.sources.loading import LOADED, load_counters
 from counterwatch.sources.store import Store
 from counterwatch.sources.tables import read_table, scan_counters, scan_snapshots
-from counterwatch.streaming.incremental import IncrementalMonitor, snapshot_stream
+from counterwatch.streaming.incremental import EarlyWarnings, IncrementalMonitor, snapshot_stream
 
 # Author and time stamped on catalog edits made by the jobs.
 EDITOR = "capacity_admin"
@@ -533,6 +533,15 @@ def incremental_monitor_job(spark, folder):
     return m.warnings()
 
 
+def early_warnings_job(spark, folder):
+    """Stream the snapshots, judging days while they run; returns when each total that
+    is above its threshold passed it."""
+    m = _monitor(spark, folder)
+    early = EarlyWarnings(m)
+    early.start(snapshot_stream(spark, folder), f"{m.store.root}/_stream_checkpoint").awaitTermination()
+    return early.warnings()
+
+
 def flagship(spark, folder):
     """Warnings of every history day judged against trailing baselines: the
     core question of the monitor, without touching any stored state."""

@@ -105,6 +105,18 @@ JOB_OUTPUTS = _struct(
 
 RECIPIENTS = _struct(("email_address", StringType()))
 
+# When daily totals passed their threshold.
+CROSSINGS = _struct(
+    ("log_time", DateType()),
+    ("metric_type", StringType()),
+    ("name", StringType()),
+    ("instance_number", IntegerType()),
+    ("snap_id", LongType()),
+    ("crossed_at", TimestampNTZType()),
+    ("running_value", AMOUNT),
+    ("high_threshold", DoubleType()),
+)
+
 # Input tables by the file name they are stored under.
 TABLES = {
     "snapshots": SNAPSHOTS,

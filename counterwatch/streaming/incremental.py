@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from counterwatch.operators.daily import finished_days
+from counterwatch.operators.crossings import exceeded_totals, threshold_crossings
+from counterwatch.operators.daily import finished_days, interval_series, narrow_to
 from counterwatch.operators.segments import day_bounds
 from counterwatch.plans.monitor import Monitor, day_list, on_days
-from counterwatch.schemas import SNAPSHOTS
+from counterwatch.schemas import CROSSINGS, SNAPSHOTS
 from counterwatch.sources.store import new_version
-from counterwatch.sources.tables import snapshot_day
+from counterwatch.sources.tables import scan_snapshots, snapshot_day
 
 
 def snapshot_stream(spark, folder: str, file_name: str = "snapshots.parquet",
@@ -37,6 +38,8 @@ def snapshot_stream(spark, folder: str, file_name: str = "snapshots.parquet",
 class IncrementalMonitor:
     """Runs a ``Monitor`` over a stream of snapshots."""
 
+    unfinished = False  # whether days that are still running are collected too
+
     def __init__(self, monitor: Monitor):
         self.monitor = monitor
         self.store = monitor.store
@@ -71,23 +74,26 @@ class IncrementalMonitor:
         last = span.select("instance_number", "last_day")
 
         m.src = m.src.with_snapshots(self.arrived(near | {d + timedelta(days=1) for d in near}))
-        days = [d for d in day_list(finished_days(day_bounds(m.snapshots()), last)) if d in near]
+        bounds = day_bounds(m.snapshots())
+        days = [d for d in day_list(bounds if self.unfinished else finished_days(bounds, last)) if d in near]
         if days:
             self.judge(days, last, span.agg(F.min("first_day")).first()[0])
         # Last, so that a batch that fails before finds the same state again.
         self.store.write("days_seen", span, ["instance_number", "first_day", "last_day"])
 
-    def judge(self, days, last: DataFrame, first_day):
+    def judge(self, days, last: DataFrame, first_day) -> list:
         """Collect the days and judge them and all later ones again; all days since the
-        stream began if old history expired, as that is gone from their baselines."""
+        stream began if old history expired, as that is gone from their baselines.
+        Returns the judged days."""
         m = self.monitor
         oldest = lambda: m.history().agg(F.min("log_time")).first()[0]
         before = oldest()
-        m.nightly_collection(days, report=False, digest=False, finished=last)
+        m.nightly_collection(days, report=False, digest=False, finished=False if self.unfinished else last)
         since = days[0] if oldest() == before else first_day
         again = set(day_list(m.history().where(F.col("log_time") >= F.lit(since)))) - set(days)
         if again:
             m.store_warnings(m.history(), sorted(again))
+        return sorted(again | set(days))
 
     def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True,
               every: str = "1 hour"):
@@ -105,3 +111,37 @@ class IncrementalMonitor:
         if self.query is not None:
             self.query.stop()
             self.query = None
+
+
+class EarlyWarnings(IncrementalMonitor):
+    """Warns while a day is still running: as soon as a metric's total so far is above
+    its threshold, with the moment at which it passed it.
+
+    Each micro-batch judges the running days as if they ended now, and replaces the
+    stored warnings of all days that it judges, so one that a restart or a late snapshot
+    undoes is withdrawn. Unfinished days enter the monitor's history, so give it a store
+    of its own, not that of the daily run. For the interval profile.
+    """
+
+    unfinished = True
+
+    def judge(self, days, last, first_day) -> list:
+        judged = super().judge(days, last, first_day)
+        m, s = self.monitor, self.monitor.s
+        exceeded = self.store.write("exceeded", exceeded_totals(
+            m.history(), m.catalog(), judged, keep_days=s.retention, mode=s.baseline))
+        warned = day_list(exceeded)
+        snaps = scan_snapshots(self.arrived({d + timedelta(days=n) for d in warned for n in (0, 1)}))
+        bounds = on_days(day_bounds(snaps), warned)
+        src = m.src.counters_of(warned)
+        counters = narrow_to(bounds, warned, src.stat_counters, src.wait_counters, src.time_counters)
+        series = interval_series(*counters, src.stat_names, exceeded.select("metric_type", "name").distinct())
+        self.store.write("early_warnings", threshold_crossings(exceeded, series, bounds, snaps),
+                         CROSSINGS.names, judged)
+        return judged
+
+    def warnings(self) -> DataFrame:
+        """The early warnings that stand now."""
+        if self.store.has("early_warnings"):
+            return self.store.read("early_warnings")
+        return self.monitor.spark.createDataFrame([], CROSSINGS)
