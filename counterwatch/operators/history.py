@@ -116,9 +116,20 @@ def missing_pairs(days: DataFrame, history: DataFrame, catalog: DataFrame,
             .join(have, ["log_time", "metric_type", "name"], "left_anti"))
 
 
-def _violations(df, tbl, rule, cond, detail):
-    return df.where(cond).select(F.lit(tbl).alias("tbl"), F.lit(rule).alias("rule"),
-                                 detail.cast("string").alias("detail"))
+def _violations(df: DataFrame, tbl: str, rules) -> DataFrame:
+    """One row per row and broken rule, all found in one pass. rules: (rule, condition, detail)."""
+    broken = [F.when(cond, F.struct(F.lit(rule).alias("rule"), detail.cast("string").alias("detail")))
+              for rule, cond, detail in rules]
+    return (df.select(F.explode(F.array_compact(F.array(*broken))).alias("broken"))
+            .select(F.lit(tbl).alias("tbl"), "broken.rule", "broken.detail"))
+
+
+def _row_rules(required, flag, limits) -> list:
+    """Rules that a row breaks by itself: columns without NULL, a flag, and lengths in bytes."""
+    named = lambda c, sep: F.concat(F.lit(c + sep), F.col(c))
+    return ([("not_null", F.col(c).isNull(), F.lit(c)) for c in required]
+            + [("flag", ~F.col(flag).isin("Y", "N"), named(flag, "="))]
+            + [("length", F.octet_length(c) > n, named(c, ": ")) for c, n in limits.items()])
 
 
 def validate_tables(catalog: DataFrame, history: DataFrame) -> DataFrame:
@@ -134,23 +145,12 @@ def validate_tables(catalog: DataFrame, history: DataFrame) -> DataFrame:
     out.append(hk.select(F.lit("history").alias("tbl"), F.lit("key").alias("rule"),
                          F.concat_ws("|", F.col("log_time").cast("string"), "metric_type", "name",
                                      F.col("instance_number").cast("string")).alias("detail")))
-    for c in ["name", "metric_type", "monitored", "who"]:
-        out.append(_violations(catalog, "catalog", "not_null", F.col(c).isNull(), F.lit(c)))
-    for c in ["log_time", "begin_snap_id", "end_snap_id", "name", "instance_number", "counted"]:
-        out.append(_violations(history, "history", "not_null", F.col(c).isNull(), F.lit(c)))
-    out.append(_violations(catalog, "catalog", "flag",
-                           F.col("monitored").isNotNull() & ~F.col("monitored").isin("Y", "N"),
-                           F.concat(F.lit("monitored="), F.col("monitored"))))
-    out.append(_violations(history, "history", "flag",
-                           F.col("counted").isNotNull() & ~F.col("counted").isin("Y", "N"),
-                           F.concat(F.lit("counted="), F.col("counted"))))
-    limits = {"name": 64, "metric_type": 10, "who": 30}
-    for c, n in limits.items():
-        out.append(_violations(catalog, "catalog", "length", F.octet_length(c) > n,
-                               F.concat(F.lit(c + ": "), F.col(c))))
-    for c, n in {"name": 64, "metric_type": 10, "comments": 4000}.items():
-        out.append(_violations(history, "history", "length", F.octet_length(c) > n,
-                               F.concat(F.lit(c + ": "), F.col(c))))
+    out.append(_violations(catalog, "catalog", _row_rules(
+        ["name", "metric_type", "monitored", "who"], "monitored",
+        {"name": 64, "metric_type": 10, "who": 30})))
+    out.append(_violations(history, "history", _row_rules(
+        ["log_time", "begin_snap_id", "end_snap_id", "name", "instance_number", "counted"], "counted",
+        {"name": 64, "metric_type": 10, "comments": 4000})))
     keys = catalog.select("metric_type", "name").distinct()
     orphans = history.join(keys, ["metric_type", "name"], "left_anti")
     out.append(orphans.select(F.lit("history").alias("tbl"), F.lit("reference").alias("rule"),
