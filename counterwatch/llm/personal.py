@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from zlib import crc32
 
 import numpy as np
@@ -35,7 +36,7 @@ KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
 MIN_VALUES = 5  # trusted values that a pattern needs
 MIN_CONFIDENCE = 0.8
-CONTEXT = 80  # code points read on either side of a value
+CONTEXT = 80  # code points of a longer neighbouring word that count, those nearest to the value
 MAX_WORDS = 4  # of a value between two context words
 FILTER = 1 << 20
 
@@ -47,6 +48,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 # A word with a digit, looked for from the beginnings of words only.
 NUMBERED = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+")
+WORD = re.compile(r"\S+")
 EDGES = ".,;:!?\"'()[]<>"
 ENDS = ".,;:!?"
 
@@ -86,10 +88,11 @@ def joined(spans: list[tuple[int, int, int]]) -> str:
     return ",".join(f"{KINDS[k]}:{a}:{b}" for a, k, b in spans)
 
 
-def context_patterns(text: str, start: int, end: int) -> list[str]:
-    """The word before, the word after, and both."""
-    before, after = text[max(0, start - CONTEXT):start].split(), text[end:end + CONTEXT].split()
-    left, right = before[-1].lower() if before else "", after[0].lower() if after else ""
+def context_patterns(text: str, start: int, end: int, starts: list[int], ends: list[int]) -> list[str]:
+    """The word before, the word after, and both. starts, ends: the places of all words."""
+    i, j = bisect_left(starts, start) - 1, bisect_right(ends, end)
+    left = text[max(starts[i], min(ends[i], start) - CONTEXT):min(ends[i], start)].lower() if i >= 0 else ""
+    right = text[max(starts[j], end):min(ends[j], max(starts[j], end) + CONTEXT)].lower() if j < len(ends) else ""
     return [x for x, there in ((f"{left} _", left), (f"_ {right}", right), (f"{left} _ {right}", left and right)) if there]
 
 
@@ -105,7 +108,9 @@ def mentions(text: str, spans: list[tuple[int, int, int]]) -> list[tuple]:
             a, b = next(busy, (len(text), len(text)))
         if len(word) >= 5 and start + len(word) <= a:
             found.append((start, start + len(word), None))
-    return [(s, e, k, hashlib.md5(text[s:e].lower().encode()).hexdigest(), context_patterns(text, s, e)) for s, e, k in found]
+    words = [m.span() for m in WORD.finditer(text)] if found else []
+    starts, ends = [a for a, _ in words], [b for _, b in words]
+    return [(s, e, k, hashlib.md5(text[s:e].lower().encode()).hexdigest(), context_patterns(text, s, e, starts, ends)) for s, e, k in found]
 
 
 def search(column) -> dict[str, pa.Array]:
@@ -150,8 +155,8 @@ def enclosed(text: str, lefts: np.ndarray, patterns: np.ndarray) -> list[tuple[i
     lefts, patterns: whether a left word or a pattern with this checksum is worth a look.
     """
     slot = lambda x: crc32(x.encode()) % FILTER
-    words = [(m.start(), m.end()) for m in re.finditer(r"\S+", text)]
-    lower = [text[a:b].lower() for a, b in words]
+    words = [m.span() for m in WORD.finditer(text)]
+    lower = [text[max(a, b - CONTEXT):b].lower() for a, b in words]
     seen: dict[str, bool] = {}
     out = []
     for i, left in enumerate(lower):
@@ -162,7 +167,8 @@ def enclosed(text: str, lefts: np.ndarray, patterns: np.ndarray) -> list[tuple[i
         for last in range(i + 1, min(i + 1 + MAX_WORDS, len(words))):
             start, (a, b) = words[i + 1][0], words[last]
             end = a + len(text[a:b].rstrip(ENDS))
-            right = text[end:b] or (lower[last + 1] if last + 1 < len(words) else "")
+            after, stop = (end, b) if end < b else words[last + 1] if last + 1 < len(words) else (b, b)
+            right = text[after:min(stop, after + CONTEXT)].lower()
             pattern = f"{left} _ {right}"
             if end > a and right and patterns[slot(pattern)]:
                 out.append((start, end, pattern))

@@ -58,3 +58,12 @@ def test_context_finds_values_of_several_words_and_without_digits(spark):
     assert [found[i] for i in range(60, 64)] == ["phone:12:24", "phone:12:26", "email:9:27", ""]
     assert found[0] == "phone:12:27" and found[40] == "email:9:25"
     assert not any(found[i] for i in range(74, 83))
+
+
+def test_long_neighbouring_words_and_gaps_are_context_too(spark):
+    left, gap = "please-" * 40 + "call", " " * 200
+    texts = [f"{left}{gap}+49 30 55512{i:03}{gap}{'now-' * 40}" for i in range(40)]
+    texts.append(f"{left}{gap}555 123 4567{gap}{'now-' * 40}")
+    found = {r.doc_id: r.spans for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    at = len(left) + 200
+    assert found[0] == f"phone:{at}:{at + 15}" and found[40] == f"phone:{at}:{at + 12}"
