@@ -3,8 +3,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
+from counterwatch.llm import similarity
 from counterwatch.llm.similarity import similar_documents
 
 
@@ -59,3 +61,24 @@ def test_components_equal_those_of_all_pairs(spark, words, percent):
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert similar_documents(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_no_table_of_shingles_is_stored(spark, monkeypatch):
+    """Sets of shingles take several times the room of their texts."""
+    stored, columns = similarity.stored, []
+    monkeypatch.setattr(similarity, "stored", lambda df, name: (columns.extend(df.columns), stored(df, name))[1])
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text + " x"), (3, "other")], "doc_id long, text string")
+    assert {r.doc_id: r.component_id for r in similar_documents(docs).collect()} == {1: 1, 2: 1, 3: 3}
+    assert columns and "shingles" not in columns
+
+
+@pytest.mark.parametrize("share", [0.0, 0.1, 0.5, 1.0])
+def test_similar_sets_share_a_signature_whatever_counts_as_frequent(share):
+    rng, bands = np.random.default_rng(7), similarity.Bands(85)
+    for size in (3, 7, 20, 60, 300, 2000):
+        for _ in range(20):
+            a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+            b = np.sort(rng.permutation(a)[:max(1, -(-len(a) * 85 // 100))])
+            frequent = a[rng.random(len(a)) < share]
+            assert np.intersect1d(*(similarity.signatures(s, bands, frequent) for s in (a, b))).size
