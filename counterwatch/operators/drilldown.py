@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from counterwatch.functions.columns import micros_to_seconds, reset_delta
 from counterwatch.schemas import AMOUNT
+from counterwatch.sources.tables import spread
 
 
 def buckets(snapshots: DataFrame, grain: str = "day", time_col: str = "begin_interval_time",
@@ -32,12 +33,15 @@ def paired_readings(readings: DataFrame, bk: DataFrame, measures, carried=()) ->
     ``carried`` columns, which come from the closing reading, or the opening
     one if there is no other. Only readings at a bucket's ends are kept, so one
     join and one grouping pair them; copies are equal and change no maximum.
+    With many readings, the join and the grouping get more tasks.
     """
     end = lambda c, role: F.struct(F.col(c).alias("snap_id"), F.lit(role).alias("role"))
     ends = (bk.withColumn("e", F.explode(F.array(end("open_id", "open"), end("max_snap_id", "close"))))
             .select("instance_number", "snap_time", "open_id", "max_snap_id", "e.*"))
     at = lambda role, c: F.max(F.when(F.col("role") == role, F.col(c)))
-    both = (readings.join(ends, ["instance_number", "snap_id"])
+    rows = readings.count()
+    met = spread(readings, rows, "instance_number", "snap_id").join(ends, ["instance_number", "snap_id"])
+    both = (spread(met, 2 * rows, "instance_number", "name", "snap_time")
             .groupBy("instance_number", "name", "snap_time", "open_id", "max_snap_id")
             .agg(at("open", "open_id").alias("open_snap_id"),
                  *[at("open", m).alias("o_" + m) for m in measures],

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from counterwatch.operators import daily, families
+from counterwatch.operators import daily, drilldown, families
 from counterwatch.sources import tables
 from counterwatch.sources.tables import scan_snapshots, spread
 
@@ -29,6 +29,7 @@ def test_tasks_grow_with_the_rows(spark):
 
 
 @pytest.mark.parametrize("job", [
+    lambda snaps, waits: drilldown.event_by_hour(snaps, waits),
     lambda snaps, waits: daily.daily_event(scan_snapshots(snaps), waits),
     lambda snaps, waits: daily.daily_wait_class(scan_snapshots(snaps), waits),
     lambda snaps, waits: families.wait_class_series(waits)])
