@@ -28,6 +28,20 @@ def test_tasks_grow_with_the_rows(spark):
     assert spread(df, 40 * tables.ROWS_PER_TASK + 1, "k").rdd.getNumPartitions() == 41
 
 
+def test_tasks_grow_however_many_shuffle_partitions_there_are(spark, feed, monkeypatch):
+    """Spark would merge these partitions again, and a task would hold ever more rows."""
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 7)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "400")
+    try:
+        snaps, waits = feed
+        assert spread(spark.range(10), 7 * 41, "id").rdd.getNumPartitions() == 41
+        assert scan_snapshots(snaps).rdd.getNumPartitions() == -(-snaps.count() // 7)
+        assert daily.daily_event(scan_snapshots(snaps), waits).rdd.getNumPartitions() == -(-waits.count() // 7)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 @pytest.mark.parametrize("job", [
     lambda snaps, waits: drilldown.event_by_hour(snaps, waits),
     lambda snaps, waits: daily.daily_event(scan_snapshots(snaps), waits),
