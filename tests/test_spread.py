@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import pytest
 
 from counterwatch.operators import daily, drilldown, families
+from counterwatch.operators.feed import counter_faults
 from counterwatch.sources import tables
 from counterwatch.sources.tables import scan_snapshots, spread
 
@@ -53,3 +54,23 @@ def test_more_tasks_give_the_same_rows(feed, monkeypatch, job):
     many = job(*feed)
     assert many.rdd.getNumPartitions() >= 15 > few.rdd.getNumPartitions()
     assert sorted(map(str, many.collect())) == sorted(map(str, few.collect())) != []
+
+
+def shuffles(df, *columns):
+    """How often the plan of `df` shuffles by these columns, among others."""
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return sum("Exchange hashpartitioning" in line and all(f"{c}#" in line for c in columns) for line in plan.splitlines())
+
+
+def test_readings_are_checked_in_one_pass(spark, feed, monkeypatch):
+    snaps, waits = feed
+    waits = waits.where("NOT (snap_id = 7 AND instance_number = 2 AND event_name = 'read')")
+    none = waits.limit(0).selectExpr("snap_id", "instance_number", "1L AS stat_id", "event_name AS stat_name",
+                                     "1L AS statistic_no", "time_waited_micro AS value")
+    events = waits.selectExpr("event_name AS name").distinct()
+    faults = lambda: counter_faults(snaps, none, waits, none, none.select("statistic_no"), events, none.select("stat_id"))
+    few = faults()
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 20)
+    many = faults()
+    assert [tuple(r) for r in few.collect()] == [tuple(r) for r in many.collect()] == [("wait", 2, 7, "read", "gap", None)]
+    assert shuffles(many, "family", "startup_time") == 1
