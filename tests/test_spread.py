@@ -6,7 +6,7 @@ import pytest
 
 from counterwatch.operators import daily, drilldown, families
 from counterwatch.operators.feed import counter_faults
-from counterwatch.sources import tables
+from counterwatch.sources import loading, tables
 from counterwatch.sources.tables import scan_snapshots, spread
 
 START = datetime(2026, 9, 1)
@@ -74,3 +74,13 @@ def test_readings_are_checked_in_one_pass(spark, feed, monkeypatch):
     many = faults()
     assert [tuple(r) for r in few.collect()] == [tuple(r) for r in many.collect()] == [("wait", 2, 7, "read", "gap", None)]
     assert shuffles(many, "family", "startup_time") == 1
+
+
+def test_large_counter_tables_are_shuffled_once_to_be_dated(feed, monkeypatch):
+    snaps, waits = feed
+    days = loading.moment_days(snaps.withColumn("log_time", tables.snapshot_day()), waits)
+    few = loading.dated_once(waits, days)
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 20)
+    many = loading.dated_once(waits, days)
+    assert sorted(map(str, many.collect())) == sorted(map(str, few.collect())) != []
+    assert shuffles(many, "time_waited_micro") == 0 < shuffles(few, "time_waited_micro")
