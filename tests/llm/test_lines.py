@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from counterwatch.llm import lines
+from counterwatch.llm import lines, similarity
 from counterwatch.llm.lines import drop_similar_lines
 
 
@@ -72,3 +72,23 @@ def test_lines_of_one_template_make_few_pairs(spark, monkeypatch):
     monkeypatch.setattr(lines, "similar_pairs", lambda pairs, near: made.append(pairs.count()) or compare(pairs, near))
     assert lines.line_components(spark.createDataFrame(rows, "line_id long, line string")).count() == 0
     assert made[0] <= 2000
+
+
+def test_common_additions_are_matched_slice_by_slice(spark, monkeypatch):
+    """Sets meet by the rarest shingles that they add to their centre; the shuffle files of one slice lie on disk at a time."""
+    rng = random.Random(5)
+    sets = {}
+    for centre in range(1, 9):
+        for i in range(0, 16, 2):
+            sets[100 * centre + i] = {0, 1, *rng.sample(range(2, 400), 10)}  # 0 and 1 are common to all
+            sets[100 * centre + i + 1] = {*sorted(sets[100 * centre + i])[:9], *rng.sample(range(1000, 9000), 3)}
+    compared = spark.createDataFrame([(i // 100, i, 20, 20, 12, 12, 4, False, sorted(s), None) for i, s in sets.items()],
+                                     "centre long, set_id long, n_centre int, n_set int, n_added int, n_missing int, prefix int, linked boolean, "
+                                     "added array<int>, missing array<int>")
+    names, keep = [], similarity.stored
+    monkeypatch.setattr(similarity, "stored", lambda df, name: names.append(name) or keep(df, name))
+    found = {(r.a, r.b) for r in similarity.second_pairs(compared, spark.createDataFrame([], "node long, component long"), 80).collect()}
+    pairs = [(a, b) for a in sets for b in sets if a < b and a // 100 == b // 100]
+    assert {(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= 9} <= found
+    assert not {(a, b) for a, b in found if (a, b) not in pairs or sets[a] & sets[b] <= {0, 1}}
+    assert names.count("second-pairs") == similarity.SLICES
