@@ -6,6 +6,7 @@ import pytest
 
 from counterwatch.operators import daily, drilldown, families
 from counterwatch.operators.feed import counter_faults
+from counterwatch.operators.segments import day_bounds, within_segments
 from counterwatch.sources import loading, tables
 from counterwatch.sources.tables import scan_snapshots, spread
 
@@ -43,6 +44,21 @@ def test_tasks_grow_however_many_shuffle_partitions_there_are(spark, feed, monke
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_readings_meet_their_segments_in_as_many_tasks_as_they_need(spark, feed, monkeypatch):
+    snaps, waits = feed
+    bounds = day_bounds(scan_snapshots(snaps))
+    few = within_segments(families.event_series(waits), bounds, waits.count())
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 7)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        many = within_segments(families.event_series(waits), bounds, waits.count())
+        assert many.rdd.getNumPartitions() == -(-waits.count() // 7)
+        assert sorted(map(str, many.collect())) == sorted(map(str, few.collect())) != []
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 @pytest.mark.parametrize("job", [
     lambda snaps, waits: drilldown.event_by_hour(snaps, waits),
     lambda snaps, waits: daily.daily_event(scan_snapshots(snaps), waits),
