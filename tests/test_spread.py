@@ -1,13 +1,16 @@
 """Large tables get more tasks, with the same rows as a result."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from counterwatch.operators import daily, drilldown, families
+from counterwatch.operators.catalog import CATALOG_COLUMNS
 from counterwatch.operators.feed import counter_faults
 from counterwatch.operators.segments import day_bounds, within_segments
+from counterwatch.plans.monitor import Monitor, Sources
 from counterwatch.sources import loading, tables
+from counterwatch.sources.store import Store
 from counterwatch.sources.tables import scan_snapshots, spread
 
 START = datetime(2026, 9, 1)
@@ -100,3 +103,13 @@ def test_large_counter_tables_are_shuffled_once_to_be_dated(feed, monkeypatch):
     many = loading.dated_once(waits, days)
     assert sorted(map(str, many.collect())) == sorted(map(str, few.collect())) != []
     assert shuffles(many, "time_waited_micro") == 0 < shuffles(few, "time_waited_micro")
+
+
+def test_a_large_history_is_adopted_in_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 5)
+    days = [(date(2026, 5, 1) + timedelta(days=n), "EVENT", "read", i) for n in range(40) for i in (1, 2, 3)]
+    rows = spark.createDataFrame(days + days[:7], "log_time date, metric_type string, name string, instance_number int")
+    rows = rows.selectExpr("*", *[f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in tables.schemas.HISTORY if f.name not in rows.columns])
+    monitor = Monitor(Sources(spark, {}), Store.fresh(spark)).adopt(rows.selectExpr(*["name AS " + c for c in CATALOG_COLUMNS if c not in ("metric_type", "name")], "metric_type", "name"), rows)
+    assert monitor.history().count() == 120
+    assert len(monitor.history().inputFiles()) > 8
