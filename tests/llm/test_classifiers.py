@@ -3,12 +3,15 @@ All texts are made up for the tests."""
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from counterwatch.llm import language, quality
+from counterwatch.llm.linear import Sample
 
 
 def by_definition(text):
@@ -48,6 +51,22 @@ def test_quality_is_learned_from_labels(spark):
     assert quality.quality_rules(docs.limit(0), None).count() == 0
 
 
+def test_fitting_takes_little_more_room_than_the_sample():
+    rows, each = 2000, 3000
+    bucket = np.random.default_rng(12).integers(0, quality.GRAMS.size, rows * each).astype(np.int32)
+    lists = lambda values: pa.ListArray.from_arrays(pa.array(np.arange(rows + 1) * each, pa.int32()), pa.array(values))
+    table = pa.table({"doc_id": np.arange(rows)[::-1], "label": np.arange(rows) % 2, "weight": np.ones(rows),
+                      "buckets": lists(bucket), "shares": lists(np.full(len(bucket), 1 / each, np.float32))})
+    sample = Sample(table)
+    assert (sample.bucket[:each] == bucket[-each:]).all()
+    tracemalloc.start()
+    try:
+        quality._fit_weights(sample, (sample.label == 1).astype(float), np.arange(rows) % 3 > 0, steps=1)
+        assert tracemalloc.get_traced_memory()[1] < table.nbytes
+    finally:
+        tracemalloc.stop()
+
+
 def test_language_is_learned_from_texts(spark):
     rng = random.Random(10)
     tongues = {"aa": ["ka", "ro", "mi"], "bb": ["sch", "ung", "ei"], "cc": ["ção", "lh", "é"]}
