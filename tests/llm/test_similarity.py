@@ -73,6 +73,15 @@ def test_no_table_of_shingles_is_stored(spark, monkeypatch):
     assert columns and "shingles" not in columns
 
 
+def test_texts_of_few_pairs_are_shuffled_at_a_time(spark, monkeypatch):
+    """A pair takes whole texts along, so all pairs at once would fill the disk."""
+    pairs, verified = [], similarity._verified
+    monkeypatch.setattr(similarity, "second_pairs", lambda *_: spark.range(40).selectExpr("id AS a", "id + 1 AS b"))
+    monkeypatch.setattr(similarity, "_verified", lambda some, *rest: (pairs.append(some.count()), verified(some, *rest))[1])
+    assert similar_documents(spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string")).count() == 1
+    assert sum(pairs) == 40 and max(pairs) <= 20
+
+
 @pytest.mark.parametrize("share", [0.0, 0.1, 0.5, 1.0])
 def test_similar_sets_share_a_signature_whatever_counts_as_frequent(share):
     rng, bands = np.random.default_rng(7), similarity.Bands(85)
