@@ -3,7 +3,7 @@
 import hashlib
 import random
 
-from counterwatch.llm import repeats
+from counterwatch.llm import repeats, tables
 
 
 def expected(rows, length):
@@ -60,3 +60,18 @@ def test_repeated_rows_count_as_one_document(spark):
 
 def test_an_empty_table_gives_an_empty_result(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_shards_are_dealt_out_after_the_texts_are_gone(spark, monkeypatch):
+    """Else the shuffle files of the texts lie on disk together with those of the shards."""
+    plans = {}
+
+    def explained(df, name, store=tables.stored):
+        plans[name] = df._jdf.queryExecution().optimizedPlan().toString()
+        return store(df, name)
+
+    monkeypatch.setattr(repeats, "stored", explained)
+    monkeypatch.setattr(tables, "stored", explained)
+    text = " ".join(map(str, range(60)))
+    check(spark, [(1, text), (2, f"x {text}")])
+    assert "Join" in plans["pieces"] and "Join" not in plans["kept"]
